@@ -533,7 +533,7 @@ def user_features(events: DataFrame, users: DataFrame) -> DataFrame:
         F.coalesce("session_count", F.lit(0)).cast("long").alias("session_count"),
         F.coalesce("purchase_count", F.lit(0)).cast("long").alias("purchase_count"),
         spent.alias("total_spent"),
-        F.when(F.col("paid_orders") > 0, (F.col("spent") / F.col("paid_orders")).cast("double")).alias("avg_order_value"),
+        F.when(F.col("paid_orders") > 0, spent / F.col("paid_orders")).alias("avg_order_value"),
         "last_event_time",
     )
 

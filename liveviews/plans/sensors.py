@@ -66,7 +66,7 @@ def _is_temperature() -> Column:
 
 def _mean(value: Column) -> Column:
     """Exact mean of the non-NULL values (order-independent)."""
-    return (F.sum(value.cast(EXACT_SUM_TYPE)) / F.count(value)).cast("double")
+    return F.sum(value.cast(EXACT_SUM_TYPE)).cast("double") / F.count(value)
 
 
 # --- the eight views -------------------------------------------------------------
@@ -127,7 +127,7 @@ def regional_temperature(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
     placed = per_sensor.join(sensors.select("sensor_id", "location_name"), "sensor_id", "inner")
     return placed.groupBy("location_name", "hour").agg(
-        (F.sum("s") / F.sum("n")).cast("double").alias("avg_temp")
+        (F.sum("s").cast("double") / F.sum("n")).alias("avg_temp")
     )
 
 
@@ -151,7 +151,7 @@ def battery_level_trends(
     ).agg(F.sum(b.cast(EXACT_SUM_TYPE)).alias("s"), F.count(b).alias("n"), F.min(b).alias("lo"), F.max(b).alias("hi"))
     windows = expand_to_windows(panes, "pane", size, slide)
     out = windows.groupBy("window_start", "window_end", "sensor_id").agg(
-        (F.sum("s") / F.sum("n")).cast("double").alias("avg_battery"),
+        (F.sum("s").cast("double") / F.sum("n")).alias("avg_battery"),
         F.min("lo").alias("min_battery"),
         F.max("hi").alias("max_battery"),
     )
@@ -167,7 +167,7 @@ def temperature_anomalies(readings: DataFrame, lookback_rows: int = 24, threshol
     v = F.col("reading_value")
     stats = framed.select(
         "*",
-        (F.sum(v.cast(EXACT_SUM_TYPE)).over(w) / F.count(v).over(w)).cast("double").alias("avg_temp"),
+        (F.sum(v.cast(EXACT_SUM_TYPE)).over(w).cast("double") / F.count(v).over(w)).alias("avg_temp"),
         F.min(v).over(w).alias("min_temp"),
         F.max(v).over(w).alias("max_temp"),
     )
@@ -396,7 +396,7 @@ def air_quality_hourly_by_location(readings: DataFrame, sensors: DataFrame) -> D
     return placed.groupBy("location_name", "hour").agg(
         F.sum("n").cast("long").alias("readings"),
         F.count(F.lit(1)).alias("sensors"),
-        (F.sum("s") / F.sum("nv")).cast("double").alias("avg_aqi"),
+        (F.sum("s").cast("double") / F.sum("nv")).alias("avg_aqi"),
         F.max("hi").alias("max_aqi"),
     )
 
@@ -445,12 +445,18 @@ def temperature_rolling_zscore(readings: DataFrame, lookback: str = "24 hours")
     framed = with_range_context(temps, "sensor_id", "reading_time", lookback).withColumn("__us", to_micros("reading_time"))
     w = bucket_window("sensor_id", ["__us"]).rangeBetween(-parse_duration(lookback), -1)
     v = F.col("reading_value")
-    stats = framed.select(
+    # Mean and variance from exact sums of x and x^2, so the result does not
+    # depend on the order in which rows are summed.
+    n = F.count(v).over(w)
+    s1 = F.sum(v.cast(EXACT_SUM_TYPE)).over(w).cast("double")
+    s2 = F.sum(v.cast("decimal(20,6)") * v.cast("decimal(20,6)")).over(w).cast("double")
+    stats = framed.select("*", n.alias("baseline_count"), s1.alias("__s1"), s2.alias("__s2"))
+    var = (F.col("__s2") - F.col("__s1") * F.col("__s1") / F.col("baseline_count")) / (F.col("baseline_count") - F.lit(1))
+    stats = stats.select(
         "*",
-        F.count(v).over(w).alias("baseline_count"),
-        (F.sum(v.cast(EXACT_SUM_TYPE)).over(w) / F.count(v).over(w)).cast("double").alias("baseline_mean"),
-        F.stddev_samp(v).over(w).alias("baseline_stddev"),
-    )
+        (F.col("__s1") / F.col("baseline_count")).alias("baseline_mean"),
+        F.when(F.col("baseline_count") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("baseline_stddev"),
+    ).drop("__s1", "__s2")
     rows = own_rows(stats).drop("__us")
     z = F.when(F.col("baseline_stddev") != F.lit(0.0), (v - F.col("baseline_mean")) / F.col("baseline_stddev"))
     return rows.select(
