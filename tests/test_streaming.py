@@ -82,3 +82,22 @@ def test_sensor_stream_equals_batch(spark, data_root, scratch):
     status = sensors.current_sensor_status(readings, dims)
     assert _same(store.read("maintenance_needed"), sensors.maintenance_needed(dims, status, maint))
     assert sorted(r.view_name for r in counts.collect()) == sorted(jobs.SENSOR_VIEWS)
+
+
+def test_finalized_counts_emit_closed_windows_once(spark, data_root, scratch):
+    from liveviews.streaming.finalized import word_counts_finalized
+
+    src = str(data_root / "sf0.001")
+    raw = read_table(spark, src, "sentence_source")
+    landing = f"{scratch}/landing"
+    ordered = raw.filter("event_time is not null").orderBy("event_time")
+    early, late = ordered.randomSplit([0.7, 0.3], 3)
+    early.write.parquet(landing)
+    first = word_counts_finalized(spark, landing, scratch).collect()
+    words = text.words_stream(text.sentence_source_with_watermark(valid_sentences(early)))
+    exact = {(r.window_start, r.word): r["count"] for r in text.word_counts(words).collect()}
+    assert first and all(exact[(r.window_start, r.word)] == r["count"] for r in first)
+    late.write.mode("append").parquet(landing)
+    second = word_counts_finalized(spark, landing, scratch).collect()
+    keys = [(r.window_start, r.word) for r in second]
+    assert len(keys) == len(set(keys)) and len(second) >= len(first)
