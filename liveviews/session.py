@@ -43,10 +43,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-def local_session(app_name: str = "liveviews", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "liveviews", cores: int = 8, shuffle_partitions: int = 8, warehouse_dir: str | None = None
+) -> SparkSession:
     """A single-machine session for development and tests."""
+    builder = SparkSession.builder
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -13,7 +13,7 @@ from liveviews.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("liveviews-tests")
+    session = local_session("liveviews-tests", warehouse_dir=tempfile.mkdtemp(prefix="liveviews-warehouse-"))
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="liveviews-ckpt-"))
