@@ -444,26 +444,41 @@ def active_users_recent(events: DataFrame, as_of=None, horizon: str = "5 minutes
     )
 
 
-def user_sessions_by_gap(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
+def user_sessions_by_gap(events: DataFrame, gap: str = "30 minutes", bucket: str = "1 hour") -> DataFrame:
     """Sessions rebuilt per user from inactivity gaps longer than ``gap``.
 
-    Uses Spark's session windows; sessions are merged locally in each map
-    task before the shuffle, so a very active user does not ship every event.
-    A gap of exactly ``gap`` continues the session, hence the extra microsecond.
+    Two passes keep a very active user from landing in one task: Spark's
+    session windows first build partial sessions per (user, hour bucket);
+    then, per user, consecutive partial sessions closer than ``gap`` are
+    stitched together, a pass over one row per partial session rather than
+    one per event. A gap of exactly ``gap`` continues the session, hence the
+    extra microsecond in the session window.
     """
     gap_us = parse_duration(gap)
+    rows = events.filter(F.col("user_id").isNotNull()).withColumn(
+        "__bucket", floor_time("event_time", parse_duration(bucket))
+    )
     window = F.session_window("event_time", f"{gap_us + 1} microseconds")
-    sessions = (
-        events.filter(F.col("user_id").isNotNull())
-        .groupBy("user_id", window.alias("s"))
-        .agg(F.count(F.lit(1)).alias("event_count"), F.count_if(_type_is("purchase")).alias("purchase_count"))
+    partial = rows.groupBy("user_id", "__bucket", window.alias("s")).agg(
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(_type_is("purchase")).alias("buys"),
+    )
+    order = Window.partitionBy("user_id").orderBy("first", "last")
+    prev_last = F.lag("last").over(order)
+    opens = F.when(prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("first")) > F.lit(gap_us)), 1)
+    numbered = partial.withColumn("__open", F.coalesce(opens, F.lit(0))).withColumn(
+        "__sid", F.sum("__open").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    sessions = numbered.groupBy("user_id", "__sid").agg(
+        F.min("first").alias("session_start"),
+        F.max("last").alias("last"),
+        F.sum("n").cast("long").alias("event_count"),
+        F.sum("buys").cast("long").alias("purchase_count"),
     )
     return sessions.select(
-        "user_id",
-        F.col("s.start").alias("session_start"),
-        shift(F.col("s.end"), -1).alias("session_end"),
-        "event_count",
-        "purchase_count",
+        "user_id", "session_start", shift("last", gap_us).alias("session_end"), "event_count", "purchase_count"
     )
 
 

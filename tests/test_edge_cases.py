@@ -271,3 +271,10 @@ def test_rolling_zscore_uses_clock_hours(spark):
     assert out["R1"].baseline_count == 0 and out["R1"].baseline_mean is None
     assert out["R3"].baseline_count == 2 and out["R3"].baseline_mean == 15.0
     assert out["R4"].baseline_count == 1 and out["R4"].baseline_stddev is None
+
+
+def test_sessions_stitch_across_hour_buckets(spark):
+    times = [T0 + timedelta(minutes=m) for m in (50, 70, 95, 120, 151, 200)]
+    rows = [(f"E{i}", "U1", None, "pageview", None, t, None) for i, t in enumerate(times)]
+    out = commerce.user_sessions_by_gap(events_df(spark, rows)).orderBy("session_start").collect()
+    assert [(x.session_start, x.event_count) for x in out] == [(times[0], 4), (times[4], 1), (times[5], 1)]
