@@ -71,3 +71,15 @@ def table_root(spark: SparkSession, target_dir: str | None, kind: str) -> str:
     """Folder holding one kind of stored table (views, tables, quarantine ...)."""
     base = target_dir.rstrip("/") if target_dir else state_root(spark)
     return f"{base}/{kind}"
+
+
+def register_views(spark: SparkSession, views_root: str, names: list[str]) -> list[str]:
+    """Expose the newest committed version of stored views as temporary views
+    for ad-hoc SQL; returns the names registered."""
+    registered = []
+    for name in names:
+        df = read_latest(spark, f"{views_root.rstrip('/')}/{name}")
+        if df is not None:
+            df.createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
