@@ -83,9 +83,9 @@ def pageview_metrics(events: DataFrame) -> DataFrame:
     )
 
 
-def product_view_metrics(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Views, distinct viewers and sessions per known, viewed product."""
-    views = (
+def product_view_stats(events: DataFrame) -> DataFrame:
+    """Views, distinct viewers and sessions per viewed product id."""
+    return (
         events.filter(_type_is("product_view") & F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
@@ -94,12 +94,19 @@ def product_view_metrics(events: DataFrame, products: DataFrame) -> DataFrame:
             F.count_distinct("session_id").alias("session_count"),
         )
     )
-    return products.select("product_id", "name", "category", "price").join(views, "product_id", "inner")
 
 
-def funnel_analysis(events: DataFrame) -> DataFrame:
-    """One row: sessions reaching each stage and the stage-to-stage rates."""
-    sessions = stage_flags(events, ["session_id"])
+def product_view_metrics_from_stats(stats: DataFrame, products: DataFrame) -> DataFrame:
+    return products.select("product_id", "name", "category", "price").join(stats, "product_id", "inner")
+
+
+def product_view_metrics(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Views, distinct viewers and sessions per known, viewed product."""
+    return product_view_metrics_from_stats(product_view_stats(events), products)
+
+
+def funnel_from_flags(sessions: DataFrame) -> DataFrame:
+    """The one-row funnel from per-session stage flags."""
     counts = sessions.agg(
         F.count(F.lit(1)).alias("total_sessions"),
         count_reached("pageview").alias("pageview_count"),
@@ -118,6 +125,11 @@ def funnel_analysis(events: DataFrame) -> DataFrame:
     )
 
 
+def funnel_analysis(events: DataFrame) -> DataFrame:
+    """One row: sessions reaching each stage and the stage-to-stage rates."""
+    return funnel_from_flags(stage_flags(events, ["session_id"]))
+
+
 def _purchase_windows(
     events: DataFrame, delay_micros: int, size: str = "1 hour", slide: str = "5 minutes"
 ) -> DataFrame:
@@ -144,10 +156,9 @@ def revenue_tracker(events: DataFrame, delay_micros: int = COMMERCE_DELAY_MICROS
     )
 
 
-def product_performance(products: DataFrame, events: DataFrame) -> DataFrame:
-    """Every product with its view, cart and purchase counts, ratios and
-    estimated revenue at the current price."""
-    counts = (
+def product_event_counts(events: DataFrame) -> DataFrame:
+    """Product views, cart adds and purchases per product id."""
+    return (
         events.filter(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
@@ -156,6 +167,9 @@ def product_performance(products: DataFrame, events: DataFrame) -> DataFrame:
             F.count_if(_type_is("purchase")).alias("p"),
         )
     )
+
+
+def product_performance_from_counts(products: DataFrame, counts: DataFrame) -> DataFrame:
     joined = products.select("product_id", "name", "category", "price").join(counts, "product_id", "left")
     views = F.coalesce("v", F.lit(0)).cast("long")
     carts = F.coalesce("c", F.lit(0)).cast("long")
@@ -174,6 +188,12 @@ def product_performance(products: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def product_performance(products: DataFrame, events: DataFrame) -> DataFrame:
+    """Every product with its view, cart and purchase counts, ratios and
+    estimated revenue at the current price."""
+    return product_performance_from_counts(products, product_event_counts(events))
+
+
 def hourly_purchase_counts(events: DataFrame) -> DataFrame:
     """Purchases per hour of raw event time, for hours with a purchase."""
     return (
@@ -190,7 +210,11 @@ def anomaly_detection(events: DataFrame, lookback_rows: int = 24, factor: int =
     (about 8,760 rows a year), so it is evaluated in a single partition after
     the hourly aggregate has shrunk the data.
     """
-    hourly = hourly_purchase_counts(events)
+    return anomalies_from_hourly(hourly_purchase_counts(events), lookback_rows, factor)
+
+
+def anomalies_from_hourly(hourly: DataFrame, lookback_rows: int = 24, factor: int = 3) -> DataFrame:
+    """Anomaly rows from the hourly purchase counts (hour, event_count)."""
     w = Window.orderBy("hour").rowsBetween(-lookback_rows, -1)
     stats = hourly.select(
         "hour",

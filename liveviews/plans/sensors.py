@@ -82,7 +82,12 @@ def latest_reading_per_sensor(readings: DataFrame) -> DataFrame:
 
 
 def current_sensor_status(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    latest = latest_reading_per_sensor(readings).select(
+    return status_from_latest(latest_reading_per_sensor(readings), sensors)
+
+
+def status_from_latest(latest: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Join each sensor's newest reading to the sensor's reference row."""
+    latest = latest.select(
         "sensor_id", "reading_type", "reading_value", "reading_unit", "battery_level", "signal_strength", "reading_time"
     )
     dims = sensors.select("sensor_id", "sensor_type", "location_name", "latitude", "longitude", "status")
@@ -117,20 +122,28 @@ def hourly_temperature_stats(readings: DataFrame) -> DataFrame:
     )
 
 
-def regional_temperature(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Mean temperature per place and hour, each reading weighing the same."""
+def sensor_hour_temperature_sums(readings: DataFrame) -> DataFrame:
+    """Exact sum and count of temperature values per sensor and hour."""
     v = F.col("reading_value")
-    per_sensor = (
+    return (
         readings.filter(_is_temperature())
         .groupBy("sensor_id", hour_of("reading_time").alias("hour"))
         .agg(F.sum(v.cast(EXACT_SUM_TYPE)).alias("s"), F.count(v).alias("n"))
     )
-    placed = per_sensor.join(sensors.select("sensor_id", "location_name"), "sensor_id", "inner")
+
+
+def regional_from_sums(sums: DataFrame, sensors: DataFrame) -> DataFrame:
+    placed = sums.join(sensors.select("sensor_id", "location_name"), "sensor_id", "inner")
     return placed.groupBy("location_name", "hour").agg(
         (F.sum("s").cast("double") / F.sum("n")).alias("avg_temp")
     )
 
 
+def regional_temperature(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Mean temperature per place and hour, each reading weighing the same."""
+    return regional_from_sums(sensor_hour_temperature_sums(readings), sensors)
+
+
 def battery_status(min_battery: Column) -> Column:
     return (
         F.when(min_battery < F.lit(BATTERY_CRITICAL), F.lit("Critical"))

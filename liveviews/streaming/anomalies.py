@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from liveviews.operators.latest import top_k_per_group
 from liveviews.plans import sensors
+from liveviews.streaming.batch_store import BatchStore
+from liveviews.streaming.incremental import day_slot, distinct_slots
 
 LOOKBACK_ROWS = 24
 
@@ -27,7 +29,9 @@ def changed_versions(previous: DataFrame | None, latest: DataFrame, key: str) ->
     return new.unionByName(old)
 
 
-def refresh_temperature_anomalies(stored: DataFrame | None, changed: DataFrame, readings: DataFrame) -> DataFrame:
+def anomaly_revision(changed: DataFrame, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per touched sensor its earliest changed time ``t0``, and the recomputed
+    anomaly rows of that sensor from ``t0`` on."""
     is_temp = (F.col("reading_type") == F.lit("temperature")) & F.col("reading_time").isNotNull() & F.col("sensor_id").isNotNull()
     starts = changed.filter(is_temp).groupBy("sensor_id").agg(F.min("reading_time").alias("t0"))
     temps = readings.filter(F.col("reading_type") == F.lit("temperature")).select(
@@ -41,9 +45,30 @@ def refresh_temperature_anomalies(stored: DataFrame | None, changed: DataFrame,
     ).drop("rank")
     recomputed = sensors.temperature_anomalies(tail.unionByName(context).drop("t0"))
     recomputed = recomputed.join(starts, "sensor_id").filter(F.col("reading_time") >= F.col("t0")).drop("t0")
-    if stored is None:
-        return recomputed
-    kept = stored.join(starts, "sensor_id", "left").filter(
-        F.col("t0").isNull() | (F.col("reading_time") < F.col("t0"))
-    ).drop("t0")
-    return kept.unionByName(recomputed)
+    return starts, recomputed
+
+
+def refresh_temperature_anomalies(store: BatchStore, table: str, changed: DataFrame, readings: DataFrame, batch_id: int) -> None:
+    """Replace, in the day slots they touch, the anomaly rows of touched
+    sensors from their earliest changed reading onward."""
+    starts, recomputed = anomaly_revision(changed, readings)
+    starts = starts.persist()
+    recomputed = recomputed.persist()
+    slot = day_slot("reading_time")
+    stored = store.read(table)
+    replaced = (
+        stored.join(starts, "sensor_id").filter(F.col("reading_time") >= F.col("t0")).drop("t0")
+        if stored is not None
+        else None
+    )
+    touched = set(distinct_slots(recomputed, slot))
+    if replaced is not None:
+        touched |= set(distinct_slots(replaced, slot))
+    if not touched:
+        return
+    content = recomputed
+    old = store.read(table, slots=sorted(touched))
+    if old is not None:
+        kept = old.join(starts, "sensor_id", "left").filter(F.col("t0").isNull() | (F.col("reading_time") < F.col("t0")))
+        content = kept.drop("t0").unionByName(recomputed)
+    store.replace_slots(table, content, slot, sorted(touched), batch_id)

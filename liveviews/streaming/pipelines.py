@@ -6,11 +6,13 @@
   word counts are added to the stored counts by key. A late sentence simply
   adds to the old window it belongs to.
 * Commerce and sensors: each batch is upserted into the stored latest-version
-  table (latest arrival wins, so redeliveries and corrections are idempotent
-  and order-free), then the views are derived from the current rows with the
-  dimension tables as they are at that batch. Temperature anomalies are
-  revised incrementally: only the rows of touched sensors from their earliest
-  changed reading onward are recomputed.
+  table, kept in day slots (latest arrival wins, so redeliveries and
+  corrections are idempotent and order-free). The versions a batch changed
+  decide what is recomputed: time-keyed views for the touched days only,
+  other views for the touched pages, products, sessions or sensors only;
+  small per-group tables are then joined to the dimension tables as they are
+  at that batch. Temperature anomalies are revised from each touched
+  sensor's earliest changed reading onward.
 
 Every job returns one row per stored view with its row count.
 """
@@ -22,12 +24,21 @@ from pyspark.sql import functions as F
 
 from liveviews.operators.latest import latest_per_key
 from liveviews.plans import commerce, jobs, sensors, text
-from liveviews.plans.ingest import merge_latest
 from liveviews.schemas import SENSOR_READINGS, SENTENCE_SOURCE, USER_EVENTS
 from liveviews.sources.current import event_is_valid, reading_is_valid
 from liveviews.sources.tables import read_table
-from liveviews.streaming.anomalies import changed_versions, refresh_temperature_anomalies
+from liveviews.operators.funnel import stage_flags
+from liveviews.streaming.anomalies import refresh_temperature_anomalies
 from liveviews.streaming.batch_store import BatchStore
+from liveviews.streaming.incremental import (
+    day_slot,
+    distinct_slots,
+    neighbour_days,
+    refresh_days,
+    refresh_groups,
+    rows_of_groups,
+    upsert_by_day,
+)
 from liveviews.streaming.runner import job_root, run_until_caught_up, table_files, view_counts
 
 
@@ -76,27 +87,75 @@ def text_views_stream(
 
 
 def commerce_batch_processor(spark: SparkSession, products_dir: str):
+    """Upsert a batch of clickstream rows and revise the seven views."""
+
     def process(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-        latest = merge_latest(store.read("latest_user_events", USER_EVENTS), batch, "event_id")
-        store.replace("latest_user_events", latest, batch_id)
-        latest = store.read("latest_user_events", USER_EVENTS)
-        events = latest.filter(event_is_valid(latest))
+        changed = upsert_by_day(store, "latest_user_events", USER_EVENTS, "event_id", "event_time", batch, batch_id)
+        changed = changed.filter(event_is_valid(changed))
+
+        def current(days: list[str] | None = None) -> DataFrame:
+            rows = store.read("latest_user_events", USER_EVENTS, slots=days)
+            return rows.filter(event_is_valid(rows))
+
         products = read_table(spark, products_dir, "products")
-        views = {
-            "user_events_watermarked": commerce.user_events_watermarked(events),
-            "pageview_metrics": commerce.pageview_metrics(events),
-            "product_view_metrics": commerce.product_view_metrics(events, products),
-            "funnel_analysis": commerce.funnel_analysis(events),
-            "revenue_tracker": commerce.revenue_tracker(events),
-            "product_performance": commerce.product_performance(products, events),
-            "anomaly_detection": commerce.anomaly_detection(events),
-        }
-        for name, df in views.items():
-            store.replace(name, df, batch_id)
+        days = distinct_slots(changed, day_slot("event_time"))
+        refresh_days(
+            store, "user_events_watermarked", days,
+            lambda d: commerce.user_events_watermarked(current(d)), day_slot("event_time"), batch_id,
+        )
+
+        page_keys = ["page_url", "device_type", "referrer_url"]
+        pages = changed.filter(F.col("event_type") == F.lit("pageview")).select(*page_keys).distinct()
+        refresh_groups(
+            store, "pageview_metrics", pages, page_keys,
+            commerce.pageview_metrics(rows_of_groups(current(), pages, page_keys)), batch_id,
+        )
+
+        touched_products = changed.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
+        product_rows = rows_of_groups(current(), touched_products, ["product_id"])
+        refresh_groups(store, "product_view_stats", touched_products, ["product_id"], commerce.product_view_stats(product_rows), batch_id)
+        refresh_groups(store, "product_event_counts", touched_products, ["product_id"], commerce.product_event_counts(product_rows), batch_id)
+
+        sessions = changed.select("session_id").distinct()
+        flags = stage_flags(rows_of_groups(current(), sessions, ["session_id"]), ["session_id"])
+        refresh_groups(store, "session_flags", sessions, ["session_id"], flags, batch_id)
+
+        purchases = changed.filter(F.col("event_type") == F.lit("purchase"))
+        window_days = distinct_slots(commerce.revenue_tracker(purchases), day_slot("window_start"))
+        refresh_days(
+            store, "revenue_tracker", window_days,
+            lambda d: commerce.revenue_tracker(current(neighbour_days(d, 0, 1))), day_slot("window_start"), batch_id,
+        )
+        hour_days = distinct_slots(purchases, day_slot("event_time"))
+        refresh_days(
+            store, "hourly_purchases", hour_days,
+            lambda d: commerce.hourly_purchase_counts(current(d)), day_slot("hour"), batch_id,
+        )
+
+        # Views over the small per-group tables, joined to the dimension as it is now.
+        finish_commerce_views(store, products, batch_id)
 
     return process
 
 
+def finish_commerce_views(store: BatchStore, products: DataFrame, batch_id: int) -> None:
+    view_stats = _or_empty(store.read("product_view_stats"), "product_id string, view_count long, unique_viewers long, session_count long")
+    counts = _or_empty(store.read("product_event_counts"), "product_id string, v long, c long, p long")
+    flags = store.read("session_flags")
+    hourly = _or_empty(store.read("hourly_purchases"), "hour timestamp_ntz, event_count long")
+    store.replace("product_view_metrics", commerce.product_view_metrics_from_stats(view_stats, products), batch_id)
+    store.replace("product_performance", commerce.product_performance_from_counts(products, counts), batch_id)
+    if flags is not None:
+        store.replace("funnel_analysis", commerce.funnel_from_flags(flags), batch_id)
+    store.replace("anomaly_detection", commerce.anomalies_from_hourly(hourly), batch_id)
+
+
+def _or_empty(df: DataFrame | None, schema: str) -> DataFrame:
+    if df is not None:
+        return df
+    return SparkSession.getActiveSession().createDataFrame([], schema)
+
+
 def commerce_views_stream(
     spark: SparkSession,
     input_path: str,
@@ -114,34 +173,64 @@ def commerce_views_stream(
 
 
 def sensor_batch_processor(spark: SparkSession, reference_dir: str):
+    """Upsert a batch of readings and revise the eight views."""
+
     def process(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-        previous = store.read("latest_sensor_readings", SENSOR_READINGS)
-        latest = merge_latest(previous, batch, "reading_id")
-        store.replace("latest_sensor_readings", latest, batch_id)
-        latest = store.read("latest_sensor_readings", SENSOR_READINGS)
-        readings = latest.filter(reading_is_valid(latest))
+        changed = upsert_by_day(store, "latest_sensor_readings", SENSOR_READINGS, "reading_id", "reading_time", batch, batch_id)
+        changed = changed.filter(reading_is_valid(changed))
+
+        def current(days: list[str] | None = None) -> DataFrame:
+            rows = store.read("latest_sensor_readings", SENSOR_READINGS, slots=days)
+            return rows.filter(reading_is_valid(rows))
+
         dims = read_table(spark, reference_dir, "sensors")
-        views = {
-            "sensor_readings_watermarked": sensors.sensor_readings_watermarked(readings),
-            "current_sensor_status": sensors.current_sensor_status(readings, dims),
-            "hourly_temperature_stats": sensors.hourly_temperature_stats(readings),
-            "regional_temperature": sensors.regional_temperature(readings, dims),
-            "battery_level_trends": sensors.battery_level_trends(readings),
-            "geo_readings": sensors.geo_readings(readings, dims),
+        days = distinct_slots(changed, day_slot("reading_time"))
+        by_day = {
+            "sensor_readings_watermarked": (sensors.sensor_readings_watermarked, "reading_time"),
+            "hourly_temperature_stats": (sensors.hourly_temperature_stats, "hour"),
+            "sensor_hour_temperature_sums": (sensors.sensor_hour_temperature_sums, "hour"),
         }
-        for name, df in views.items():
-            store.replace(name, df, batch_id)
-        refresh_triage(spark, store, reference_dir, batch_id)
-        changed = changed_versions(previous, latest, "reading_id")
-        store.replace(
-            "temperature_anomalies",
-            refresh_temperature_anomalies(store.read("temperature_anomalies"), changed, readings),
-            batch_id,
+        for name, (view, time_col) in by_day.items():
+            refresh_days(store, name, days, lambda d, view=view: view(current(d)), day_slot(time_col), batch_id)
+
+        geo_days = sorted(set(days) | set(_days_of_changed_sensors(store, dims, current, batch_id)))
+        refresh_days(
+            store, "geo_readings", geo_days, lambda d: sensors.geo_readings(current(d), dims), day_slot("reading_time"), batch_id
         )
 
+        window_days = distinct_slots(sensors.battery_level_trends(changed), day_slot("window_start"))
+        refresh_days(
+            store, "battery_level_trends", window_days,
+            lambda d: sensors.battery_level_trends(current(neighbour_days(d, 0, 1))), day_slot("window_start"), batch_id,
+        )
+
+        touched = changed.select("sensor_id").distinct()
+        latest = sensors.latest_reading_per_sensor(rows_of_groups(current(), touched, ["sensor_id"]))
+        refresh_groups(store, "latest_reading_per_sensor", touched, ["sensor_id"], latest, batch_id)
+        sums = store.read("sensor_hour_temperature_sums")
+        if sums is not None:
+            store.replace("regional_temperature", sensors.regional_from_sums(sums, dims), batch_id)
+        store.replace("current_sensor_status", sensors.status_from_latest(store.read("latest_reading_per_sensor"), dims), batch_id)
+        refresh_triage(spark, store, reference_dir, batch_id)
+
+        refresh_temperature_anomalies(store, "temperature_anomalies", changed, current(), batch_id)
+
     return process
 
 
+def _days_of_changed_sensors(store: BatchStore, dims: DataFrame, current, batch_id: int) -> list[str]:
+    """Days holding readings of sensors whose position or place changed since
+    the last batch; keeps a snapshot of the sensor columns the views use."""
+    cols = ["sensor_id", "latitude", "longitude", "location_name"]
+    now = dims.select(*cols)
+    before = store.read("sensor_snapshot")
+    store.replace("sensor_snapshot", now, batch_id)
+    if before is None:
+        return []
+    moved = now.exceptAll(before).select("sensor_id").union(before.exceptAll(now).select("sensor_id")).distinct()
+    return distinct_slots(current().join(moved, "sensor_id", "left_semi"), day_slot("reading_time"))
+
+
 def refresh_triage(spark: SparkSession, store: BatchStore, reference_dir: str, batch_id: int) -> None:
     """Recompute maintenance triage from the stored latest status and the
     current sensors and maintenance tables."""
@@ -172,13 +261,10 @@ def sensor_views_stream(
 
 
 def process_anomaly_readings(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    previous = store.read("latest_sensor_readings", SENSOR_READINGS)
-    store.replace("latest_sensor_readings", merge_latest(previous, batch, "reading_id"), batch_id)
-    latest = store.read("latest_sensor_readings", SENSOR_READINGS)
-    changed = changed_versions(previous, latest, "reading_id")
-    readings = latest.filter(reading_is_valid(latest))
-    view = refresh_temperature_anomalies(store.read("temperature_anomalies"), changed, readings)
-    store.replace("temperature_anomalies", view, batch_id)
+    changed = upsert_by_day(store, "latest_sensor_readings", SENSOR_READINGS, "reading_id", "reading_time", batch, batch_id)
+    changed = changed.filter(reading_is_valid(changed))
+    rows = store.read("latest_sensor_readings", SENSOR_READINGS)
+    refresh_temperature_anomalies(store, "temperature_anomalies", changed, rows.filter(reading_is_valid(rows)), batch_id)
 
 
 def temperature_anomalies_stream(

@@ -60,9 +60,17 @@ def test_commerce_stream_equals_batch(spark, data_root, scratch):
     store = _store(spark, "commerce_views", landing, scratch)
     events = current_events(raw)
     products = read_table(spark, src, "products")
-    assert _same(store.read("revenue_tracker"), commerce.revenue_tracker(events))
-    assert _same(store.read("product_performance"), commerce.product_performance(products, events))
-    assert _same(store.read("funnel_analysis"), commerce.funnel_analysis(events))
+    expected = {
+        "user_events_watermarked": commerce.user_events_watermarked(events),
+        "pageview_metrics": commerce.pageview_metrics(events),
+        "product_view_metrics": commerce.product_view_metrics(events, products),
+        "funnel_analysis": commerce.funnel_analysis(events),
+        "revenue_tracker": commerce.revenue_tracker(events),
+        "product_performance": commerce.product_performance(products, events),
+        "anomaly_detection": commerce.anomaly_detection(events),
+    }
+    for name, want in expected.items():
+        assert _same(store.read(name).select(*want.columns), want), name
 
 
 def test_sensor_stream_equals_batch(spark, data_root, scratch):
@@ -78,9 +86,19 @@ def test_sensor_stream_equals_batch(spark, data_root, scratch):
     readings = current_readings(raw)
     dims = read_table(spark, src, "sensors")
     maint = read_table(spark, src, "maintenance_events")
-    assert _same(store.read("temperature_anomalies"), sensors.temperature_anomalies(readings))
     status = sensors.current_sensor_status(readings, dims)
-    assert _same(store.read("maintenance_needed"), sensors.maintenance_needed(dims, status, maint))
+    expected = {
+        "sensor_readings_watermarked": sensors.sensor_readings_watermarked(readings),
+        "current_sensor_status": status,
+        "hourly_temperature_stats": sensors.hourly_temperature_stats(readings),
+        "regional_temperature": sensors.regional_temperature(readings, dims),
+        "battery_level_trends": sensors.battery_level_trends(readings),
+        "temperature_anomalies": sensors.temperature_anomalies(readings),
+        "maintenance_needed": sensors.maintenance_needed(dims, status, maint),
+        "geo_readings": sensors.geo_readings(readings, dims),
+    }
+    for name, want in expected.items():
+        assert _same(store.read(name).select(*want.columns), want), name
     assert sorted(r.view_name for r in counts.collect()) == sorted(jobs.SENSOR_VIEWS)
 
 
