@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from liveviews.functions.time import MICROS_PER_SECOND, floor_micros, from_micros, to_micros
 from liveviews.operators.latest import latest_per_key
-from liveviews.sources.current import latest_versions
+from liveviews.plans.sensors import current_sensor_status
+from liveviews.sources.current import latest_versions, reading_is_valid
 from liveviews.sources.tables import read_table
 
 CHANGE_OPS = ["insert", "update", "delete"]
@@ -110,3 +111,15 @@ def products_as_of_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sensor_readings_as_of_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return readings_as_of(read_table(spark, source_dir, "sensor_readings"))
+
+
+def sensor_status_as_of(raw_readings: DataFrame, sensors: DataFrame, at: datetime | None = None) -> DataFrame:
+    """current_sensor_status as it stood at arrival instant ``at`` (default:
+    midpoint of the arrivals): the view computed on the readings table as of
+    then, with the usual quarantine of rows lacking time or sensor."""
+    table = readings_as_of(raw_readings, at)
+    return current_sensor_status(table.filter(reading_is_valid(table)), sensors)
+
+
+def sensor_status_as_of_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sensor_status_as_of(read_table(spark, source_dir, "sensor_readings"), read_table(spark, source_dir, "sensors"))

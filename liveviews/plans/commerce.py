@@ -24,7 +24,7 @@ from liveviews.functions.time import (
     shift,
 )
 from liveviews.operators.components import connected_components
-from liveviews.operators.funnel import count_reached, stage_flags
+from liveviews.operators.funnel import STAGES, count_reached, stage_flags
 from liveviews.operators.joins import interval_join
 from liveviews.operators.latest import top_k_per_group
 from liveviews.operators.windows import expand_to_windows, tumble_start
@@ -606,6 +606,41 @@ def device_funnel(events: DataFrame) -> DataFrame:
     return counts.withColumn("overall_conversion_rate", safe_ratio("purchase_sessions", "pageview_sessions"))
 
 
+def product_daily_revenue(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Purchases, revenue and items per known product and day, for purchases
+    that name a product; the whole purchase is attributed to that product."""
+    per_product = (
+        events.filter(_type_is("purchase") & F.col("product_id").isNotNull())
+        .groupBy("product_id", F.to_date("event_time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.sum(amount().cast(EXACT_SUM_TYPE)).cast("double").alias("revenue"),
+            F.sum(item_count()).cast("long").alias("items"),
+        )
+    )
+    named = per_product.join(products.select("product_id", "name", "category"), "product_id", "inner")
+    return named.select("day", "product_id", "name", "category", "purchases", "revenue", "items")
+
+
+def funnel_cohorts(events: DataFrame) -> DataFrame:
+    """Sizes of the drop-off cohorts between consecutive funnel stages: sessions
+    that reached a stage but never the next one (the set difference of the two
+    session cohorts), read off one per-session stage-flag aggregate."""
+    flags = stage_flags(events.filter(F.col("session_id").isNotNull()), ["session_id"])
+    names = [name for _, name in STAGES]
+    counts = flags.agg(
+        *[
+            F.count_if(F.col(f"reached_{a}") & ~F.col(f"reached_{b}")).alias(f"{a}__{b}")
+            for a, b in zip(names, names[1:])
+        ]
+    )
+    pairs = list(zip([t for t, _ in STAGES], [t for t, _ in STAGES][1:]))
+    stacked = ", ".join(
+        f"'{a}', '{b}', `{na}__{nb}`" for (a, b), na, nb in zip(pairs, names, names[1:])
+    )
+    return counts.selectExpr(f"stack({len(pairs)}, {stacked}) as (reached, not_reached, sessions)")
+
+
 # --- queries over a source folder ------------------------------------------------
 
 
@@ -732,3 +767,10 @@ def purchase_payload_flat_query(spark: SparkSession, source_dir: str) -> DataFra
 def device_funnel_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return device_funnel(_events(spark, source_dir))
 
+
+def product_daily_revenue_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_daily_revenue(_events(spark, source_dir), _products(spark, source_dir))
+
+
+def funnel_cohorts_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return funnel_cohorts(_events(spark, source_dir))

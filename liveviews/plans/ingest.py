@@ -9,6 +9,7 @@ current table because "latest arrival wins" does not depend on load order.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,10 @@ def _land(
 ) -> DataFrame:
     tables = table_root(spark, target_dir, "tables")
     quarantine = table_root(spark, target_dir, "quarantine")
+    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
     write_version(latest.filter(~valid), f"{quarantine}/{name}")
     path = write_version(latest.filter(valid), f"{tables}/{name}")
+    latest.unpersist()
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
@@ -107,7 +110,7 @@ def load_dimensions(spark: SparkSession, source_dir: str, target_dir: str | None
 
 
 def ingest_user_events_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whole-table ingest into a fresh store below the session's state folder."""
+    """Whole-table ingest, stored as a new version below the session's state folder."""
     return latest_current(spark, source_dir, "user_events")
 
 

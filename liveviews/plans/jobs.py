@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,8 +52,12 @@ PIPELINES = {"text": TEXT_VIEWS, "commerce": COMMERCE_VIEWS, "sensors": SENSOR_V
 
 
 def _store_input(spark: SparkSession, name: str, latest: DataFrame, valid, target_dir: str | None, version: str) -> DataFrame:
+    """Write the current rows and the quarantine of one input, deduplicating
+    once for both writes; views then read the stored current rows."""
+    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
     write_version(latest.filter(~valid), f"{table_root(spark, target_dir, 'quarantine')}/{name}", version)
     path = write_version(latest.filter(valid), f"{table_root(spark, target_dir, 'tables')}/{name}", version)
+    latest.unpersist()
     return spark.read.schema(TABLES[name]).parquet(path)
 
 

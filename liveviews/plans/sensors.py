@@ -515,6 +515,18 @@ def battery_drain_rate(readings: DataFrame) -> DataFrame:
     return out.withColumn("slope_per_day", F.when(~flat, F.col("slope_per_day")))
 
 
+def late_reading_stats(raw_readings: DataFrame, late_after_micros: int = 10 * MICROS_PER_MINUTE) -> DataFrame:
+    """How late raw readings (every version and copy) land, per reading day."""
+    rows = raw_readings.filter(F.col("reading_time").isNotNull())
+    lateness = F.timestamp_diff("MICROSECOND", F.col("reading_time"), F.col("arrival_time"))
+    return rows.groupBy(F.to_date("reading_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lateness > F.lit(late_after_micros)).alias("late_rows"),
+        F.count_if(lateness < F.lit(0)).alias("early_rows"),
+        (F.max(lateness) / F.lit(1e6)).alias("max_lateness_seconds"),
+    )
+
+
 # --- queries over a source folder ------------------------------------------------
 
 
@@ -644,3 +656,7 @@ def reading_payload_flat_query(spark: SparkSession, source_dir: str) -> DataFram
 
 def battery_drain_rate_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return battery_drain_rate(_readings(spark, source_dir))
+
+
+def late_reading_stats_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_reading_stats(read_table(spark, source_dir, "sensor_readings"))
