@@ -92,7 +92,7 @@ def _stored(spark: SparkSession, target_dir: str | None, name: str) -> DataFrame
 
 
 def load_dimensions(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Check the key of each reference table; store the tables whose key is
+    """Check the key of each dimension table; store the tables whose key is
     present and unique, and report all of them."""
     reports = []
     tables = table_root(spark, target_dir, "tables")

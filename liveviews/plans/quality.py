@@ -1,4 +1,4 @@
-"""Data-quality reports for the event feeds and the reference tables."""
+"""Data-quality reports for the event feeds and the dimension tables."""
 
 from __future__ import annotations
 

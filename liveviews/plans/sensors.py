@@ -86,7 +86,7 @@ def current_sensor_status(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def status_from_latest(latest: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Join each sensor's newest reading to the sensor's reference row."""
+    """Join each sensor's newest reading to the sensor's dimension row."""
     latest = latest.select(
         "sensor_id", "reading_type", "reading_value", "reading_unit", "battery_level", "signal_strength", "reading_time"
     )

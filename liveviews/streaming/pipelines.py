@@ -172,7 +172,7 @@ def commerce_views_stream(
 # --- sensors ---------------------------------------------------------------------------
 
 
-def sensor_batch_processor(spark: SparkSession, reference_dir: str):
+def sensor_batch_processor(spark: SparkSession, dimensions_dir: str):
     """Upsert a batch of readings and revise the eight views."""
 
     def process(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
@@ -183,7 +183,7 @@ def sensor_batch_processor(spark: SparkSession, reference_dir: str):
             rows = store.read("latest_sensor_readings", SENSOR_READINGS, slots=days)
             return rows.filter(reading_is_valid(rows))
 
-        dims = read_table(spark, reference_dir, "sensors")
+        dims = read_table(spark, dimensions_dir, "sensors")
         days = distinct_slots(changed, day_slot("reading_time"))
         by_day = {
             "sensor_readings_watermarked": (sensors.sensor_readings_watermarked, "reading_time"),
@@ -211,7 +211,7 @@ def sensor_batch_processor(spark: SparkSession, reference_dir: str):
         if sums is not None:
             store.replace("regional_temperature", sensors.regional_from_sums(sums, dims), batch_id)
         store.replace("current_sensor_status", sensors.status_from_latest(store.read("latest_reading_per_sensor"), dims), batch_id)
-        refresh_triage(spark, store, reference_dir, batch_id)
+        refresh_triage(spark, store, dimensions_dir, batch_id)
 
         refresh_temperature_anomalies(store, "temperature_anomalies", changed, current(), batch_id)
 
@@ -231,14 +231,14 @@ def _days_of_changed_sensors(store: BatchStore, dims: DataFrame, current, batch_
     return distinct_slots(current().join(moved, "sensor_id", "left_semi"), day_slot("reading_time"))
 
 
-def refresh_triage(spark: SparkSession, store: BatchStore, reference_dir: str, batch_id: int) -> None:
+def refresh_triage(spark: SparkSession, store: BatchStore, dimensions_dir: str, batch_id: int) -> None:
     """Recompute maintenance triage from the stored latest status and the
     current sensors and maintenance tables."""
     status = store.read("current_sensor_status")
     if status is None:
         return
     triage = sensors.maintenance_needed(
-        read_table(spark, reference_dir, "sensors"), status, read_table(spark, reference_dir, "maintenance_events")
+        read_table(spark, dimensions_dir, "sensors"), status, read_table(spark, dimensions_dir, "maintenance_events")
     )
     store.replace("maintenance_needed", triage, batch_id)
 
@@ -246,16 +246,16 @@ def refresh_triage(spark: SparkSession, store: BatchStore, reference_dir: str, b
 def sensor_views_stream(
     spark: SparkSession,
     input_path: str,
-    reference_dir: str,
+    dimensions_dir: str,
     target_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     root = job_root(spark, "sensor_views", input_path, target_dir)
-    process = sensor_batch_processor(spark, reference_dir)
+    process = sensor_batch_processor(spark, dimensions_dir)
     store = run_until_caught_up(spark, input_path, "sensor_readings", root, process, max_files_per_trigger)
     # Maintenance or sensor changes alone trigger no micro-batch: refresh triage now.
     if store.last_batch >= 0:
-        refresh_triage(spark, store, reference_dir, store.last_batch)
+        refresh_triage(spark, store, dimensions_dir, store.last_batch)
         store.commit(store.last_batch)
     return view_counts(spark, store, jobs.SENSOR_VIEWS)
 
