@@ -60,13 +60,13 @@ def neighbour_days(days: Sequence[str], before: int = 0, after: int = 0) -> list
 def upsert_by_day(
     store: BatchStore, table: str, schema: T.StructType, key: str, time_col: str, batch: DataFrame, batch_id: int
 ) -> DataFrame:
-    """Merge ``batch`` into the day-slotted latest-version table; returns the
-    changed versions: each new winning version and the version it replaced."""
+    """Merge ``batch`` into the day-slotted latest-version table. Returns the
+    new winning versions and the stored versions they replaced."""
     slot = day_slot(time_col)
     incoming = latest_versions(batch, key).persist()
     if store.read(table, schema) is None:
         store.replace_slots(table, incoming, slot, distinct_slots(incoming, slot), batch_id)
-        return incoming
+        return incoming, incoming.limit(0)
     stored = store.read(table, schema)
     # Locate stored versions of the incoming keys with a key-and-time scan only.
     hit_slots = distinct_slots(stored.select(key, time_col).join(incoming.select(key), key, "left_semi"), slot)
@@ -76,21 +76,44 @@ def upsert_by_day(
         else None
     )
     if old is None:
-        changed_new, changed_old = incoming, None
+        changed_new, changed_old = incoming, incoming.limit(0)
     else:
         winners = latest_versions(old.unionByName(incoming), key)
         changed_new = winners.join(old.select(key, "arrival_time"), [key, "arrival_time"], "left_anti")
         changed_old = old.join(changed_new.select(key), key, "left_semi")
-    changed = changed_new if changed_old is None else changed_new.unionByName(changed_old)
-    changed = changed.persist()
-    touched = distinct_slots(changed, slot)
+    changed_new, changed_old = changed_new.persist(), changed_old.persist()
+    touched = sorted(set(distinct_slots(changed_new, slot)) | set(distinct_slots(changed_old, slot)))
     if touched:
-        winners_new = changed_new.persist()
         content = store.read(table, schema, slots=touched)
-        content = content.join(winners_new.select(key), key, "left_anti").unionByName(winners_new)
+        content = content.join(changed_new.select(key), key, "left_anti").unionByName(changed_new)
         store.replace_slots(table, content, slot, touched, batch_id)
-    incoming.unpersist()
-    return changed
+    return changed_new, changed_old
+
+
+def apply_count_deltas(
+    store: BatchStore,
+    table: str,
+    keys: Sequence[str],
+    added: DataFrame,
+    removed: DataFrame,
+    counts: dict[str, Column],
+    batch_id: int,
+) -> None:
+    """Maintain retractable counts per group: each added row counts +1 and each
+    removed row -1 in every count whose condition it meets. ``counts`` maps a
+    count column to its row condition; the first one must hold for every row,
+    and a group disappears when it reaches 0."""
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(*keys, *[F.when(cond, F.lit(sign)).otherwise(F.lit(0)).cast("long").alias(c) for c, cond in counts.items()])
+
+    delta = signed(added, 1).unionByName(signed(removed, -1))
+    delta = delta.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+    affected = delta.select(*keys)
+    old = store.read(table, slots=distinct_slots(affected, bucket_slot(keys)))
+    both = delta if old is None else delta.unionByName(old.join(affected, _same_keys(old, affected, keys), "left_semi"))
+    merged = both.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+    first = next(iter(counts))
+    refresh_groups(store, table, affected, keys, merged.filter(F.col(first) > 0), batch_id)
 
 
 def refresh_days(

@@ -27,10 +27,11 @@ from liveviews.plans import commerce, jobs, sensors, text
 from liveviews.schemas import SENSOR_READINGS, SENTENCE_SOURCE, USER_EVENTS
 from liveviews.sources.current import event_is_valid, reading_is_valid
 from liveviews.sources.tables import read_table
-from liveviews.operators.funnel import stage_flags
+from liveviews.operators.funnel import STAGES
 from liveviews.streaming.anomalies import refresh_temperature_anomalies
 from liveviews.streaming.batch_store import BatchStore
 from liveviews.streaming.incremental import (
+    apply_count_deltas,
     day_slot,
     distinct_slots,
     neighbour_days,
@@ -90,8 +91,9 @@ def commerce_batch_processor(spark: SparkSession, products_dir: str):
     """Upsert a batch of clickstream rows and revise the seven views."""
 
     def process(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-        changed = upsert_by_day(store, "latest_user_events", USER_EVENTS, "event_id", "event_time", batch, batch_id)
-        changed = changed.filter(event_is_valid(changed))
+        added, removed = upsert_by_day(store, "latest_user_events", USER_EVENTS, "event_id", "event_time", batch, batch_id)
+        added, removed = added.filter(event_is_valid(added)), removed.filter(event_is_valid(removed))
+        changed = added.unionByName(removed)
 
         def current(days: list[str] | None = None) -> DataFrame:
             rows = store.read("latest_user_events", USER_EVENTS, slots=days)
@@ -111,14 +113,21 @@ def commerce_batch_processor(spark: SparkSession, products_dir: str):
             commerce.pageview_metrics(rows_of_groups(current(), pages, page_keys)), batch_id,
         )
 
-        touched_products = changed.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
-        product_rows = rows_of_groups(current(), touched_products, ["product_id"])
-        refresh_groups(store, "product_view_stats", touched_products, ["product_id"], commerce.product_view_stats(product_rows), batch_id)
-        refresh_groups(store, "product_event_counts", touched_products, ["product_id"], commerce.product_event_counts(product_rows), batch_id)
-
-        sessions = changed.select("session_id").distinct()
-        flags = stage_flags(rows_of_groups(current(), sessions, ["session_id"]), ["session_id"])
-        refresh_groups(store, "session_flags", sessions, ["session_id"], flags, batch_id)
+        # Distinct viewers and sessions do not retract: recompute the touched products.
+        viewed = changed.filter((F.col("event_type") == F.lit("product_view")) & F.col("product_id").isNotNull())
+        viewed = viewed.select("product_id").distinct()
+        view_rows = rows_of_groups(current(), viewed, ["product_id"])
+        refresh_groups(store, "product_view_stats", viewed, ["product_id"], commerce.product_view_stats(view_rows), batch_id)
+
+        # Plain counts retract: apply +1 for new versions and -1 for replaced ones.
+        with_product = F.col("product_id").isNotNull()
+        apply_count_deltas(
+            store, "product_event_counts", ["product_id"], added.filter(with_product), removed.filter(with_product),
+            {"n": F.lit(True), "v": _is("product_view"), "c": _is("add_to_cart"), "p": _is("purchase")}, batch_id,
+        )
+        stage_counts = {"events": F.lit(True)}
+        stage_counts.update({f"n_{name}": _is(event_type) for event_type, name in STAGES})
+        apply_count_deltas(store, "session_stage_counts", ["session_id"], added, removed, stage_counts, batch_id)
 
         purchases = changed.filter(F.col("event_type") == F.lit("purchase"))
         window_days = distinct_slots(commerce.revenue_tracker(purchases), day_slot("window_start"))
@@ -140,16 +149,23 @@ def commerce_batch_processor(spark: SparkSession, products_dir: str):
 
 def finish_commerce_views(store: BatchStore, products: DataFrame, batch_id: int) -> None:
     view_stats = _or_empty(store.read("product_view_stats"), "product_id string, view_count long, unique_viewers long, session_count long")
-    counts = _or_empty(store.read("product_event_counts"), "product_id string, v long, c long, p long")
-    flags = store.read("session_flags")
+    counts = _or_empty(store.read("product_event_counts"), "product_id string, n long, v long, c long, p long")
+    stage_counts = store.read("session_stage_counts")
     hourly = _or_empty(store.read("hourly_purchases"), "hour timestamp_ntz, event_count long")
     store.replace("product_view_metrics", commerce.product_view_metrics_from_stats(view_stats, products), batch_id)
     store.replace("product_performance", commerce.product_performance_from_counts(products, counts), batch_id)
-    if flags is not None:
+    if stage_counts is not None:
+        flags = stage_counts.select(
+            "session_id", *[(F.col(f"n_{name}") > 0).alias(f"reached_{name}") for _, name in STAGES]
+        )
         store.replace("funnel_analysis", commerce.funnel_from_flags(flags), batch_id)
     store.replace("anomaly_detection", commerce.anomalies_from_hourly(hourly), batch_id)
 
 
+def _is(event_type: str):
+    return F.col("event_type") == F.lit(event_type)
+
+
 def _or_empty(df: DataFrame | None, schema: str) -> DataFrame:
     if df is not None:
         return df
@@ -176,8 +192,9 @@ def sensor_batch_processor(spark: SparkSession, dimensions_dir: str):
     """Upsert a batch of readings and revise the eight views."""
 
     def process(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-        changed = upsert_by_day(store, "latest_sensor_readings", SENSOR_READINGS, "reading_id", "reading_time", batch, batch_id)
-        changed = changed.filter(reading_is_valid(changed))
+        added, removed = upsert_by_day(store, "latest_sensor_readings", SENSOR_READINGS, "reading_id", "reading_time", batch, batch_id)
+        added, removed = added.filter(reading_is_valid(added)), removed.filter(reading_is_valid(removed))
+        changed = added.unionByName(removed)
 
         def current(days: list[str] | None = None) -> DataFrame:
             rows = store.read("latest_sensor_readings", SENSOR_READINGS, slots=days)
@@ -204,9 +221,7 @@ def sensor_batch_processor(spark: SparkSession, dimensions_dir: str):
             lambda d: sensors.battery_level_trends(current(neighbour_days(d, 0, 1))), day_slot("window_start"), batch_id,
         )
 
-        touched = changed.select("sensor_id").distinct()
-        latest = sensors.latest_reading_per_sensor(rows_of_groups(current(), touched, ["sensor_id"]))
-        refresh_groups(store, "latest_reading_per_sensor", touched, ["sensor_id"], latest, batch_id)
+        refresh_latest_per_sensor(store, added, removed, current, batch_id)
         sums = store.read("sensor_hour_temperature_sums")
         if sums is not None:
             store.replace("regional_temperature", sensors.regional_from_sums(sums, dims), batch_id)
@@ -218,6 +233,23 @@ def sensor_batch_processor(spark: SparkSession, dimensions_dir: str):
     return process
 
 
+def refresh_latest_per_sensor(store: BatchStore, added: DataFrame, removed: DataFrame, current, batch_id: int) -> None:
+    """Keep each sensor's newest reading. New rows compete with the stored
+    newest row; only a sensor whose stored newest reading was itself replaced
+    is looked up again in the current table."""
+    touched = added.select("sensor_id").union(removed.select("sensor_id")).distinct()
+    stored = store.read("latest_reading_per_sensor")
+    if stored is None:
+        latest = sensors.latest_reading_per_sensor(added)
+    else:
+        lost = stored.join(removed.select("reading_id"), "reading_id", "left_semi").select("sensor_id").distinct()
+        kept = stored.join(touched, "sensor_id", "left_semi").join(lost, "sensor_id", "left_anti")
+        fresh = added.join(lost, "sensor_id", "left_anti").select(*kept.columns)
+        rescanned = rows_of_groups(current(), lost, ["sensor_id"]).select(*kept.columns)
+        latest = sensors.latest_reading_per_sensor(kept.unionByName(fresh).unionByName(rescanned))
+    refresh_groups(store, "latest_reading_per_sensor", touched, ["sensor_id"], latest, batch_id)
+
+
 def _days_of_changed_sensors(store: BatchStore, dims: DataFrame, current, batch_id: int) -> list[str]:
     """Days holding readings of sensors whose position or place changed since
     the last batch; keeps a snapshot of the sensor columns the views use."""
@@ -261,7 +293,8 @@ def sensor_views_stream(
 
 
 def process_anomaly_readings(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-    changed = upsert_by_day(store, "latest_sensor_readings", SENSOR_READINGS, "reading_id", "reading_time", batch, batch_id)
+    added, removed = upsert_by_day(store, "latest_sensor_readings", SENSOR_READINGS, "reading_id", "reading_time", batch, batch_id)
+    changed = added.unionByName(removed)
     changed = changed.filter(reading_is_valid(changed))
     rows = store.read("latest_sensor_readings", SENSOR_READINGS)
     refresh_temperature_anomalies(store, "temperature_anomalies", changed, rows.filter(reading_is_valid(rows)), batch_id)
