@@ -32,7 +32,9 @@ from liveviews.operators.trailing import (
     with_row_context,
 )
 from liveviews.operators.windows import expand_to_windows, pane_start
+from liveviews.schemas import ALERTS
 from liveviews.sources.current import load_current_readings
+from liveviews.sources.store import read_latest, table_root, write_version
 from liveviews.sources.tables import read_table
 
 # The "watermark" of the readings stream: reading time moved back 1 minute.
@@ -584,12 +586,30 @@ def high_temperature_alerts_query(spark: SparkSession, source_dir: str) -> DataF
     return high_temperature_alerts(_readings(spark, source_dir), read_table(spark, source_dir, "sensor_baselines"))
 
 
+def append_to_alert_log(spark: SparkSession, new_alerts: DataFrame, alerts: DataFrame, target_dir: str | None = None) -> None:
+    """Publish ``alerts`` plus the ``new_alerts`` not yet logged as a new
+    version of the stored alert log. Alert ids are deterministic, so running
+    the rules again adds nothing twice."""
+    path = f"{table_root(spark, target_dir, 'tables')}/alert_log"
+    log = read_latest(spark, path, ALERTS)
+    log = alerts if log is None else log.unionByName(alerts).dropDuplicates(["alert_id"])
+    fresh = new_alerts.join(log.select("alert_id"), "alert_id", "left_anti")
+    write_version(log.unionByName(fresh.select(*ALERTS.fieldNames())), path)
+
+
+def raise_sensor_alerts_job(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Evaluate both alert rules and append the new alerts to the stored log;
+    returns the alerts whose id the input alert table does not hold yet."""
+    alerts = read_table(spark, source_dir, "alerts")
+    new = raise_sensor_alerts(
+        _readings(spark, source_dir), read_table(spark, source_dir, "sensor_baselines"), alerts
+    ).persist()
+    append_to_alert_log(spark, new, alerts, target_dir)
+    return new
+
+
 def raise_sensor_alerts_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return raise_sensor_alerts(
-        _readings(spark, source_dir),
-        read_table(spark, source_dir, "sensor_baselines"),
-        read_table(spark, source_dir, "alerts"),
-    )
+    return raise_sensor_alerts_job(spark, source_dir)
 
 
 def anomalous_temperatures_query(spark: SparkSession, source_dir: str) -> DataFrame:
