@@ -66,8 +66,11 @@ def asof_join(
     right_cols = [c for c in right.columns if c != key]
     left_bucket = floor_micros(to_micros(left_time), width)
 
-    # Latest bucket of each key on the left: bounds the open last interval.
-    bounds = left.groupBy(key).agg(F.max(left_bucket).alias("__last_bucket"))
+    # First and last bucket of each key on the left: intervals are cut to this
+    # span, so an early version (or an open last one) adds no idle buckets.
+    bounds = left.groupBy(key).agg(
+        F.min(left_bucket).alias("__first_bucket"), F.max(left_bucket).alias("__last_bucket")
+    )
 
     r = right.filter(F.col(right_time).isNotNull() & F.col(key).isNotNull())
     tie = Window.partitionBy(key, right_time).orderBy(*right_tiebreak)
@@ -75,8 +78,10 @@ def asof_join(
     nxt = Window.partitionBy(key).orderBy(right_time)
     r = r.withColumn("__next", F.lead(right_time).over(nxt))
     r = r.join(bounds, key, "inner")
-    first = floor_micros(to_micros(right_time), width)
-    last = F.coalesce(floor_micros(to_micros(F.col("__next")), width), F.col("__last_bucket"))
+    first = F.greatest(floor_micros(to_micros(right_time), width), F.col("__first_bucket"))
+    last = F.least(
+        F.coalesce(floor_micros(to_micros(F.col("__next")), width), F.col("__last_bucket")), F.col("__last_bucket")
+    )
     buckets = F.when(first <= last, F.sequence(first, last, F.lit(width))).otherwise(F.array())
     intervals = r.select(key, *right_cols, "__next", F.explode(buckets).alias("__bucket"))
 

@@ -13,10 +13,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liveviews.functions.numeric import EXACT_SUM_TYPE
 from liveviews.functions.time import MICROS_PER_SECOND, floor_micros, from_micros, to_micros
+from liveviews.operators.joins import asof_join
 from liveviews.operators.latest import latest_per_key
 from liveviews.plans.sensors import current_sensor_status
-from liveviews.sources.current import latest_versions, reading_is_valid
+from liveviews.sources.current import latest_versions, load_current_events, reading_is_valid
 from liveviews.sources.tables import read_table
 
 CHANGE_OPS = ["insert", "update", "delete"]
@@ -123,3 +125,51 @@ def sensor_status_as_of(raw_readings: DataFrame, sensors: DataFrame, at: datetim
 
 def sensor_status_as_of_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return sensor_status_as_of(read_table(spark, source_dir, "sensor_readings"), read_table(spark, source_dir, "sensors"))
+
+
+# Versions taken from the catalog table itself are in force from this instant on.
+CATALOG_START = datetime(1900, 1, 1)
+
+
+def price_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every price a product has had: the catalog row from the start, then one
+    version per insert or update (its price) or delete (no price), with the
+    instant it took effect."""
+    base = products.select(
+        "product_id",
+        F.lit(CATALOG_START).cast("timestamp_ntz").alias("valid_from"),
+        F.lit(-1).cast("long").alias("version_seq"),
+        "price",
+    )
+    feed = valid_changes(changes).select(
+        "product_id",
+        F.col("changed_at").alias("valid_from"),
+        F.col("change_seq").alias("version_seq"),
+        F.when(F.col("op") != F.lit("delete"), F.col("price")).alias("price"),
+    )
+    return base.unionByName(feed)
+
+
+def product_price_at_purchase(events: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Purchases and revenue per product and day at the price in force when
+    each purchase happened (latest version at or before it; ties on time go to
+    the greater change_seq). Purchases of products without a price then count
+    in purchases but not in priced_purchases or revenue."""
+    purchases = events.filter((F.col("event_type") == F.lit("purchase")) & F.col("product_id").isNotNull()).select(
+        "event_id", "product_id", "event_time"
+    )
+    versions = price_versions(products, changes).withColumnRenamed("price", "price_then")
+    priced = asof_join(purchases, versions, "product_id", "event_time", "valid_from", [F.col("version_seq").desc()])
+    return priced.groupBy(F.to_date("event_time").alias("day"), "product_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count("price_then").alias("priced_purchases"),
+        F.sum(F.col("price_then").cast(EXACT_SUM_TYPE)).cast("double").alias("revenue_at_purchase_price"),
+    )
+
+
+def product_price_at_purchase_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_price_at_purchase(
+        load_current_events(spark, source_dir),
+        read_table(spark, source_dir, "products"),
+        read_table(spark, source_dir, "product_changes"),
+    )

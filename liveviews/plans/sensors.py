@@ -529,6 +529,20 @@ def late_reading_stats(raw_readings: DataFrame, late_after_micros: int = 10 * MI
     )
 
 
+def alert_storms(alerts: DataFrame, min_alerts: int = 3, span: str = "1 hour") -> DataFrame:
+    """Alerts that complete a storm: the sensor raised at least ``min_alerts``
+    alerts within the ``span`` ending at this alert, (t - span, t]."""
+    rows = alerts.filter(F.col("sensor_id").isNotNull() & F.col("alert_time").isNotNull()).select(
+        "alert_id", "sensor_id", "alert_time", to_micros("alert_time").alias("__us")
+    )
+    framed = with_range_context(rows, "sensor_id", "alert_time", span)
+    w = bucket_window("sensor_id", ["__us"]).rangeBetween(-(parse_duration(span) - 1), 0)
+    counted = framed.withColumn("alerts_in_span", F.count(F.lit(1)).over(w))
+    return own_rows(counted).filter(F.col("alerts_in_span") >= F.lit(min_alerts)).select(
+        "sensor_id", "alert_id", "alert_time", "alerts_in_span"
+    )
+
+
 # --- queries over a source folder ------------------------------------------------
 
 
@@ -680,3 +694,7 @@ def battery_drain_rate_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_reading_stats_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_reading_stats(read_table(spark, source_dir, "sensor_readings"))
+
+
+def alert_storms_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alert_storms(read_table(spark, source_dir, "alerts"))
