@@ -1,12 +1,15 @@
 """Connected components of nodes linked through shared memberships.
 
-The graph is bipartite: nodes (users) belong to groups (sessions); two nodes
-are linked when they share a group. Each round every group takes the smallest
-label of its members, then every node takes the smallest label of its groups.
-Labels only decrease, and the loop stops when a round changes nothing; the
-result labels each node with the smallest node id of its component. All work
-is grouped aggregates and joins; the driver only sees the count of changed
-labels per round.
+Nodes (users) belong to groups (sessions); two nodes are linked when they
+share a group. Each group is first turned into a star: every member is linked
+to the group's smallest member, so a group of n members gives n - 1 edges,
+never all pairs. The component of each node is then found with the
+alternating large-star / small-star rounds of Kiveris et al. ("Connected
+Components in MapReduce and Beyond", SoCC 2014), which converge in O(log^2 n)
+rounds; at convergence every component is a star around its smallest node.
+
+Every round is grouped minimums and joins on the edge list; the driver only
+reads whether a round changed the edge set.
 """
 
 from __future__ import annotations
@@ -17,25 +20,63 @@ from pyspark.sql import functions as F
 from liveviews.session import cut_lineage
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+
+
+def _normalised(pairs: DataFrame) -> DataFrame:
+    """Undirected edges as (smaller, larger), without loops or repeats."""
+    return (
+        pairs.filter(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour
+    (or itself)."""
+    n = _both_ways(edges)
+    smallest = n.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    linked = n.filter(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return _normalised(linked)
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    n = _both_ways(edges).filter(F.col("v") < F.col("u"))
+    smallest = n.groupBy("u").agg(F.min("v").alias("m"))
+    linked = n.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).union(
+        smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    )
+    return _normalised(linked)
+
+
+def group_stars(links: DataFrame) -> DataFrame:
+    """Edges linking each member of a group to the group's smallest member."""
+    members = links.select("node", "via").distinct()
+    centre = members.groupBy("via").agg(F.min("node").alias("centre"))
+    return _normalised(members.join(centre, "via").select(F.col("node").alias("a"), F.col("centre").alias("b")))
+
+
 def connected_components(
-    nodes: DataFrame, links: DataFrame, checkpoint_every: int = 4, max_rounds: int = 1000
+    nodes: DataFrame, links: DataFrame, checkpoint_every: int = 1, max_rounds: int = 200
 ) -> DataFrame:
-    """``nodes(node)`` and ``links(node, via)`` to ``(node, component)``."""
-    links = cut_lineage(links.select("node", "via").distinct())
-    current = cut_lineage(nodes.select("node").distinct().withColumn("component", F.col("node")))
+    """``nodes(node)`` and ``links(node, via)`` to ``(node, component)``, the
+    component being the smallest node id in it."""
+    edges = cut_lineage(group_stars(links))
     for round_no in range(1, max_rounds + 1):
-        labels = current.select("node", "component")
-        group_label = links.join(labels, "node").groupBy("via").agg(F.min("component").alias("group_min"))
-        offered = links.join(group_label, "via").groupBy("node").agg(F.min("group_min").alias("offered"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("component"), F.coalesce(F.col("offered"), F.col("component"))).alias("component"),
-            F.coalesce(F.col("offered") < F.col("component"), F.lit(False)).alias("changed"),
-        )
+        updated = small_star(large_star(edges))
         updated = cut_lineage(updated) if round_no % checkpoint_every == 0 else updated.persist()
-        changed = updated.filter(F.col("changed")).count()
-        current.unpersist()
-        current = updated
-        if changed == 0:
+        unchanged = updated.count() == edges.count() and updated.exceptAll(edges).isEmpty()
+        edges.unpersist()
+        edges = updated
+        if unchanged:
             break
-    return current.select("node", "component")
+    # At convergence each component is a star around its smallest node.
+    star = _both_ways(edges).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+    all_nodes = nodes.select("node").distinct()
+    labelled = all_nodes.join(star.withColumnRenamed("u", "node"), "node", "left")
+    return labelled.select("node", F.coalesce("component", "node").alias("component"))

@@ -387,7 +387,7 @@ def session_length_percentiles_approx(events: DataFrame, accuracy: int = 10000)
     return out.select("day", "session_days", F.col("q")[0].alias("p50_events"), F.col("q")[1].alias("p95_events"))
 
 
-def user_identity_clusters(events: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def user_identity_clusters(events: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """Users linked by shared sessions, grouped into connected components."""
     links = events.filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()).select(
         F.col("user_id").alias("node"), F.col("session_id").alias("via")

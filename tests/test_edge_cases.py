@@ -278,3 +278,13 @@ def test_sessions_stitch_across_hour_buckets(spark):
     rows = [(f"E{i}", "U1", None, "pageview", None, t, None) for i, t in enumerate(times)]
     out = commerce.user_sessions_by_gap(events_df(spark, rows)).orderBy("session_start").collect()
     assert [(x.session_start, x.event_count) for x in out] == [(times[0], 4), (times[4], 1), (times[5], 1)]
+
+
+def test_components_on_a_long_chain(spark):
+    """A path of 60 users through overlapping sessions is one component."""
+    rows = []
+    for i in range(60):
+        rows.append((f"E{i}a", f"U{i:03d}", f"S{i}", "pageview", None, T0, None))
+        rows.append((f"E{i}b", f"U{i + 1:03d}", f"S{i}", "pageview", None, T0, None))
+    out = commerce.user_identity_clusters(events_df(spark, rows)).collect()
+    assert len(out) == 61 and {(x.cluster_id, x.cluster_size) for x in out} == {("U000", 61)}
