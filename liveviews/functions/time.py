@@ -39,10 +39,12 @@ def from_micros(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
-def floor_micros(micros: Column, unit: int, offset: int = 0) -> Column:
-    """Largest ``k * unit + offset`` not above ``micros`` (works below zero)."""
+def floor_micros(micros: Column, unit: int | Column, offset: int = 0) -> Column:
+    """Largest ``k * unit + offset`` not above ``micros`` (works below zero);
+    ``unit`` may be a column, giving each row its own bucket width."""
+    width = unit if isinstance(unit, Column) else F.lit(unit)
     shifted = micros - F.lit(offset)
-    return shifted - F.pmod(shifted, F.lit(unit)) + F.lit(offset)
+    return shifted - F.pmod(shifted, width) + F.lit(offset)
 
 
 def floor_time(ts: Column | str, unit: int, offset: int = 0) -> Column:

@@ -7,7 +7,8 @@ context, exactly the earlier rows its first rows need:
 
 * a row frame of the ``n`` preceding rows needs the last ``n`` rows before the
   bucket, which are always among the last ``n`` rows of earlier buckets
-  ("tails", at most ``n`` per key and bucket);
+  ("tails", at most ``n`` per key and bucket); buckets narrow for keys with
+  very many rows per day;
 * a range frame reaching back at most one bucket needs the previous bucket.
 """
 
@@ -22,16 +23,39 @@ from liveviews.functions.time import floor_micros, parse_duration, to_micros
 
 BUCKET = "__bucket"
 CONTEXT = "__context"
+WIDTH = "__width"
 
 
 def with_row_context(
-    df: DataFrame, key: str, order: Sequence[str], n: int, bucket: str | int = "1 day"
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    n: int,
+    bucket: str | int = "1 day",
+    fine_bucket: str | int = "1 hour",
+    max_rows_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """Rows of ``df`` (``__context`` false) plus, for every non-empty
     ``(key, bucket)``, copies of the ``n`` rows of the same key preceding the
-    bucket (``__context`` true). ``order[0]`` must be the time column."""
-    width = parse_duration(bucket)
-    own = df.withColumn(BUCKET, floor_micros(to_micros(order[0]), width)).withColumn(CONTEXT, F.lit(False))
+    bucket (``__context`` true). ``order[0]`` must be the time column.
+
+    Buckets are ``bucket`` wide, or ``fine_bucket`` wide for a key that has
+    more than ``max_rows_per_bucket`` rows in some ``bucket``, so even a key
+    holding a large share of all rows is spread over many tasks."""
+    coarse, fine = parse_duration(bucket), parse_duration(fine_bucket)
+    t = to_micros(order[0])
+    per_key = (
+        df.groupBy(key, floor_micros(t, coarse).alias("__b"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy(key)
+        .agg(F.max("__n").alias("__peak"))
+        .select(key, F.when(F.col("__peak") > F.lit(max_rows_per_bucket), F.lit(fine)).otherwise(F.lit(coarse)).alias(WIDTH))
+    )
+    own = (
+        df.join(per_key, key, "inner")
+        .withColumn(BUCKET, floor_micros(t, F.col(WIDTH)))
+        .withColumn(CONTEXT, F.lit(False))
+    )
 
     newest_first = [F.col(c).desc() for c in order]
     tail_rank = Window.partitionBy(key, BUCKET).orderBy(*newest_first)
@@ -43,14 +67,14 @@ def with_row_context(
     last_bucket = own.groupBy(key).agg(F.max(BUCKET).alias("__last"))
     reach = tails.withColumn("__reach", F.lead(BUCKET, n).over(later)).join(last_bucket, key)
     reach_end = F.coalesce(F.col("__reach"), F.col("__last"))
-    first_target = F.col(BUCKET) + F.lit(width)
-    targets = F.when(first_target <= reach_end, F.sequence(first_target, reach_end, F.lit(width))).otherwise(
+    first_target = F.col(BUCKET) + F.col(WIDTH)
+    targets = F.when(first_target <= reach_end, F.sequence(first_target, reach_end, F.col(WIDTH))).otherwise(
         F.array().cast("array<bigint>")
     )
     context = reach.withColumn(BUCKET, F.explode(targets)).drop("__reach", "__last")
     buckets = own.select(key, BUCKET).distinct()
     context = context.join(buckets, [key, BUCKET], "left_semi").withColumn(CONTEXT, F.lit(True))
-    return own.unionByName(context)
+    return own.unionByName(context).drop(WIDTH)
 
 
 def with_range_context(df: DataFrame, key: str, time_col: str, lookback: str | int, bucket: str | int = "1 day") -> DataFrame:

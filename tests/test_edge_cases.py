@@ -288,3 +288,19 @@ def test_components_on_a_long_chain(spark):
         rows.append((f"E{i}b", f"U{i + 1:03d}", f"S{i}", "pageview", None, T0, None))
     out = commerce.user_identity_clusters(events_df(spark, rows)).collect()
     assert len(out) == 61 and {(x.cluster_id, x.cluster_size) for x in out} == {("U000", 61)}
+
+
+def test_trailing_context_with_fine_buckets_matches_plain_window(spark):
+    """Forcing hourly buckets for a busy key gives the same frames."""
+    from pyspark.sql import Window
+
+    from liveviews.operators.trailing import bucket_window, own_rows, with_row_context
+
+    rows = [(f"R{i:04d}", "S1" if i % 4 else "S2", float((i * 13) % 40), T0 + timedelta(minutes=7 * i)) for i in range(700)]
+    df = spark.createDataFrame(rows, "reading_id string, sensor_id string, v double, reading_time timestamp_ntz")
+    framed = with_row_context(df, "sensor_id", ["reading_time", "reading_id"], 24, max_rows_per_bucket=50)
+    w = bucket_window("sensor_id", ["reading_time", "reading_id"]).rowsBetween(-24, -1)
+    got = own_rows(framed.withColumn("s", F.sum("v").over(w)).withColumn("c", F.count("v").over(w)))
+    plain_w = Window.partitionBy("sensor_id").orderBy("reading_time", "reading_id").rowsBetween(-24, -1)
+    want = df.withColumn("s", F.sum("v").over(plain_w)).withColumn("c", F.count("v").over(plain_w))
+    assert sorted((r.reading_id, r.s, r.c) for r in got.collect()) == sorted((r.reading_id, r.s, r.c) for r in want.collect())
