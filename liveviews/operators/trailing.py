@@ -8,8 +8,10 @@ context, exactly the earlier rows its first rows need:
 * a row frame of the ``n`` preceding rows needs the last ``n`` rows before the
   bucket, which are always among the last ``n`` rows of earlier buckets
   ("tails", at most ``n`` per key and bucket); buckets narrow for keys with
-  very many rows per day;
-* a range frame reaching back at most one bucket needs the previous bucket.
+  very many rows per day.
+
+Range frames (sums over a trailing span of time) use prefix sums instead; see
+:mod:`liveviews.operators.prefix`.
 """
 
 from __future__ import annotations
@@ -77,18 +79,6 @@ def with_row_context(
     return own.unionByName(context).drop(WIDTH)
 
 
-def with_range_context(df: DataFrame, key: str, time_col: str, lookback: str | int, bucket: str | int = "1 day") -> DataFrame:
-    """Rows of ``df`` plus copies of every row into the next bucket as context;
-    valid for range frames reaching back at most ``bucket``."""
-    width = parse_duration(bucket)
-    if parse_duration(lookback) > width:
-        raise ValueError("lookback must not exceed the bucket width")
-    own = df.withColumn(BUCKET, floor_micros(to_micros(time_col), width)).withColumn(CONTEXT, F.lit(False))
-    nxt = own.withColumn(BUCKET, F.col(BUCKET) + F.lit(width)).withColumn(CONTEXT, F.lit(True))
-    buckets = own.select(key, BUCKET).distinct()
-    return own.unionByName(nxt.join(buckets, [key, BUCKET], "left_semi"))
-
-
 def bucket_window(key: str, order: Sequence[Column | str]) -> Window:
     return Window.partitionBy(key, BUCKET).orderBy(*order)
 

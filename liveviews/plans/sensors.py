@@ -25,12 +25,8 @@ from liveviews.functions.time import (
 )
 from liveviews.operators.joins import asof_join
 from liveviews.operators.latest import latest_per_key
-from liveviews.operators.trailing import (
-    bucket_window,
-    own_rows,
-    with_range_context,
-    with_row_context,
-)
+from liveviews.operators.prefix import trailing_sums
+from liveviews.operators.trailing import bucket_window, own_rows, with_row_context
 from liveviews.operators.windows import expand_to_windows, pane_start
 from liveviews.schemas import ALERTS
 from liveviews.sources.current import load_current_readings
@@ -455,29 +451,36 @@ def silent_sensors(readings: DataFrame, sensors: DataFrame, as_of=None, horizon:
 
 def temperature_rolling_zscore(readings: DataFrame, lookback: str = "24 hours") -> DataFrame:
     """Each temperature reading against the same sensor's readings of the
-    previous ``lookback`` (clock time, the reading's own instant excluded)."""
+    previous ``lookback`` (clock time, the reading's own instant excluded).
+
+    Count, sum and sum of squares over ``[t - lookback, t)`` come from exact
+    prefix sums (:func:`liveviews.operators.prefix.trailing_sums`), so no task
+    holds more than an hour of one sensor."""
     temps = readings.filter(_is_temperature()).select("reading_id", "sensor_id", "reading_time", "reading_value")
-    framed = with_range_context(temps, "sensor_id", "reading_time", lookback).withColumn("__us", to_micros("reading_time"))
-    w = bucket_window("sensor_id", ["__us"]).rangeBetween(-parse_duration(lookback), -1)
     v = F.col("reading_value")
-    # Mean and variance from exact sums of x and x^2, so the result does not
-    # depend on the order in which rows are summed.
-    n = F.count(v).over(w)
-    s1 = F.sum(v.cast(EXACT_SUM_TYPE)).over(w).cast("double")
-    s2 = F.sum(v.cast("decimal(20,6)") * v.cast("decimal(20,6)")).over(w).cast("double")
-    stats = framed.select("*", n.alias("baseline_count"), s1.alias("__s1"), s2.alias("__s2"))
-    var = (F.col("__s2") - F.col("__s1") * F.col("__s1") / F.col("baseline_count")) / (F.col("baseline_count") - F.lit(1))
-    stats = stats.select(
-        "*",
-        (F.col("__s1") / F.col("baseline_count")).alias("baseline_mean"),
-        F.when(F.col("baseline_count") > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("baseline_stddev"),
-    ).drop("__s1", "__s2")
-    rows = own_rows(stats).drop("__us")
-    z = F.when(F.col("baseline_stddev") != F.lit(0.0), (v - F.col("baseline_mean")) / F.col("baseline_stddev"))
-    return rows.select(
-        "reading_id", "sensor_id", "reading_time", "reading_value", "baseline_count", "baseline_mean", "baseline_stddev",
-        z.alias("zscore"),
+    sums = trailing_sums(
+        temps,
+        "sensor_id",
+        "reading_time",
+        "reading_id",
+        {
+            "__n": F.when(v.isNotNull(), F.lit(1)),
+            "__s1": v,
+            "__s2": v.cast("decimal(20,6)") * v.cast("decimal(20,6)"),
+        },
+        lookback,
+    )
+    n = F.col("__n").cast("long")
+    s1, s2 = F.col("__s1").cast("double"), F.col("__s2").cast("double")
+    var = (s2 - s1 * s1 / n) / (n - F.lit(1))
+    stats = sums.select(
+        "reading_id", "sensor_id", "reading_time", "reading_value",
+        n.alias("baseline_count"),
+        F.when(n > 0, s1 / n).alias("baseline_mean"),
+        F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("baseline_stddev"),
     )
+    z = F.when(F.col("baseline_stddev") != F.lit(0.0), (v - F.col("baseline_mean")) / F.col("baseline_stddev"))
+    return stats.withColumn("zscore", z)
 
 
 def sensor_hourly_coverage(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -533,13 +536,11 @@ def alert_storms(alerts: DataFrame, min_alerts: int = 3, span: str = "1 hour") -
     """Alerts that complete a storm: the sensor raised at least ``min_alerts``
     alerts within the ``span`` ending at this alert, (t - span, t]."""
     rows = alerts.filter(F.col("sensor_id").isNotNull() & F.col("alert_time").isNotNull()).select(
-        "alert_id", "sensor_id", "alert_time", to_micros("alert_time").alias("__us")
+        "alert_id", "sensor_id", "alert_time"
     )
-    framed = with_range_context(rows, "sensor_id", "alert_time", span)
-    w = bucket_window("sensor_id", ["__us"]).rangeBetween(-(parse_duration(span) - 1), 0)
-    counted = framed.withColumn("alerts_in_span", F.count(F.lit(1)).over(w))
-    return own_rows(counted).filter(F.col("alerts_in_span") >= F.lit(min_alerts)).select(
-        "sensor_id", "alert_id", "alert_time", "alerts_in_span"
+    counted = trailing_sums(rows, "sensor_id", "alert_time", "alert_id", {"__n": F.lit(1)}, span, include_end=True)
+    return counted.select("sensor_id", "alert_id", "alert_time", F.col("__n").cast("long").alias("alerts_in_span")).filter(
+        F.col("alerts_in_span") >= F.lit(min_alerts)
     )
 
 
