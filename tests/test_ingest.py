@@ -34,3 +34,17 @@ def test_alert_log_appends_once(spark, data_root, scratch):
     alerts = read_table(spark, src, "alerts")
     assert log.count() == alerts.count() + first.count()
     assert log.select("alert_id").distinct().count() == log.count()
+
+
+def test_load_dimensions_reports_and_stores_clean_tables(spark, data_root, scratch):
+    from liveviews.schemas import PRODUCTS
+
+    report = {r.table_name: r for r in ingest.load_dimensions(spark, str(data_root / "odd"), scratch).collect()}
+    assert set(report) == {"products", "users", "sensors", "sensor_baselines"}
+    for name, row in report.items():
+        stored = read_latest(spark, f"{table_root(spark, scratch, 'tables')}/{name}")
+        clean = row.null_keys == 0 and row.duplicate_keys == 0
+        assert (stored is not None) == clean
+        assert row.rows >= row.distinct_keys
+    products = read_latest(spark, f"{table_root(spark, scratch, 'tables')}/products", PRODUCTS)
+    assert products.count() == report["products"].rows

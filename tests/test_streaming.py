@@ -119,3 +119,24 @@ def test_finalized_counts_emit_closed_windows_once(spark, data_root, scratch):
     second = word_counts_finalized(spark, landing, scratch).collect()
     keys = [(r.window_start, r.word) for r in second]
     assert len(keys) == len(set(keys)) and len(second) >= len(first)
+
+
+def test_finalized_counts_drop_words_later_than_the_watermark(spark, scratch):
+    from datetime import datetime, timedelta
+
+    from liveviews.schemas import SENTENCE_SOURCE
+    from liveviews.streaming.finalized import word_counts_finalized
+
+    t0 = datetime(2025, 3, 3, 12, 0, 0)
+    landing = f"{scratch}/landing"
+    on_time = [(i, "alpha beta", t0 + timedelta(minutes=i)) for i in range(10)]
+    spark.createDataFrame(on_time, SENTENCE_SOURCE).write.parquet(f"{landing}/a")
+    word_counts_finalized(spark, f"{landing}/*", scratch)
+    # A sentence ten minutes behind the watermark, and one that moves it on.
+    late = [(100, "gamma", t0 + timedelta(minutes=1)), (101, "delta", t0 + timedelta(minutes=30))]
+    spark.createDataFrame(late, SENTENCE_SOURCE).write.parquet(f"{landing}/b")
+    out = word_counts_finalized(spark, f"{landing}/*", scratch).collect()
+    words = {r.word for r in out}
+    assert "gamma" not in words and {"alpha", "beta"} <= words
+    keys = [(r.window_start, r.word) for r in out]
+    assert len(keys) == len(set(keys))
