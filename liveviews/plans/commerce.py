@@ -270,10 +270,12 @@ def revenue_by_event_time(events: DataFrame) -> DataFrame:
 
 
 def top_products_by_revenue(performance: DataFrame, k: int = 10) -> DataFrame:
+    """Dashboard: the products with the highest estimated revenue (NULL revenue first), ties by product id."""
     return performance.orderBy(F.col("estimated_revenue").desc_nulls_first(), F.col("product_id").asc()).limit(k)
 
 
 def anomalous_purchase_hours(anomalies: DataFrame) -> DataFrame:
+    """Dashboard: the purchase hours flagged as anomalous, with all their columns."""
     return anomalies.filter(F.col("is_anomaly"))
 
 
@@ -359,6 +361,7 @@ def category_daily_revenue(events: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def top_pages_per_day(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ten most viewed pages of each day (ties by URL), ranked 1 to 10."""
     views = (
         events.filter(_type_is("pageview") & F.col("page_url").isNotNull())
         .groupBy(F.to_date("event_time").alias("day"), "page_url")
@@ -369,6 +372,7 @@ def top_pages_per_day(events: DataFrame, k: int = 10) -> DataFrame:
 
 
 def approx_unique_visitors_per_page(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Exact pageviews and a HyperLogLog++ estimate of distinct visitors per page (relative error about 1%)."""
     return (
         events.filter(_type_is("pageview"))
         .groupBy("page_url")
@@ -377,6 +381,7 @@ def approx_unique_visitors_per_page(events: DataFrame, rsd: float = 0.01) -> Dat
 
 
 def session_length_percentiles_approx(events: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per day: the number of session-days and approximate median and 95th percentile of events per session."""
     lengths = (
         events.filter(F.col("session_id").isNotNull())
         .groupBy(F.to_date("event_time").alias("day"), "session_id")

@@ -61,6 +61,7 @@ def ingest_user_events(
 def ingest_sensor_readings(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, incoming: DataFrame | None = None
 ) -> DataFrame:
+    """Upsert raw readings into the current readings table (latest arrival wins), quarantining rows without time or sensor."""
     raw = incoming if incoming is not None else read_table(spark, source_dir, "sensor_readings")
     stored = _stored(spark, target_dir, "sensor_readings")
     latest = merge_latest(stored, raw, "reading_id")

@@ -74,6 +74,7 @@ def write_views(
 
 
 def text_views_job(spark: SparkSession, source_dir: str, target_dir: str | None = None, version: str | None = None) -> DataFrame:
+    """Land the sentence table and write the four text views; one row per view with its row count."""
     version = version or new_version()
     raw = read_table(spark, source_dir, "sentence_source")
     sentences = _store_input(spark, "sentence_source", raw, raw["event_time"].isNotNull(), target_dir, version)
@@ -93,6 +94,7 @@ def text_views_job(spark: SparkSession, source_dir: str, target_dir: str | None
 
 
 def commerce_views_job(spark: SparkSession, source_dir: str, target_dir: str | None = None, version: str | None = None) -> DataFrame:
+    """Land the clickstream and write the seven commerce views; one row per view with its row count."""
     version = version or new_version()
     latest = latest_versions(read_table(spark, source_dir, "user_events"), "event_id")
     events = _store_input(spark, "user_events", latest, event_is_valid(latest), target_dir, version)
@@ -114,6 +116,7 @@ def commerce_views_job(spark: SparkSession, source_dir: str, target_dir: str | N
 
 
 def sensor_views_job(spark: SparkSession, source_dir: str, target_dir: str | None = None, version: str | None = None) -> DataFrame:
+    """Land the readings and write the eight sensor views; one row per view with its row count."""
     version = version or new_version()
     latest = latest_versions(read_table(spark, source_dir, "sensor_readings"), "reading_id")
     readings = _store_input(spark, "sensor_readings", latest, reading_is_valid(latest), target_dir, version)

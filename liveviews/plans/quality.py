@@ -50,6 +50,7 @@ def feed_quality(
 
 
 def ingest_quality_report(events: DataFrame, readings: DataFrame, users: DataFrame, sensors: DataFrame) -> DataFrame:
+    """One row per event feed: raw rows, keys, redeliveries, superseded versions, quarantined, late and orphan rows."""
     ev = feed_quality(
         "user_events", events, "event_id", "event_time", F.col("event_time").isNotNull(), "user_id", users, "user_id"
     )

@@ -71,6 +71,7 @@ def _mean(value: Column) -> Column:
 
 
 def sensor_readings_watermarked(readings: DataFrame, delay_micros: int = SENSOR_DELAY_MICROS) -> DataFrame:
+    """Current readings with ``reading_time_watermark``, the reading time moved back by the delay."""
     return readings.select(*READING_COLUMNS, shift("reading_time", -delay_micros).alias("reading_time_watermark"))
 
 
@@ -80,6 +81,7 @@ def latest_reading_per_sensor(readings: DataFrame) -> DataFrame:
 
 
 def current_sensor_status(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Newest reading of every known sensor, with the sensor's type, place and status."""
     return status_from_latest(latest_reading_per_sensor(readings), sensors)
 
 
@@ -107,6 +109,7 @@ def status_from_latest(latest: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def hourly_temperature_stats(readings: DataFrame) -> DataFrame:
+    """Mean, minimum, maximum and count of temperature readings per sensor and hour."""
     v = F.col("reading_value")
     return (
         readings.filter(_is_temperature())
@@ -238,6 +241,7 @@ def maintenance_needed(sensors: DataFrame, status: DataFrame, maintenance: DataF
 
 
 def geo_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Every reading of a known sensor with the sensor's position and place name."""
     joined = readings.join(sensors.select("sensor_id", "latitude", "longitude", "location_name"), "sensor_id", "inner")
     return joined.select(
         "reading_id",
@@ -294,14 +298,17 @@ def raise_sensor_alerts(readings: DataFrame, baselines: DataFrame, alerts: DataF
 
 
 def anomalous_temperatures(anomalies: DataFrame) -> DataFrame:
+    """Dashboard: the temperature readings flagged as anomalous."""
     return anomalies.filter(F.col("is_anomaly"))
 
 
 def urgent_maintenance(triage: DataFrame) -> DataFrame:
+    """Dashboard: sensors whose maintenance priority is Immediate or Soon."""
     return triage.filter(F.col("maintenance_priority").isin("Immediate", "Soon"))
 
 
 def top_regional_temperature(regional: DataFrame, k: int = 10) -> DataFrame:
+    """Dashboard: regional hourly temperatures, newest hour first, then warmest, then place."""
     return regional.orderBy(
         F.col("hour").desc(), F.col("avg_temp").desc_nulls_first(), F.col("location_name").asc_nulls_first()
     ).limit(k)
@@ -342,6 +349,7 @@ def sensor_daily_health(readings: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def alert_resolution_stats(alerts: DataFrame) -> DataFrame:
+    """Per alert type and severity: alerts, resolved, open, and mean hours to resolve."""
     resolved = F.col("is_resolved") == F.lit(True)
     took = F.timestamp_diff("MICROSECOND", F.col("alert_time"), F.col("resolved_time"))
     qualifies = resolved & (took >= F.lit(0))
@@ -356,6 +364,7 @@ def alert_resolution_stats(alerts: DataFrame) -> DataFrame:
 
 
 def open_alerts_by_sensor(alerts: DataFrame, sensors: DataFrame, triage: DataFrame) -> DataFrame:
+    """Unresolved alerts per known sensor, with critical ones, the oldest, and the sensor's triage priority."""
     open_ = alerts.filter(~F.coalesce(F.col("is_resolved"), F.lit(False)) & F.col("resolved_time").isNull())
     per_sensor = open_.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("open_alerts"),
@@ -368,6 +377,7 @@ def open_alerts_by_sensor(alerts: DataFrame, sensors: DataFrame, triage: DataFra
 
 
 def technician_workload(maintenance: DataFrame) -> DataFrame:
+    """Jobs, distinct sensors and battery jobs per technician and week (weeks start on Monday)."""
     rows = maintenance.filter(F.col("technician_id").isNotNull() & F.col("event_time").isNotNull())
     return rows.groupBy("technician_id", week_start("event_time").alias("week_start")).agg(
         F.count(F.lit(1)).alias("jobs"),
@@ -377,6 +387,7 @@ def technician_workload(maintenance: DataFrame) -> DataFrame:
 
 
 def maintenance_intervals(maintenance: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per known sensor: visits, first and last visit, and mean days between visits."""
     visits = maintenance.filter(F.col("event_time").isNotNull()).join(
         sensors.select("sensor_id"), "sensor_id", "left_semi"
     )
@@ -392,6 +403,7 @@ def maintenance_intervals(maintenance: DataFrame, sensors: DataFrame) -> DataFra
 
 
 def air_quality_hourly_by_location(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Hourly readings, reporting sensors, mean and peak air quality index per place name."""
     v = F.col("reading_value")
     per_sensor = (
         readings.filter(F.col("reading_type") == F.lit("air_quality"))
@@ -413,6 +425,7 @@ def air_quality_hourly_by_location(readings: DataFrame, sensors: DataFrame) -> D
 
 
 def approx_reading_percentiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per sensor, reading type and day: value count and approximate median and 95th percentile."""
     q = F.percentile_approx("reading_value", [0.5, 0.95], accuracy)
     out = (
         readings.filter(F.col("reading_value").isNotNull())
@@ -437,6 +450,7 @@ def readings_with_last_maintenance(readings: DataFrame, maintenance: DataFrame)
 
 
 def silent_sensors(readings: DataFrame, sensors: DataFrame, as_of=None, horizon: str = "24 hours") -> DataFrame:
+    """Known sensors without a reading in ``(as_of - horizon, as_of]``, with their last reading time."""
     end = readings.agg(F.max("reading_time")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
     start = F.timestamp_add("MICROSECOND", F.lit(-parse_duration(horizon)), end)
     recent = readings.filter((F.col("reading_time") > start) & (F.col("reading_time") <= end)).select("sensor_id")
@@ -497,6 +511,7 @@ def sensor_hourly_coverage(readings: DataFrame, sensors: DataFrame) -> DataFrame
 
 
 def reading_payload_flat(readings: DataFrame) -> DataFrame:
+    """Readings with the numeric keys of their JSON payload as columns (NULL when absent or not a number)."""
     return readings.select(
         "reading_id",
         "sensor_id",

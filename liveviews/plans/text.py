@@ -55,6 +55,7 @@ def latest_word_counts_top10(counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_words_top10(totals: DataFrame, k: int = 10) -> DataFrame:
+    """The most frequent words over all time: highest count first, ties by word."""
     return totals.orderBy(F.col("total_count").desc(), F.col("word").asc()).limit(k)
 
 

@@ -79,6 +79,7 @@ def process_sentences(store: BatchStore, batch: DataFrame, batch_id: int) -> Non
 def text_views_stream(
     spark: SparkSession, input_path: str, target_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Keep the four text views current from a folder of sentence files; one row per view with its row count."""
     root = job_root(spark, "text_views", input_path, target_dir)
     store = run_until_caught_up(spark, input_path, "sentence_source", root, process_sentences, max_files_per_trigger)
     return view_counts(spark, store, jobs.TEXT_VIEWS)
@@ -179,6 +180,7 @@ def commerce_views_stream(
     target_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Keep the seven commerce views current from a folder of clickstream files; one row per view with its row count."""
     root = job_root(spark, "commerce_views", input_path, target_dir)
     process = commerce_batch_processor(spark, products_dir)
     store = run_until_caught_up(spark, input_path, "user_events", root, process, max_files_per_trigger)
@@ -282,6 +284,7 @@ def sensor_views_stream(
     target_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
+    """Keep the eight sensor views current from a folder of reading files; one row per view with its row count."""
     root = job_root(spark, "sensor_views", input_path, target_dir)
     process = sensor_batch_processor(spark, dimensions_dir)
     store = run_until_caught_up(spark, input_path, "sensor_readings", root, process, max_files_per_trigger)
@@ -303,6 +306,7 @@ def process_anomaly_readings(store: BatchStore, batch: DataFrame, batch_id: int)
 def temperature_anomalies_stream(
     spark: SparkSession, input_path: str, target_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Keep the temperature anomaly view current from a folder of reading files; returns the stored view."""
     root = job_root(spark, "temperature_anomalies", input_path, target_dir)
     store = run_until_caught_up(spark, input_path, "sensor_readings", root, process_anomaly_readings, max_files_per_trigger)
     return store.read("temperature_anomalies")
