@@ -98,6 +98,7 @@ def apply_count_deltas(
     removed: DataFrame,
     counts: dict[str, Column],
     batch_id: int,
+    slot_keys: Sequence[str] | None = None,
 ) -> None:
     """Maintain retractable counts per group: each added row counts +1 and each
     removed row -1 in every count whose condition it meets. ``counts`` maps a
@@ -109,11 +110,11 @@ def apply_count_deltas(
     delta = signed(added, 1).unionByName(signed(removed, -1))
     delta = delta.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
     affected = delta.select(*keys)
-    old = store.read(table, slots=distinct_slots(affected, bucket_slot(keys)))
+    old = store.read(table, slots=distinct_slots(affected, bucket_slot(slot_keys or keys)))
     both = delta if old is None else delta.unionByName(old.join(affected, _same_keys(old, affected, keys), "left_semi"))
     merged = both.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
     first = next(iter(counts))
-    refresh_groups(store, table, affected, keys, merged.filter(F.col(first) > 0), batch_id)
+    refresh_groups(store, table, affected, keys, merged.filter(F.col(first) > 0), batch_id, slot_keys)
 
 
 def refresh_days(
@@ -141,10 +142,12 @@ def refresh_groups(
     keys: Sequence[str],
     recomputed: DataFrame,
     batch_id: int,
+    slot_keys: Sequence[str] | None = None,
 ) -> None:
     """Replace the groups listed in ``affected`` (key columns) in a hash-slotted
-    view with ``recomputed``; groups that no longer have rows disappear."""
-    slot = bucket_slot(keys)
+    view with ``recomputed``; groups that no longer have rows disappear. Slots
+    hash ``slot_keys`` (default: all keys), which must be a subset of keys."""
+    slot = bucket_slot(slot_keys or keys)
     touched = distinct_slots(affected, slot)
     if not touched:
         return
@@ -165,3 +168,63 @@ def rows_of_groups(current: DataFrame, affected: DataFrame, keys: Sequence[str],
     keyed = current.select("*", *[exprs.get(k, F.col(k)).alias(f"__g_{k}") for k in keys])
     cond = [keyed[f"__g_{k}"].eqNullSafe(affected[k]) for k in keys]
     return keyed.join(affected, cond, "left_semi").drop(*[f"__g_{k}" for k in keys])
+
+
+def maintain_group_activity(
+    store: BatchStore,
+    name: str,
+    group_keys: Sequence[str],
+    members: Sequence[str],
+    time_col: str,
+    added: DataFrame,
+    removed: DataFrame,
+    touched_days: Sequence[str],
+    current_days: Callable[[list[str]], DataFrame],
+    batch_id: int,
+) -> DataFrame:
+    """Keep, per group, its row count, first and last time and exact distinct
+    counts of each member column, without scanning all current rows.
+
+    State: ``<name>_days`` holds rows, first and last time per group and day
+    (recomputed for touched days only); ``<name>_<member>`` holds retractable
+    row counts per group and member, slotted by the group. Returns one row per
+    group touched by this batch: group keys, ``rows``, ``first``, ``last`` and
+    ``distinct_<member>`` for each member."""
+    day = F.to_date(time_col)
+    days_table = f"{name}_days"
+    refresh_days(
+        store,
+        days_table,
+        list(touched_days),
+        lambda d: current_days(d)
+        .groupBy(*group_keys, day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.min(time_col).alias("first"), F.max(time_col).alias("last")),
+        F.col("day").cast("string"),
+        batch_id,
+    )
+    touched = added.select(*group_keys).union(removed.select(*group_keys)).distinct()
+    for member in members:
+        has = F.col(member).isNotNull()
+        apply_count_deltas(
+            store, f"{name}_{member}", [*group_keys, member], added.filter(has), removed.filter(has),
+            {"n": F.lit(True)}, batch_id, slot_keys=group_keys,
+        )
+    per_day = store.read(days_table)
+    totals = per_day.join(touched, _same_keys(per_day, touched, group_keys), "left_semi").groupBy(*group_keys).agg(
+        F.sum("rows").cast("long").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    slots = distinct_slots(touched, bucket_slot(group_keys))
+    for member in members:
+        held = store.read(f"{name}_{member}", slots=slots)
+        if held is None:
+            counts = totals.select(*group_keys).withColumn(f"distinct_{member}", F.lit(0).cast("long"))
+        else:
+            counts = held.join(touched, _same_keys(held, touched, group_keys), "left_semi").groupBy(*group_keys).agg(
+                F.count(F.lit(1)).alias(f"distinct_{member}")
+            )
+        totals = totals.join(counts, _same_keys(totals, counts, group_keys), "left").select(
+            *[totals[k] for k in group_keys],
+            *[totals[c] for c in totals.columns if c not in group_keys],
+            F.coalesce(counts[f"distinct_{member}"], F.lit(0)).cast("long").alias(f"distinct_{member}"),
+        )
+    return totals

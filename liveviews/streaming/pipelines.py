@@ -33,6 +33,7 @@ from liveviews.streaming.batch_store import BatchStore
 from liveviews.streaming.incremental import (
     apply_count_deltas,
     day_slot,
+    maintain_group_activity,
     distinct_slots,
     neighbour_days,
     refresh_days,
@@ -107,18 +108,42 @@ def commerce_batch_processor(spark: SparkSession, products_dir: str):
             lambda d: commerce.user_events_watermarked(current(d)), day_slot("event_time"), batch_id,
         )
 
+        # Page and product activity: per-day rows plus retractable member counts,
+        # so distinct visitors and sessions stay exact without a full scan.
         page_keys = ["page_url", "device_type", "referrer_url"]
-        pages = changed.filter(F.col("event_type") == F.lit("pageview")).select(*page_keys).distinct()
-        refresh_groups(
-            store, "pageview_metrics", pages, page_keys,
-            commerce.pageview_metrics(rows_of_groups(current(), pages, page_keys)), batch_id,
+        pageview = F.col("event_type") == F.lit("pageview")
+        page_days = distinct_slots(changed.filter(pageview), day_slot("event_time"))
+        pages = maintain_group_activity(
+            store, "page_activity", page_keys, ["user_id", "session_id"], "event_time",
+            added.filter(pageview), removed.filter(pageview), page_days,
+            lambda d: current(d).filter(pageview), batch_id,
         )
-
-        # Distinct viewers and sessions do not retract: recompute the touched products.
-        viewed = changed.filter((F.col("event_type") == F.lit("product_view")) & F.col("product_id").isNotNull())
-        viewed = viewed.select("product_id").distinct()
-        view_rows = rows_of_groups(current(), viewed, ["product_id"])
-        refresh_groups(store, "product_view_stats", viewed, ["product_id"], commerce.product_view_stats(view_rows), batch_id)
+        page_rows = pages.select(
+            *page_keys,
+            F.col("rows").alias("view_count"),
+            F.col("distinct_user_id").alias("unique_visitors"),
+            F.col("distinct_session_id").alias("session_count"),
+            F.col("first").alias("first_view"),
+            F.col("last").alias("last_view"),
+        )
+        touched_pages = added.filter(pageview).select(*page_keys).union(removed.filter(pageview).select(*page_keys)).distinct()
+        refresh_groups(store, "pageview_metrics", touched_pages, page_keys, page_rows.filter(F.col("view_count") > 0), batch_id)
+
+        viewing = (F.col("event_type") == F.lit("product_view")) & F.col("product_id").isNotNull()
+        view_days = distinct_slots(changed.filter(viewing), day_slot("event_time"))
+        products_seen = maintain_group_activity(
+            store, "product_activity", ["product_id"], ["user_id", "session_id"], "event_time",
+            added.filter(viewing), removed.filter(viewing), view_days,
+            lambda d: current(d).filter(viewing), batch_id,
+        )
+        view_stats = products_seen.select(
+            "product_id",
+            F.col("rows").alias("view_count"),
+            F.col("distinct_user_id").alias("unique_viewers"),
+            F.col("distinct_session_id").alias("session_count"),
+        )
+        touched_viewed = added.filter(viewing).select("product_id").union(removed.filter(viewing).select("product_id")).distinct()
+        refresh_groups(store, "product_view_stats", touched_viewed, ["product_id"], view_stats.filter(F.col("view_count") > 0), batch_id)
 
         # Plain counts retract: apply +1 for new versions and -1 for replaced ones.
         with_product = F.col("product_id").isNotNull()
