@@ -117,6 +117,33 @@ def apply_count_deltas(
     refresh_groups(store, table, affected, keys, merged.filter(F.col(first) > 0), batch_id, slot_keys)
 
 
+def append_to_slots(store: BatchStore, table: str, rows: DataFrame, slot: Column, batch_id: int) -> None:
+    """Add ``rows`` to a slotted append-only table, rewriting only the slots
+    that receive rows; the table keeps one folder per slot however many
+    batches it has seen."""
+    rows = rows.persist()
+    touched = distinct_slots(rows, slot)
+    if touched:
+        old = store.read(table, slots=touched)
+        content = rows if old is None else old.unionByName(rows)
+        store.replace_slots(table, content, slot, touched, batch_id)
+    rows.unpersist()
+
+
+def add_to_counts(
+    store: BatchStore, table: str, keys: Sequence[str], delta: DataFrame, count: str, slot: Column, batch_id: int
+) -> None:
+    """Add ``delta`` counts to a slotted count table, rewriting touched slots."""
+    delta = delta.persist()
+    touched = distinct_slots(delta, slot)
+    if touched:
+        old = store.read(table, slots=touched)
+        both = delta if old is None else old.select(*keys, count).unionByName(delta.select(*keys, count))
+        summed = both.groupBy(*keys).agg(F.sum(count).cast("long").alias(count))
+        store.replace_slots(table, summed, slot, touched, batch_id)
+    delta.unpersist()
+
+
 def refresh_days(
     store: BatchStore,
     table: str,

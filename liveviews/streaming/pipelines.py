@@ -2,9 +2,9 @@
 
 * Text: sentences are immutable and keyed by id, so every view is maintained
   incrementally. New ids (redelivered ids are dropped against the stored
-  ones) are appended to the sentence, watermark and word tables, and their
-  word counts are added to the stored counts by key. A late sentence simply
-  adds to the old window it belongs to.
+  ones) are added to the sentence, watermark and word tables, and their word
+  counts are added to the stored counts by key. A late sentence simply adds to
+  the old window it belongs to.
 * Commerce and sensors: each batch is upserted into the stored latest-version
   table, kept in day slots (latest arrival wins, so redeliveries and
   corrections are idempotent and order-free). The versions a batch changed
@@ -31,7 +31,10 @@ from liveviews.operators.funnel import STAGES
 from liveviews.streaming.anomalies import refresh_temperature_anomalies
 from liveviews.streaming.batch_store import BatchStore
 from liveviews.streaming.incremental import (
+    add_to_counts,
+    append_to_slots,
     apply_count_deltas,
+    bucket_slot,
     day_slot,
     maintain_group_activity,
     distinct_slots,
@@ -44,19 +47,19 @@ from liveviews.streaming.incremental import (
 from liveviews.streaming.runner import job_root, run_until_caught_up, table_files, view_counts
 
 
-def _add_counts(old: DataFrame | None, delta: DataFrame, keys: list[str], col: str) -> DataFrame:
-    if old is None:
-        return delta
-    both = old.select(*keys, col).unionByName(delta.select(*keys, col))
-    return both.groupBy(*keys).agg(F.sum(col).cast("long").alias(col))
-
-
 # --- text ----------------------------------------------------------------------------
 
 
 def process_sentences(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
+    """Land new sentence ids and add their words to the stored counts.
+
+    Every table is slotted (sentences and words by event day, per-minute
+    counts by window day, totals by word hash), so a batch rewrites only the
+    slots it touches."""
     valid = batch.filter(F.col("event_time").isNotNull())
-    store.append("quarantine_sentence_source", batch.filter(F.col("event_time").isNull()), batch_id)
+    append_to_slots(
+        store, "quarantine_sentence_source", batch.filter(F.col("event_time").isNull()), F.lit("none"), batch_id
+    )
     fresh = latest_per_key(valid, ["id"], [F.col("event_time").desc()])
     stored = store.read("sentence_source", SENTENCE_SOURCE)
     if stored is not None:
@@ -64,15 +67,14 @@ def process_sentences(store: BatchStore, batch: DataFrame, batch_id: int) -> Non
     fresh = fresh.persist()
     watermarked = text.sentence_source_with_watermark(fresh)
     words = text.words_stream(watermarked).persist()
-    new_counts = text.word_counts(words)
-    new_totals = text.total_word_counts(words)
-    counts = _add_counts(store.read("word_counts"), new_counts, ["window_start", "window_end", "word"], "count")
-    totals = _add_counts(store.read("total_word_counts"), new_totals, ["word"], "total_count")
-    store.replace("word_counts", counts, batch_id)
-    store.replace("total_word_counts", totals, batch_id)
-    store.append("sentence_source", fresh, batch_id)
-    store.append("sentence_source_with_watermark", watermarked, batch_id)
-    store.append("words_stream", words, batch_id)
+    add_to_counts(
+        store, "word_counts", ["window_start", "window_end", "word"], text.word_counts(words), "count",
+        day_slot("window_start"), batch_id,
+    )
+    add_to_counts(store, "total_word_counts", ["word"], text.total_word_counts(words), "total_count", bucket_slot(["word"]), batch_id)
+    append_to_slots(store, "sentence_source", fresh, day_slot("event_time"), batch_id)
+    append_to_slots(store, "sentence_source_with_watermark", watermarked, day_slot("event_time"), batch_id)
+    append_to_slots(store, "words_stream", words, day_slot("event_time"), batch_id)
     words.unpersist()
     fresh.unpersist()
 
