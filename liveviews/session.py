@@ -11,6 +11,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Settings for large clusters: adaptive execution re-plans joins and shuffle
+# partition counts from runtime sizes (broadcasting only what turned out
+# small) and splits skewed join partitions; scan splits and shuffle targets
+# keep each task's data within executor memory.
+CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def apply_cluster_conf(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply :data:`CLUSTER_CONF` (plus ``overrides``) to a running session.
+    ``spark.checkpoint.dir`` must be set by the cluster to a shared folder."""
+    for key, value in {**CLUSTER_CONF, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's reliable checkpoint folder, if the cluster names one."""
     sc = spark.sparkContext
