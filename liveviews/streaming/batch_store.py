@@ -116,7 +116,10 @@ class BatchStore:
         A touched slot left without rows disappears."""
         touched = set(touched)
         path = self._new_path(table, batch_id)
-        df.withColumn(SLOT, slot.cast("string")).write.mode("error").partitionBy(SLOT).parquet(path)
+        # Rebalancing by slot lets adaptive execution write few files per slot:
+        # small slots are coalesced, a very large slot is split across tasks.
+        slotted = df.withColumn(SLOT, slot.cast("string")).hint("rebalance", SLOT)
+        slotted.write.mode("error").partitionBy(SLOT).parquet(path)
         written = {
             name.split("=", 1)[1]: f"{path}/{name}"
             for name in list_children(self.spark, path)

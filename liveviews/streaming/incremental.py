@@ -108,13 +108,14 @@ def apply_count_deltas(
         return rows.select(*keys, *[F.when(cond, F.lit(sign)).otherwise(F.lit(0)).cast("long").alias(c) for c, cond in counts.items()])
 
     delta = signed(added, 1).unionByName(signed(removed, -1))
-    delta = delta.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+    delta = delta.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts]).persist()
     affected = delta.select(*keys)
     old = store.read(table, slots=distinct_slots(affected, bucket_slot(slot_keys or keys)))
     both = delta if old is None else delta.unionByName(old.join(affected, _same_keys(old, affected, keys), "left_semi"))
     merged = both.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
     first = next(iter(counts))
     refresh_groups(store, table, affected, keys, merged.filter(F.col(first) > 0), batch_id, slot_keys)
+    delta.unpersist()
 
 
 def append_to_slots(store: BatchStore, table: str, rows: DataFrame, slot: Column, batch_id: int) -> None:
@@ -175,14 +176,15 @@ def refresh_groups(
     view with ``recomputed``; groups that no longer have rows disappear. Slots
     hash ``slot_keys`` (default: all keys), which must be a subset of keys."""
     slot = bucket_slot(slot_keys or keys)
+    affected = affected.persist()
     touched = distinct_slots(affected, slot)
-    if not touched:
-        return
-    fresh = recomputed.join(affected, _same_keys(recomputed, affected, keys), "left_semi")
-    old = store.read(table, slots=touched)
-    if old is not None:
-        fresh = old.join(affected, _same_keys(old, affected, keys), "left_anti").unionByName(fresh)
-    store.replace_slots(table, fresh, slot, touched, batch_id)
+    if touched:
+        fresh = recomputed.join(affected, _same_keys(recomputed, affected, keys), "left_semi")
+        old = store.read(table, slots=touched)
+        if old is not None:
+            fresh = old.join(affected, _same_keys(old, affected, keys), "left_anti").unionByName(fresh)
+        store.replace_slots(table, fresh, slot, touched, batch_id)
+    affected.unpersist()
 
 
 def _same_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -229,7 +231,7 @@ def maintain_group_activity(
         F.col("day").cast("string"),
         batch_id,
     )
-    touched = added.select(*group_keys).union(removed.select(*group_keys)).distinct()
+    touched = added.select(*group_keys).union(removed.select(*group_keys)).distinct().persist()
     for member in members:
         has = F.col(member).isNotNull()
         apply_count_deltas(
@@ -254,4 +256,4 @@ def maintain_group_activity(
             *[totals[c] for c in totals.columns if c not in group_keys],
             F.coalesce(counts[f"distinct_{member}"], F.lit(0)).cast("long").alias(f"distinct_{member}"),
         )
-    return totals
+    return totals.persist()

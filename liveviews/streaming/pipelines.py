@@ -96,8 +96,9 @@ def commerce_batch_processor(spark: SparkSession, products_dir: str):
 
     def process(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
         added, removed = upsert_by_day(store, "latest_user_events", USER_EVENTS, "event_id", "event_time", batch, batch_id)
-        added, removed = added.filter(event_is_valid(added)), removed.filter(event_is_valid(removed))
-        changed = added.unionByName(removed)
+        added = added.filter(event_is_valid(added)).persist()
+        removed = removed.filter(event_is_valid(removed)).persist()
+        changed = added.unionByName(removed).persist()
 
         def current(days: list[str] | None = None) -> DataFrame:
             rows = store.read("latest_user_events", USER_EVENTS, slots=days)
@@ -222,8 +223,9 @@ def sensor_batch_processor(spark: SparkSession, dimensions_dir: str):
 
     def process(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
         added, removed = upsert_by_day(store, "latest_sensor_readings", SENSOR_READINGS, "reading_id", "reading_time", batch, batch_id)
-        added, removed = added.filter(reading_is_valid(added)), removed.filter(reading_is_valid(removed))
-        changed = added.unionByName(removed)
+        added = added.filter(reading_is_valid(added)).persist()
+        removed = removed.filter(reading_is_valid(removed)).persist()
+        changed = added.unionByName(removed).persist()
 
         def current(days: list[str] | None = None) -> DataFrame:
             rows = store.read("latest_sensor_readings", SENSOR_READINGS, slots=days)
