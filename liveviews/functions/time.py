@@ -8,8 +8,6 @@ these stay JVM-side expressions inside whole-stage codegen.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +20,15 @@ MONDAY_OFFSET_MICROS = 4 * MICROS_PER_DAY
 
 
 def _epoch() -> Column:
-    return F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+    # A text literal: a Python datetime would pass through the session zone.
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal from a datetime or text, independent of the
+    session time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -30,8 +36,25 @@ def _col(c: Column | str) -> Column:
 
 
 def to_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp.
+
+    Built from the date and the time-of-day fields, which for
+    ``timestamp_ntz`` do not depend on the session time zone (a difference of
+    timestamps would be taken in that zone and shift across DST changes)."""
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (
+        days * F.lit(MICROS_PER_DAY)
+        + F.hour(t).cast("long") * F.lit(MICROS_PER_HOUR)
+        + F.minute(t).cast("long") * F.lit(MICROS_PER_MINUTE)
+        + (seconds * F.lit(MICROS_PER_SECOND)).cast("long")
+    )
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in microseconds of wall-clock time."""
+    return to_micros(end) - to_micros(start)
 
 
 def from_micros(micros: Column) -> Column:
@@ -72,7 +95,7 @@ def add_micros(ts: Column | str, micros: Column) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in seconds, as a fraction."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(float(MICROS_PER_SECOND))
+    return micros_between(start, end) / F.lit(float(MICROS_PER_SECOND))
 
 
 def parse_duration(value: str | int) -> int:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liveviews.functions.time import add_micros, floor_time, parse_duration
+from liveviews.functions.time import add_micros, floor_time, micros_between, parse_duration
 
 
 def tumble_start(ts: Column | str, size: str | int) -> Column:
@@ -59,7 +59,7 @@ def cumulative_windows(
     n = size_us // step_us
     out = df.withColumn(start_col, floor_time(F.col(pane_col), size_us))
     # Pane index within its period: the pane is inside every window whose end passes it.
-    first_k = F.timestamp_diff("MICROSECOND", F.col(start_col), F.col(pane_col)) / F.lit(step_us) + F.lit(1)
+    first_k = micros_between(start_col, pane_col) / F.lit(step_us) + F.lit(1)
     out = out.withColumn("__k", F.explode(F.sequence(first_k.cast("int"), F.lit(n))))
     out = out.withColumn(end_col, add_micros(F.col(start_col), F.col("__k").cast("long") * F.lit(step_us)))
     return out.drop("__k")

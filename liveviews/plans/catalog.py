@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liveviews.functions.numeric import EXACT_SUM_TYPE
-from liveviews.functions.time import MICROS_PER_SECOND, floor_micros, from_micros, to_micros
+from liveviews.functions.time import MICROS_PER_SECOND, floor_micros, from_micros, to_micros, wall_clock
 from liveviews.operators.joins import asof_join
 from liveviews.operators.latest import latest_per_key
 from liveviews.plans.sensors import current_sensor_status
@@ -85,13 +85,13 @@ def _midpoint_second(df: DataFrame, col: str) -> Column:
 
 def products_as_of(products: DataFrame, changes: DataFrame, at: datetime | None = None) -> DataFrame:
     """The catalog as it stood at ``at`` (default: midpoint of the feed)."""
-    cutoff = _midpoint_second(changes, "changed_at") if at is None else F.lit(at).cast("timestamp_ntz")
+    cutoff = _midpoint_second(changes, "changed_at") if at is None else wall_clock(at)
     return apply_product_changes(products, changes.filter(F.col("changed_at") <= cutoff))
 
 
 def readings_as_of(raw_readings: DataFrame, at: datetime | None = None) -> DataFrame:
     """The readings table as it stood at arrival instant ``at`` (default: midpoint)."""
-    cutoff = _midpoint_second(raw_readings, "arrival_time") if at is None else F.lit(at).cast("timestamp_ntz")
+    cutoff = _midpoint_second(raw_readings, "arrival_time") if at is None else wall_clock(at)
     return latest_versions(raw_readings.filter(F.col("arrival_time") <= cutoff), "reading_id")
 
 
@@ -137,7 +137,7 @@ def price_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
     instant it took effect."""
     base = products.select(
         "product_id",
-        F.lit(CATALOG_START).cast("timestamp_ntz").alias("valid_from"),
+        wall_clock(CATALOG_START).alias("valid_from"),
         F.lit(-1).cast("long").alias("version_seq"),
         "price",
     )

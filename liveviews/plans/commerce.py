@@ -19,6 +19,8 @@ from liveviews.functions.time import (
     add_micros,
     floor_time,
     hour_of,
+    micros_between,
+    wall_clock,
     parse_duration,
     seconds_between,
     shift,
@@ -408,7 +410,7 @@ def user_identity_clusters(events: DataFrame, checkpoint_every: int = 1) -> Data
 def late_arrival_stats(raw_events: DataFrame, late_after: str = "10 minutes") -> DataFrame:
     """How late raw rows (every version and copy) land, per event day."""
     rows = raw_events.filter(F.col("event_time").isNotNull())
-    lateness = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("arrival_time"))
+    lateness = micros_between("event_time", "arrival_time")
     return rows.groupBy(F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(lateness > F.lit(parse_duration(late_after))).alias("late_rows"),
@@ -425,7 +427,7 @@ def cumulative_daily_revenue(events: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.sum(amount().cast(EXACT_SUM_TYPE)).alias("revenue"))
     )
     day_start = floor_time("pane", 24 * MICROS_PER_HOUR)
-    pane_index = (F.timestamp_diff("HOUR", day_start, F.col("pane")) + F.lit(1)).cast("int")
+    pane_index = (micros_between(day_start, "pane") / F.lit(MICROS_PER_HOUR) + F.lit(1)).cast("int")
     expanded = hourly.select(
         day_start.alias("window_start"), pane_index.alias("first_k"), "n", "revenue",
         F.explode(F.sequence(F.lit(1), F.lit(24))).alias("k"),
@@ -465,7 +467,7 @@ def checkout_to_purchase_pairs(events: DataFrame, horizon: str = "30 minutes") -
 
 def active_users_recent(events: DataFrame, as_of=None, horizon: str = "5 minutes") -> DataFrame:
     """Users with events in ``(as_of - horizon, as_of]``; ``as_of`` defaults to the newest event."""
-    end = events.agg(F.max("event_time")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    end = events.agg(F.max("event_time")).scalar() if as_of is None else wall_clock(as_of)
     start = F.timestamp_add("MICROSECOND", F.lit(-parse_duration(horizon)), end)
     recent = events.filter(F.col("user_id").isNotNull() & (F.col("event_time") > start) & (F.col("event_time") <= end))
     return recent.groupBy("user_id").agg(
@@ -496,7 +498,7 @@ def user_sessions_by_gap(events: DataFrame, gap: str = "30 minutes", bucket: str
     )
     order = Window.partitionBy("user_id").orderBy("first", "last")
     prev_last = F.lag("last").over(order)
-    opens = F.when(prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("first")) > F.lit(gap_us)), 1)
+    opens = F.when(prev_last.isNull() | (micros_between(prev_last, "first") > F.lit(gap_us)), 1)
     numbered = partial.withColumn("__open", F.coalesce(opens, F.lit(0))).withColumn(
         "__sid", F.sum("__open").over(order.rowsBetween(Window.unboundedPreceding, 0))
     )

@@ -23,7 +23,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liveviews.functions.time import MICROS_PER_HOUR, shift
+from liveviews.functions.time import MICROS_PER_HOUR, micros_between, shift
 from liveviews.operators.scoring import engagement_score, reading_deviation, score
 from liveviews.plans import commerce, sensors
 from liveviews.sources.current import load_current_events, load_current_readings
@@ -51,7 +51,7 @@ def session_model_data(events: DataFrame, users: DataFrame) -> tuple[DataFrame,
         F.count_if(_t("add_to_cart")).cast("double").alias("cart_adds"),
         F.count_if(_t("remove_from_cart")).cast("double").alias("cart_removes"),
         F.count_if(_t("checkout")).cast("double").alias("checkouts"),
-        (F.timestamp_diff("SECOND", F.min("event_time"), F.max("event_time")) / F.lit(60.0)).alias("minutes"),
+        (micros_between(F.min("event_time"), F.max("event_time")) / F.lit(60e6)).alias("minutes"),
         F.count_distinct("product_id").cast("double").alias("products"),
         F.max_by("user_id", "event_time").alias("user_id"),
         F.max_by("device_type", "event_time").alias("device"),

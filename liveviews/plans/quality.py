@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liveviews.functions.time import MICROS_PER_MINUTE
+from liveviews.functions.time import MICROS_PER_MINUTE, micros_between
 from liveviews.sources.current import latest_versions
 from liveviews.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def feed_quality(
     """One report row for an event feed: copies, versions, quarantine, lateness
     and references to unknown dimension rows."""
     distinct_rows = raw.distinct()
-    lateness = F.timestamp_diff("MICROSECOND", F.col(event_time), F.col("arrival_time"))
+    lateness = micros_between(event_time, "arrival_time")
     distinct_stats = distinct_rows.agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(key).alias("distinct_keys"),

@@ -18,6 +18,8 @@ from liveviews.functions.time import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     hour_of,
+    micros_between,
+    wall_clock,
     parse_duration,
     shift,
     to_micros,
@@ -351,7 +353,7 @@ def sensor_daily_health(readings: DataFrame, alerts: DataFrame) -> DataFrame:
 def alert_resolution_stats(alerts: DataFrame) -> DataFrame:
     """Per alert type and severity: alerts, resolved, open, and mean hours to resolve."""
     resolved = F.col("is_resolved") == F.lit(True)
-    took = F.timestamp_diff("MICROSECOND", F.col("alert_time"), F.col("resolved_time"))
+    took = micros_between("alert_time", "resolved_time")
     qualifies = resolved & (took >= F.lit(0))
     return alerts.groupBy("alert_type", "severity").agg(
         F.count(F.lit(1)).alias("alerts"),
@@ -396,7 +398,7 @@ def maintenance_intervals(maintenance: DataFrame, sensors: DataFrame) -> DataFra
         F.min("event_time").alias("first_visit"),
         F.max("event_time").alias("last_visit"),
     )
-    span_days = F.timestamp_diff("MICROSECOND", F.col("first_visit"), F.col("last_visit")) / F.lit(float(MICROS_PER_DAY))
+    span_days = micros_between("first_visit", "last_visit") / F.lit(float(MICROS_PER_DAY))
     return out.withColumn(
         "mean_days_between", F.when(F.col("visits") > 1, span_days / (F.col("visits") - F.lit(1)))
     )
@@ -451,7 +453,7 @@ def readings_with_last_maintenance(readings: DataFrame, maintenance: DataFrame)
 
 def silent_sensors(readings: DataFrame, sensors: DataFrame, as_of=None, horizon: str = "24 hours") -> DataFrame:
     """Known sensors without a reading in ``(as_of - horizon, as_of]``, with their last reading time."""
-    end = readings.agg(F.max("reading_time")).scalar() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    end = readings.agg(F.max("reading_time")).scalar() if as_of is None else wall_clock(as_of)
     start = F.timestamp_add("MICROSECOND", F.lit(-parse_duration(horizon)), end)
     recent = readings.filter((F.col("reading_time") > start) & (F.col("reading_time") <= end)).select("sensor_id")
     last_seen = (
@@ -538,7 +540,7 @@ def battery_drain_rate(readings: DataFrame) -> DataFrame:
 def late_reading_stats(raw_readings: DataFrame, late_after_micros: int = 10 * MICROS_PER_MINUTE) -> DataFrame:
     """How late raw readings (every version and copy) land, per reading day."""
     rows = raw_readings.filter(F.col("reading_time").isNotNull())
-    lateness = F.timestamp_diff("MICROSECOND", F.col("reading_time"), F.col("arrival_time"))
+    lateness = micros_between("reading_time", "arrival_time")
     return rows.groupBy(F.to_date("reading_time").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(lateness > F.lit(late_after_micros)).alias("late_rows"),

@@ -304,3 +304,19 @@ def test_trailing_context_with_fine_buckets_matches_plain_window(spark):
     plain_w = Window.partitionBy("sensor_id").orderBy("reading_time", "reading_id").rowsBetween(-24, -1)
     want = df.withColumn("s", F.sum("v").over(plain_w)).withColumn("c", F.count("v").over(plain_w))
     assert sorted((r.reading_id, r.s, r.c) for r in got.collect()) == sorted((r.reading_id, r.s, r.c) for r in want.collect())
+
+
+def test_time_buckets_ignore_the_session_time_zone(spark):
+    """Wall-clock buckets are the same whatever the session zone, also inside
+    a daylight-saving gap of that zone."""
+    from liveviews.functions.time import hour_of, to_micros, week_start
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2025-03-09 02:30:00' AS t")
+        row = df.select(to_micros("t").alias("us"), hour_of("t").alias("h"), week_start("t").alias("w")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.us == 1741487400000000
+    assert row.h == datetime(2025, 3, 9, 2, 0) and row.w == datetime(2025, 3, 3)
