@@ -9,10 +9,11 @@ folder is named after the batch id, so:
   nothing if it was already applied (no double counting);
 * a batch that died half-way leaves only unreferenced folders behind.
 
-A table is either a list of folders (append-only tables add one per batch;
-replaced tables hold one) or a set of *slots*: disjoint parts keyed by a
+A table is either a list of folders (a small table replaced whole holds one;
+``append`` adds one per call) or a set of *slots*: disjoint parts keyed by a
 slot value such as an event date or a hash bucket. Replacing slots rewrites
-only the slots a batch touched and keeps the folders of all others.
+only the slots a batch touched and keeps the folders of all others, so the
+manifest stays bounded by the number of slots however long a stream runs.
 """
 
 from __future__ import annotations
