@@ -49,3 +49,15 @@ def json_scalar_text(doc: Column | str, key: str) -> Column:
     opens_container = doc.rlike(r'"' + key + r'"\s*:\s*[\[{]') & (raw.startswith("{") | raw.startswith("["))
     bare_literal = raw.isin("true", "false") & ~doc.rlike(r'"' + key + r'"\s*:\s*"(true|false)"')
     return F.when(opens_container | bare_literal, F.lit(None).cast("string")).otherwise(raw)
+
+
+def build_payload(**fields: Column) -> Column:
+    """A flat JSON object text from named columns; NULL values are written as
+    JSON null rather than left out."""
+    return F.to_json(F.struct(*[c.alias(name) for name, c in fields.items()]), {"ignoreNullFields": "false"})
+
+
+def is_json_object(doc: Column | str) -> Column:
+    """True when the text parses as a JSON object, False otherwise (NULL text
+    gives False)."""
+    return F.coalesce(F.json_object_keys(_col(doc)).isNotNull(), F.lit(False))

@@ -320,3 +320,16 @@ def test_time_buckets_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row.us == 1741487400000000
     assert row.h == datetime(2025, 3, 9, 2, 0) and row.w == datetime(2025, 3, 3)
+
+
+def test_payload_round_trip_and_validation(spark):
+    from liveviews.functions.payload import build_payload, is_json_object, json_integer, json_number
+
+    # Made-up readings for the test, including a NULL value and a broken payload.
+    df = spark.createDataFrame([(21.5, 3), (None, 7)], "humidity double, depth int")
+    docs = df.select(build_payload(humidity=F.col("humidity"), depth=F.col("depth")).alias("doc"))
+    back = docs.select(json_number("doc", "humidity").alias("h"), json_integer("doc", "depth").alias("d"), "doc").collect()
+    assert [(r.h, r.d) for r in back] == [(21.5, 3), (None, 7)]
+    assert back[1].doc == '{"humidity":null,"depth":7}'
+    checks = spark.createDataFrame([('{"a": 1}',), ('{"a": 1, "b',), ("[1]",), (None,)], "doc string")
+    assert [r.ok for r in checks.select(is_json_object("doc").alias("ok")).collect()] == [True, False, False, False]
