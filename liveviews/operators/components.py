@@ -1,6 +1,6 @@
-"""Connected components of nodes linked through shared memberships.
+"""Connected components of nodes linked by edges or through shared memberships.
 
-Nodes (users) belong to groups (sessions); two nodes are linked when they
+Nodes (users) may belong to groups (sessions); two nodes are linked when they
 share a group. Each group is first turned into a star: every member is linked
 to the group's smallest member, so a group of n members gives n - 1 edges,
 never all pairs. The component of each node is then found with the
@@ -9,7 +9,9 @@ Components in MapReduce and Beyond", SoCC 2014), which converge in O(log^2 n)
 rounds; at convergence every component is a star around its smallest node.
 
 Every round is grouped minimums and joins on the edge list; the driver only
-reads whether a round changed the edge set.
+reads the edge count and a checksum, which stay the same once nothing changes.
+Minimums are combined before the shuffle and the joins are plain equi-joins,
+which adaptive execution splits when one node holds very many edges.
 """
 
 from __future__ import annotations
@@ -61,22 +63,36 @@ def group_stars(links: DataFrame) -> DataFrame:
     return _normalised(members.join(centre, "via").select(F.col("node").alias("a"), F.col("centre").alias("b")))
 
 
-def connected_components(
-    nodes: DataFrame, links: DataFrame, checkpoint_every: int = 1, max_rounds: int = 200
-) -> DataFrame:
-    """``nodes(node)`` and ``links(node, via)`` to ``(node, component)``, the
-    component being the smallest node id in it."""
-    edges = cut_lineage(group_stars(links))
-    for round_no in range(1, max_rounds + 1):
-        updated = small_star(large_star(edges))
-        updated = cut_lineage(updated) if round_no % checkpoint_every == 0 else updated.persist()
-        unchanged = updated.count() == edges.count() and updated.exceptAll(edges).isEmpty()
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and checksum of the edge set: equal for equal sets."""
+    row = edges.agg(
+        F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64(F.lit(1), "a", "b"))
+    ).first()
+    return tuple(row)
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` to ``(node, component)`` for every node with an edge to
+    another node, the component being the smallest node id in it."""
+    edges = cut_lineage(_normalised(edges))
+    seen = _fingerprint(edges)
+    while seen[0]:
+        updated = cut_lineage(small_star(large_star(edges)))
+        now = _fingerprint(updated)
         edges.unpersist()
         edges = updated
-        if unchanged:
+        if now == seen:
             break
-    # At convergence each component is a star around its smallest node.
-    star = _both_ways(edges).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
-    all_nodes = nodes.select("node").distinct()
-    labelled = all_nodes.join(star.withColumnRenamed("u", "node"), "node", "left")
+        seen = now
+    # At convergence each component is a star around its smallest node: (centre, member) edges.
+    return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
+        edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
+    )
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes(node)`` and ``links(node, via)`` to ``(node, component)``, the
+    component being the smallest node id in it."""
+    labels = component_labels(group_stars(links))
+    labelled = nodes.select("node").distinct().join(labels, "node", "left")
     return labelled.select("node", F.coalesce("component", "node").alias("component"))

@@ -394,13 +394,13 @@ def session_length_percentiles_approx(events: DataFrame, accuracy: int = 10000)
     return out.select("day", "session_days", F.col("q")[0].alias("p50_events"), F.col("q")[1].alias("p95_events"))
 
 
-def user_identity_clusters(events: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def user_identity_clusters(events: DataFrame) -> DataFrame:
     """Users linked by shared sessions, grouped into connected components."""
     links = events.filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()).select(
         F.col("user_id").alias("node"), F.col("session_id").alias("via")
     )
     nodes = events.filter(F.col("user_id").isNotNull()).select(F.col("user_id").alias("node"))
-    labels = connected_components(nodes, links, checkpoint_every=checkpoint_every)
+    labels = connected_components(nodes, links)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("user_id"), F.col("component").alias("cluster_id"), "cluster_size"
