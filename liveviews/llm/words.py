@@ -36,7 +36,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``base`` and of its inverse modulo 2**64."""
     known = _powers.get(base)
     if known is None or len(known[0]) < size:
@@ -52,7 +52,7 @@ def _power_tables(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = BYTE_BASE) -> np.ndarray:
     """Hash of ``values[start:end]`` for each span; equal contents, equal hashes."""
-    forward, back = _power_tables(base, len(values) + 1)
+    forward, back = power_tables(base, len(values) + 1)
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * forward[: len(values)], out=total[1:])
     return mixed((total[end] - total[start]) * back[start] + (end - start).astype(np.uint64))
