@@ -23,12 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liveviews.llm.marks import broadcast_marks, is_marked
 from liveviews.llm.tables import read, stored
 from liveviews.llm.words import span_hashes, split_words, text_chunks
 
-#: Bits of the seed table: 8 MB.
-TABLE_BITS = 1 << 26
-
 _NO_LETTER = np.ones(256, dtype=bool)  # all ASCII but letters and digits parts words
 _NO_LETTER[48:58] = _NO_LETTER[65:91] = _NO_LETTER[97:123] = _NO_LETTER[128:] = False
 
@@ -87,8 +85,7 @@ def _seeded(key: str, shortest: int, table=None):
                 owner = words.owners()
                 inside = start + shortest <= words.first[1:][owner[: len(seeds)]]
                 if bits is not None:
-                    place = seeds & np.uint64(TABLE_BITS - 1)
-                    inside &= (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+                    inside &= is_marked(bits, seeds)
                 hits = np.flatnonzero(inside)
                 bounds = np.searchsorted(hits, words.first)
                 for i in np.flatnonzero(np.diff(bounds)).tolist():
@@ -109,20 +106,6 @@ def _texts(table: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _seed_table(seeds: DataFrame) -> np.ndarray:
-    """Bit table with the seeds' places set; at most ``TABLE_BITS / 64`` rows reach the driver."""
-    place = F.col("seed").bitwiseAND(F.lit(TABLE_BITS - 1))
-    cells = (
-        seeds.select(F.shiftright(place, 6).alias("cell"), F.expr("shiftleft(1L, cast(seed & 63 as int))").alias("bit"))
-        .groupBy("cell")
-        .agg(F.bit_or("bit").alias("bits"))
-        .toPandas()
-    )
-    bits = np.zeros(TABLE_BITS // 64, dtype=np.uint64)
-    bits[cells["cell"].to_numpy(dtype=np.int64)] = cells["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return bits
-
-
 def leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float = 0.8, shortest: int = 5) -> DataFrame:
     """``(doc_id, item_ids, coverage)`` for each document that covers at least
     ``least_coverage`` of the words of a benchmark item; other documents have no row.
@@ -131,7 +114,6 @@ def leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float = 0.
     share. Items with the same words count as the one with the smallest id.
     Texts and items of fewer than ``shortest`` words, null texts and rows without
     id match nothing; several texts under one doc_id are reported together."""
-    spark = documents.sparkSession
     schema = "long, words array<long>, seeds array<long>"
     items = stored(
         _texts(benchmark, "item_id")
@@ -144,7 +126,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float = 0.
         .groupBy("item_id", "length", "seed")
         .agg(F.count("*").alias("times"))
     )
-    table = spark.sparkContext.broadcast(_seed_table(item_seeds))
+    table = broadcast_marks(item_seeds, "seed")
     texts = stored(
         _texts(documents, "doc_id")
         .mapInArrow(_seeded("doc_id", shortest, table), f"doc_id {schema}")

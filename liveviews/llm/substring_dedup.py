@@ -11,11 +11,11 @@ all tasks name alike without exchanging a dictionary, and a passage gets the
 same interior symbols wherever it stands. Each symbol carries the stretch of
 words that decided it. After ``ROUNDS`` rounds a symbol spans about eight words.
 
-Spark then counts in which documents each symbol occurs. A window that holds a
-whole symbol of one document only cannot repeat elsewhere. The windows left
-over are verified by 128-bit hashes of all their words, grouped over the corpus.
-Windows without a whole symbol (inside long runs of one word) are verified too,
-so nothing is missed.
+Spark then finds the symbols that occur in several documents and marks them in
+a bit table of fixed size. A window that holds a whole symbol of one document
+only cannot repeat elsewhere. The windows left over are verified by 128-bit
+hashes of all their words, grouped over the corpus. Windows without a whole
+symbol (inside long runs of one word) are verified too, so nothing is missed.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from liveviews.llm.marks import broadcast_marks, is_marked
 from liveviews.llm.tables import read, stored
 from liveviews.llm.words import WORD_BASES, Words, mixed, span_hashes, split_words, text_chunks
 
@@ -83,8 +84,8 @@ def _long_array(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _symbol_lists(window: int):
-    """Per text: the distinct symbols that a window can hold whole."""
+def _symbols(window: int):
+    """The distinct symbols of each text that a window can hold whole."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,47 +96,48 @@ def _symbol_lists(window: int):
                 name, owner = name[whole][order], owner[whole][order]
                 new = np.ones(len(name), dtype=bool)
                 new[1:] = (name[1:] != name[:-1]) | (owner[1:] != owner[:-1])
-                name, owner = name[new], owner[new]
-                bounds = np.searchsorted(owner, np.arange(stop - row + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(bounds), _long_array(name))
-                keys = [batch.column(c).slice(row, stop - row) for c in ("doc_id", "version")]
-                yield pa.RecordBatch.from_arrays([*keys, lists], names=["doc_id", "version", "symbols"])
+                ids = batch.column("doc_id").slice(row, stop - row).take(pa.array(owner[new]))
+                yield pa.RecordBatch.from_arrays([_long_array(name[new]), ids], names=["symbol", "doc_id"])
 
     return run
 
 
-def _open_windows(window: int):
-    """Windows of each text that hold no whole symbol of this text only."""
+def _open_windows(window: int, common):
+    """Windows of each text whose whole symbols all are marked in ``common``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = batch.column("shared")
-            sizes = shared.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            values = shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
             for row, stop, data, offsets in text_chunks(batch.column("text")):
                 words = split_words(data, offsets)
                 count = len(words.start)
                 if count < window:
                     continue
                 name, owner, low, high = high_symbols(words)
-                tag = mixed(np.arange(stop - row, dtype=np.uint64))
-                known = values[ends[row] : ends[stop]] ^ np.repeat(tag, sizes[row:stop])
-                single = (high - low <= window) & ~np.isin(name ^ tag[owner], known)
+                single = (high - low <= window) & ~is_marked(common.value, name)
                 closed = np.zeros(count + 1, dtype=np.int64)
                 np.add.at(closed, np.maximum(high[single] - window, 0), 1)
                 np.add.at(closed, low[single] + 1, -1)
-                at = np.arange(count)
-                inside = at + window <= np.repeat(words.first[1:], words.counts)
+                inside = np.arange(count) + window <= np.repeat(words.first[1:], words.counts)
                 start = np.flatnonzero(inside & (np.cumsum(closed[:-1]) == 0))
                 if not len(start):
                     continue
                 hashes = words.hashes()
                 of = words.owners()[start]
                 columns = [_long_array(span_hashes(hashes, start, start + window, base)) for base in WORD_BASES]
-                columns += [batch.column(c).slice(row, stop - row).take(pa.array(of)) for c in ("doc_id", "version")]
+                columns += [batch.column(c).slice(row, stop - row).take(pa.array(of)) for c in ("doc_id", "row_id")]
                 columns.append(pa.array((start - words.first[of]).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays(columns, names=["w1", "w2", "doc_id", "version", "start"])
+                yield pa.RecordBatch.from_arrays(columns, names=["w1", "w2", "doc_id", "row_id", "start"])
+
+    return run
+
+
+def _touched(table, wanted: bool):
+    """Rows whose ``row_id`` is marked in the table, or the others."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("row_id").to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(is_marked(table.value, ids) == wanted))
 
     return run
 
@@ -186,49 +188,43 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     added = ["kept_words", "n_words", "n_removed"]
     names = [c for c in documents.columns if c not in added]
     rows = documents.select(
+        F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_id"),
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("version"),
         F.col("text").cast("binary").alias("text"),
         F.struct(*[F.col(f"`{c}`") for c in names if c != "text"]).alias("row"),
     )
-    texts = rows.select("doc_id", "version", "text").filter("doc_id is not null and text is not null")
+    texts = rows.select("row_id", "doc_id", "text").filter("doc_id is not null and text is not null")
 
-    # A text that an earlier document has as a whole needs no search.
-    content = texts.select("doc_id", "version", F.xxhash64(F.lit(1), "text").alias("check"))
-    firsts = content.groupBy("version", "check").agg(F.min("doc_id").alias("first_id"))
-    copies = (
-        content.join(firsts, ["version", "check"])
-        .filter("doc_id > first_id")
-        .select("doc_id", "version", F.lit(True).alias("is_copy"))
-        .distinct()
-    )
-
-    lists = stored(texts.mapInArrow(_symbol_lists(window), "doc_id long, version long, symbols array<long>"))
-    symbols = lists.select("doc_id", "version", F.explode("symbols").alias("symbol"))
-    common = (
-        symbols.groupBy("symbol")
-        .agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
-        .filter("least < most")
-        .select("symbol")
-    )
-    shared = symbols.join(common, "symbol").groupBy("doc_id", "version").agg(F.collect_list("symbol").alias("shared"))
+    # A text that an earlier document has as a whole loses all its windows.
+    content = texts.select("row_id", "doc_id", F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), "text").alias("t2"))
+    firsts = content.groupBy("t1", "t2").agg(F.min("doc_id").alias("first_id"))
+    copies = content.join(firsts, ["t1", "t2"]).filter("doc_id > first_id").select("row_id").distinct()
 
-    keyed = rows.select("doc_id", "version", "text", "row")
-    searched = keyed.join(shared, ["doc_id", "version"], "left").join(copies, ["doc_id", "version"], "left")
+    symbols = texts.select("doc_id", "text").mapInArrow(_symbols(window), "symbol long, doc_id long")
+    common = symbols.groupBy("symbol").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    marked = broadcast_marks(common.filter("least < most"), "symbol")
     windows = stored(
-        searched.filter("is_copy is null and doc_id is not null")
-        .select("doc_id", "version", "text", "shared")
-        .mapInArrow(_open_windows(window), "w1 long, w2 long, doc_id long, version long, start int")
+        texts.mapInArrow(_open_windows(window, marked), "w1 long, w2 long, doc_id long, row_id long, start int")
     )
-    earliest = windows.groupBy("w1", "w2").agg(F.min("doc_id").alias("first_id"))
+    earliest = windows.groupBy("w1", "w2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     starts = (
-        windows.join(earliest, ["w1", "w2"])
+        windows.join(earliest.filter("first_id < last_id"), ["w1", "w2"])
         .filter("doc_id > first_id")
-        .groupBy("doc_id", "version")
+        .groupBy("row_id")
         .agg(F.collect_set("start").alias("starts"))
     )
+    decisions = stored(
+        starts.join(copies.withColumn("is_copy", F.lit(True)), "row_id", "full").select("row_id", "starts", "is_copy")
+    )
 
-    decided = keyed.join(starts, ["doc_id", "version"], "left").join(copies, ["doc_id", "version"], "left")
+    # Only texts that lose words are shuffled to meet their decisions.
+    table = broadcast_marks(decisions, "row_id")
+    keyed = rows.select("row_id", "text", "row")
+    changed = keyed.mapInArrow(_touched(table, True), keyed.schema).join(decisions, "row_id", "left")
+    same = keyed.mapInArrow(_touched(table, False), keyed.schema)
+    decided = changed.select("row", "text", "starts", "is_copy").union(
+        same.select("row", "text", F.lit(None).cast("array<int>"), F.lit(None).cast("boolean"))
+    )
     schema = T.StructType(
         [
             keyed.schema["row"],
@@ -238,7 +234,7 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
             T.StructField("n_removed", T.LongType()),
         ]
     )
-    done = decided.select("row", "text", "starts", "is_copy").mapInArrow(_kept_words(window, ["row", "text"]), schema)
+    done = decided.mapInArrow(_kept_words(window, ["row", "text"]), schema)
     kept = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") > 0, kept).otherwise(F.col("text").cast("string"))
     return done.select(
