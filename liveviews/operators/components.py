@@ -79,7 +79,6 @@ def component_labels(edges: DataFrame) -> DataFrame:
     while seen[0]:
         updated = cut_lineage(small_star(large_star(edges)))
         now = _fingerprint(updated)
-        edges.unpersist()
         edges = updated
         if now == seen:
             break

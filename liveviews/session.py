@@ -2,12 +2,13 @@
 
 Jobs that cut lineage or keep stream state write to the folder the cluster
 names in ``spark.checkpoint.dir``. Stored views and stream progress go to a
-``liveviews`` folder below it, or below ``spark.sql.warehouse.dir`` when no
-checkpoint folder is configured.
+``liveviews`` folder below it. Only a session on one machine may leave it unset.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,36 +40,30 @@ def apply_cluster_conf(spark: SparkSession, overrides: dict[str, str] | None = N
         spark.conf.set(key, value)
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder, if the cluster names one."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    return None
-
-
 def state_root(spark: SparkSession) -> str:
-    """Shared folder for stored views, quarantine tables and stream checkpoints."""
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir"
-    )
+    """Shared folder for stored views, quarantine tables, stream checkpoints and
+    intermediate tables: below the cluster's ``spark.checkpoint.dir``. A session
+    on one machine may go without the setting and uses its warehouse folder."""
+    context = spark.sparkContext
+    base = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not base:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/liveviews"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to the reliable checkpoint folder when there is one.
-
-    Without a configured folder the frame is cached instead: a lost executor
-    then costs a recomputation from lineage, never a wrong result.
-    """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
+    """``df`` written once as a table in the shared folder and read from there.
+
+    Later uses repeat none of its work, and a lost executor takes nothing with
+    it. The table is deleted when the application ends."""
+    spark = df.sparkSession
+    path = f"{state_root(spark)}/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def local_session(
