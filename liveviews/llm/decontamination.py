@@ -25,10 +25,7 @@ from pyspark.sql import functions as F
 
 from liveviews.llm.marks import broadcast_marks, is_marked
 from liveviews.llm.tables import read, stored
-from liveviews.llm.words import span_hashes, split_words, text_chunks
-
-_NO_LETTER = np.ones(256, dtype=bool)  # all ASCII but letters and digits parts words
-_NO_LETTER[48:58] = _NO_LETTER[65:91] = _NO_LETTER[97:123] = _NO_LETTER[128:] = False
+from liveviews.llm.words import LETTERS_ONLY, span_hashes, split_words, text_chunks
 
 
 def seed_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -78,7 +75,7 @@ def _seeded(key: str, shortest: int, table=None):
         for batch in batches:
             keys, words_out, seeds_out = [], [], []
             for row, stop, data, offsets in text_chunks(batch.column("text")):
-                words = split_words(data, offsets, _NO_LETTER)
+                words = split_words(data, offsets, LETTERS_ONLY)
                 names = words.hashes()
                 seeds = seed_hashes(names, shortest)
                 start = np.arange(len(seeds))

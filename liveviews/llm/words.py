@@ -24,6 +24,10 @@ CHUNK_BYTES = 1 << 20
 
 _SPACE_TABLE = np.zeros(256, dtype=bool)
 _SPACE_TABLE[list(WHITE_SPACE)] = True
+#: Separators that leave only letters and digits; every byte of a non-ASCII character is a letter.
+LETTERS_ONLY = np.ones(256, dtype=bool)
+LETTERS_ONLY[48:58] = LETTERS_ONLY[65:91] = LETTERS_ONLY[97:123] = LETTERS_ONLY[128:] = False
+
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
