@@ -30,9 +30,9 @@ from liveviews.llm.words import BYTE_BASE, mixed, power_tables, span_hashes, tex
 SPACE = "▁"  # stands for a space inside pieces
 NEVER = 1 << 30
 #: Words that a worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
 #: Bytes of text encoded at once, unless a single text is longer.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
 KEY_SHIFT = np.uint64(64 - 19)
 
 
