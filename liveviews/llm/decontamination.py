@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from liveviews.llm.marks import broadcast_marks, is_marked
 from liveviews.llm.tables import read, stored
-from liveviews.llm.words import LETTERS_ONLY, span_hashes, split_words, text_chunks
+from liveviews.llm.words import LETTERS_ONLY, small_batches, span_hashes, split_words, text_chunks
 
 
 def seed_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -72,7 +72,7 @@ def _seeded(key: str, shortest: int, table=None):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = table.value if table is not None else None
-        for batch in batches:
+        for batch in small_batches(batches):
             keys, words_out, seeds_out = [], [], []
             for row, stop, data, offsets in text_chunks(batch.column("text")):
                 words = split_words(data, offsets, LETTERS_ONLY)

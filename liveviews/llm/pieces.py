@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liveviews.llm.tables import read
-from liveviews.llm.words import BYTE_BASE, mixed, power_tables, span_hashes, text_chunks
+from liveviews.llm.words import BYTE_BASE, mixed, power_tables, small_batches, span_hashes, text_chunks
 
 SPACE = "▁"  # stands for a space inside pieces
 NEVER = 1 << 30
@@ -276,7 +276,7 @@ def encoded(documents: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary.value
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, stop, data, offsets in text_chunks(batch.column("text"), ENCODE_BYTES):
                 ids, bounds = pieces.encode(data, offsets)
                 back, ends = pieces.decode(ids, bounds)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liveviews.llm.tables import read, stored
-from liveviews.llm.words import split_words, text_chunks
+from liveviews.llm.words import small_batches, split_words, text_chunks
 
 MEASURES = [
     "upper-case share of letters",
@@ -88,7 +88,7 @@ def measured(documents: DataFrame) -> DataFrame:
     """``documents(doc_id, text)`` to ``(doc_id, measures)``, whole texts."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, stop, data, offsets in text_chunks(batch.column("text")):
                 values = text_measures(data, offsets)
                 bounds = pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1])

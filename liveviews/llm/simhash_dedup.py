@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from liveviews.llm.groups import linked_labels, sorted_groups
 from liveviews.llm.tables import read, stored
+from liveviews.llm.words import small_batches
 from liveviews.operators.components import component_labels
 
 QUARTERS = 4
@@ -59,7 +60,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3, seed: int = 42) -
     fingerprint as a signed long. A null text has the fingerprint 0."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             bits = [fingerprint(t or b"", shingle_words, seed) for t in batch.column("text").to_pylist()]
             column = pa.array(np.array(bits, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column], names=["doc_id", "bits"])

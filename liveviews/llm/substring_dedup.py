@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from liveviews.llm.marks import broadcast_marks, is_marked
 from liveviews.llm.tables import read, stored
-from liveviews.llm.words import WORD_BASES, Words, mixed, span_hashes, split_words, text_chunks
+from liveviews.llm.words import WORD_BASES, Words, mixed, small_batches, span_hashes, split_words, text_chunks
 
 ROUNDS = 7
 ROUND_SALT = 0x9E3779B97F4A7C15
@@ -88,7 +88,7 @@ def _symbols(window: int):
     """The distinct symbols of each text that a window can hold whole."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, stop, data, offsets in text_chunks(batch.column("text")):
                 name, owner, low, high = high_symbols(split_words(data, offsets))
                 whole = high - low <= window
@@ -106,7 +106,7 @@ def _open_windows(window: int, common):
     """Windows of each text whose whole symbols all are marked in ``common``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, stop, data, offsets in text_chunks(batch.column("text")):
                 words = split_words(data, offsets)
                 count = len(words.start)
@@ -131,22 +131,26 @@ def _open_windows(window: int, common):
     return run
 
 
-def _touched(table, wanted: bool):
-    """Rows whose ``row_id`` is marked in the table, or the others."""
+def _touched(table):
+    """Rows whose ``row_id`` is marked in the table."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("row_id").to_numpy(zero_copy_only=False)
-            yield batch.filter(pa.array(is_marked(table.value, ids) == wanted))
+            yield batch.filter(pa.array(is_marked(table.value, ids)))
 
     return run
 
 
-def _kept_words(window: int, other: list[str]):
-    """Texts without the words that the listed windows cover."""
+def _kept_words(window: int, untouched=None):
+    """Texts without the words that the listed windows cover. With a table:
+    only rows not marked in it, which lose nothing."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
+            if untouched is not None:
+                ids = batch.column("row_id").to_numpy(zero_copy_only=False)
+                batch = batch.filter(pa.array(~is_marked(untouched.value, ids)))
             kept, n_words, n_removed = [], [], []
             texts, copies = batch.column("text"), batch.column("is_copy").to_pylist()
             for text, starts, is_copy in zip(texts, batch.column("starts"), copies):
@@ -167,9 +171,9 @@ def _kept_words(window: int, other: list[str]):
                 kept.append(b" ".join(words_left))
                 n_words.append(len(words))
                 n_removed.append(gone)
-            columns = [batch.column(c) for c in other]
+            columns = [batch.column("row"), batch.column("text")]
             columns += [pa.array(kept, pa.binary()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*other, "kept", "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays(columns, names=["row", "text", "kept", "n_words", "n_removed"])
 
     return run
 
@@ -220,11 +224,8 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     # Only texts that lose words are shuffled to meet their decisions.
     table = broadcast_marks(decisions, "row_id")
     keyed = rows.select("row_id", "text", "row")
-    changed = keyed.mapInArrow(_touched(table, True), keyed.schema).join(decisions, "row_id", "left")
-    same = keyed.mapInArrow(_touched(table, False), keyed.schema)
-    decided = changed.select("row", "text", "starts", "is_copy").union(
-        same.select("row", "text", F.lit(None).cast("array<int>"), F.lit(None).cast("boolean"))
-    )
+    changed = keyed.mapInArrow(_touched(table), keyed.schema).join(decisions, "row_id", "left")
+    nothing = {"starts": F.lit(None).cast("array<int>"), "is_copy": F.lit(None).cast("boolean")}
     schema = T.StructType(
         [
             keyed.schema["row"],
@@ -234,7 +235,9 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
             T.StructField("n_removed", T.LongType()),
         ]
     )
-    done = decided.mapInArrow(_kept_words(window, ["row", "text"]), schema)
+    done = changed.mapInArrow(_kept_words(window), schema).union(
+        keyed.withColumns(nothing).mapInArrow(_kept_words(window, table), schema)
+    )
     kept = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") > 0, kept).otherwise(F.col("text").cast("string"))
     return done.select(

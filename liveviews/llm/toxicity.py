@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from liveviews.llm.quality_ranking import held_out, labelled_rows
 from liveviews.llm.tables import read
-from liveviews.llm.words import LETTERS_ONLY, Words, span_hashes, split_words, text_chunks
+from liveviews.llm.words import LETTERS_ONLY, Words, small_batches, span_hashes, split_words, text_chunks
 
 #: A score at or above this marks a document as toxic.
 TOXIC_FROM = 0.3
@@ -229,7 +229,7 @@ def scored(documents: DataFrame, labels: DataFrame, most_labelled: int = 6_000)
     )
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, stop, data, offsets in text_chunks(batch.column("text")):
                 rows, first, language = hashed_words(data, offsets)
                 bounds = pa.array((first * rows.shape[1]).astype(np.int32))
@@ -244,7 +244,7 @@ def scored(documents: DataFrame, labels: DataFrame, most_labelled: int = 6_000)
     shared = documents.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for row, stop, data, offsets in text_chunks(batch.column("text")):
                 ids = batch.column("doc_id").slice(row, stop - row)
                 scores = pa.array(shared.value.scores(data, offsets).astype(np.float64))

@@ -8,11 +8,12 @@ task of every job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: ASCII white space: space and the control characters from tab to carriage return.
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -21,6 +22,7 @@ BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 #: Bytes of text that one pass over the arrays holds, unless a single text is longer.
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 _SPACE_TABLE = np.zeros(256, dtype=bool)
 _SPACE_TABLE[list(WHITE_SPACE)] = True
@@ -98,6 +100,22 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     return Words(data, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BATCH_BYTES`` of text, or one row,
+    so that a task's memory does not follow the length of its texts' batch."""
+    for batch in batches:
+        if not batch.num_rows:
+            yield batch
+            continue
+        texts = batch.column(column)
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        row, done = 0, 0
+        while row < batch.num_rows:
+            stop = max(int(np.searchsorted(ends, done + BATCH_BYTES, side="right")), row + 1)
+            yield batch.slice(row, stop - row)
+            row, done = stop, int(ends[stop - 1])
+
+
 def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of whole texts as ``(first row, one past the last, bytes, offsets)``;
     null texts are empty. A text is never cut, however long."""
