@@ -23,8 +23,14 @@ def safe_ratio(numerator: Column | str, denominator: Column | str, default: floa
 
 
 def exact_sum(value: Column | str) -> Column:
-    """Sum of a double column computed exactly; NULL when every value is NULL."""
-    return F.sum(_col(value).cast(EXACT_SUM_TYPE)).cast("double")
+    """Sum of a double column; NULL when every value is NULL. It is exact, and so
+    independent of row order, when the decimal type holds every value as it is.
+    A group with NaN, very large values or more fraction digits gets the sum of
+    its doubles."""
+    v = _col(value)
+    exact = v.try_cast(EXACT_SUM_TYPE)
+    lossy = F.max(v.isNotNull() & ~F.coalesce(exact.cast("double") == v, F.lit(False)))
+    return F.when(lossy, F.sum(v)).otherwise(F.try_sum(exact).cast("double"))
 
 
 def exact_mean(value: Column | str) -> Column:

@@ -1,10 +1,11 @@
 """Typed reads of top-level keys of a JSON text payload.
 
 Payloads are flat JSON objects stored as text. A value counts as a number when
-it is a JSON number or a JSON string holding only a number (``"12.50"``).
-``get_json_object`` returns the first occurrence of a repeated key and NULL on
-unparsable text; the patterns below reject text that is not a plain decimal
-number (``'NaN'``, ``'12d'``, ``' 12'``), which a bare cast would accept.
+it is a JSON number or a JSON string holding only a number (``"12.50"``). A
+repeated key uses its first occurrence, also when that is null, and a text that
+is not exactly one JSON object has no keys. The patterns below reject text that
+is not a plain decimal number (``'NaN'``, ``'12d'``, ``' 12'``, a number followed
+by a line break), which a bare cast would accept.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus, digits, optional fraction and exponent.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # An integral number written without fraction or exponent.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,7 +25,10 @@ def _col(c: Column | str) -> Column:
 
 def json_text(doc: Column | str, key: str) -> Column:
     """Raw text of a top-level key: a string's value, or a scalar's JSON text."""
-    return F.get_json_object(_col(doc), f"$.{key}")
+    # Inside an array, text after the object makes a second element or an error.
+    found = F.from_json(F.concat(F.lit("["), _col(doc), F.lit("]")), "array<map<string,string>>")
+    entries = F.filter(F.map_entries(F.get(found, F.lit(0))), lambda e: e.key == key)
+    return F.when(F.size(found) == 1, F.get(entries, F.lit(0)).value)
 
 
 def json_number(doc: Column | str, key: str) -> Column:

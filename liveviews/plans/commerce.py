@@ -284,7 +284,7 @@ def anomalous_purchase_hours(anomalies: DataFrame) -> DataFrame:
 def max_event_number(raw_events: DataFrame) -> DataFrame:
     """Ingest high-water mark: greatest numeric suffix of ``event_id``."""
     suffix = F.substring(F.col("event_id"), 2, 1 << 30)
-    number = F.when(suffix.rlike(r"^[0-9]+$"), suffix.try_cast("long"))
+    number = F.when(suffix.rlike(r"\A[0-9]+\z"), suffix.try_cast("long"))
     return raw_events.agg(F.max(number).alias("max_event_number"))
 
 
@@ -407,6 +407,32 @@ def user_identity_clusters(events: DataFrame) -> DataFrame:
     )
 
 
+def cohort_overlap(events: DataFrame) -> DataFrame:
+    """For each pair of funnel stages, how many users reached both, either or
+    only one of them. Always one row per pair, zeros included."""
+    stages = ["pageview", "product_view", "add_to_cart", "checkout", "purchase"]
+    users = (
+        events.filter(F.col("user_id").isNotNull() & F.col("event_type").isin(stages))
+        .groupBy("user_id")
+        .agg(*[F.max(F.col("event_type") == s).alias(s) for s in stages])
+    )
+    pairs = [(a, b) for i, a in enumerate(stages) for b in stages[i + 1 :]]
+    counts = users.agg(
+        *[
+            F.struct(
+                F.lit(a).alias("cohort_a"),
+                F.lit(b).alias("cohort_b"),
+                F.count_if(F.col(a) & F.col(b)).alias("in_both"),
+                F.count_if(F.col(a) | F.col(b)).alias("in_either"),
+                F.count_if(F.col(a) & ~F.col(b)).alias("only_a"),
+                F.count_if(F.col(b) & ~F.col(a)).alias("only_b"),
+            ).alias(f"{a}_{b}")
+            for a, b in pairs
+        ]
+    )
+    return counts.select(F.inline(F.array(*[f"{a}_{b}" for a, b in pairs])))
+
+
 def late_arrival_stats(raw_events: DataFrame, late_after: str = "10 minutes") -> DataFrame:
     """How late raw rows (every version and copy) land, per event day."""
     rows = raw_events.filter(F.col("event_time").isNotNull())
@@ -767,6 +793,10 @@ def user_features_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return user_features(_events(spark, source_dir), read_table(spark, source_dir, "users"))
 
 
+def cohort_overlap_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cohort_overlap(_events(spark, source_dir))
+
+
 def purchase_payload_flat_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return purchase_payload_flat(_events(spark, source_dir))
 

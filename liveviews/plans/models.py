@@ -203,15 +203,17 @@ def temperature_forecast_query(spark: SparkSession, source_dir: str) -> DataFram
 
 def custom_scoring(events: DataFrame, readings: DataFrame, baselines: DataFrame) -> DataFrame:
     """Example of user-supplied scoring over both event tables: an engagement
-    score per clickstream event and, per temperature reading, its distance
-    from the sensor's baseline. Any pandas function can take their place."""
+    score per clickstream event and, per reading, its distance from the sensor's
+    temperature baseline; other readings and sensors without a baseline get a
+    NULL score. Any pandas function can take their place."""
     scored_events = score(
         events.withColumn("amount", commerce.amount()), engagement_score, ["event_type", "amount"]
     ).select(F.lit("user_events").alias("table_name"), F.col("event_id").alias("row_id"), "score")
-    temps = readings.filter(F.col("reading_type") == F.lit("temperature")).join(
-        baselines.select("sensor_id", "baseline"), "sensor_id", "inner"
+    usual = F.when(F.col("reading_type") == F.lit("temperature"), F.col("baseline")).alias("baseline")
+    compared = readings.join(baselines.select("sensor_id", "baseline"), "sensor_id", "left").select(
+        "reading_id", "reading_value", usual
     )
-    scored_readings = score(temps, reading_deviation, ["reading_value", "baseline"]).select(
+    scored_readings = score(compared, reading_deviation, ["reading_value", "baseline"]).select(
         F.lit("sensor_readings").alias("table_name"), F.col("reading_id").alias("row_id"), "score"
     )
     return scored_events.unionByName(scored_readings)

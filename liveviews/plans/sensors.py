@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liveviews.functions.numeric import EXACT_SUM_TYPE, one_decimal
+from liveviews.functions.numeric import EXACT_SUM_TYPE, exact_mean, one_decimal
 from liveviews.functions.payload import json_number
 from liveviews.functions.time import (
     MICROS_PER_DAY,
@@ -64,11 +64,6 @@ def _is_temperature() -> Column:
     return F.col("reading_type") == F.lit("temperature")
 
 
-def _mean(value: Column) -> Column:
-    """Exact mean of the non-NULL values (order-independent)."""
-    return F.sum(value.cast(EXACT_SUM_TYPE)).cast("double") / F.count(value)
-
-
 # --- the eight views -------------------------------------------------------------
 
 
@@ -117,7 +112,7 @@ def hourly_temperature_stats(readings: DataFrame) -> DataFrame:
         readings.filter(_is_temperature())
         .groupBy("sensor_id", hour_of("reading_time").alias("hour"))
         .agg(
-            _mean(v).alias("avg_temp"),
+            exact_mean(v).alias("avg_temp"),
             F.min(v).alias("min_temp"),
             F.max(v).alias("max_temp"),
             F.count(F.lit(1)).alias("reading_count"),
@@ -487,8 +482,11 @@ def temperature_rolling_zscore(readings: DataFrame, lookback: str = "24 hours")
         lookback,
     )
     n = F.col("__n").cast("long")
-    s1, s2 = F.col("__s1").cast("double"), F.col("__s2").cast("double")
-    var = (s2 - s1 * s1 / n) / (n - F.lit(1))
+    s1 = F.col("__s1").cast("double")
+    # n * sum(x^2) - sum(x)^2 in decimals: exactly 0 for a constant baseline.
+    total, squares = F.col("__s1").try_cast("decimal(16,6)"), F.col("__s2").try_cast("decimal(26,9)")
+    spread = (squares * n.cast("decimal(10,0)") - total * total).cast("double")
+    var = spread / (n * (n - F.lit(1)))
     stats = sums.select(
         "reading_id", "sensor_id", "reading_time", "reading_value",
         n.alias("baseline_count"),

@@ -79,3 +79,5 @@ def test_custom_scoring_covers_whole_tables(spark, data_root):
     out = models.custom_scoring_query(spark, src)
     n_events = commerce._events(spark, src).count()
     assert out.filter("table_name = 'user_events'").count() == n_events
+    n_readings = models.load_current_readings(spark, src).count()
+    assert out.filter("table_name = 'sensor_readings'").count() == n_readings
