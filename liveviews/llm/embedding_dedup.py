@@ -101,16 +101,18 @@ def close_links(classes: DataFrame, dimensions: int, least_cosine: float, part_r
             alone, block = group.column("alone")[0].as_py(), group.column("block")[0].as_py()
             turned = _unit_vectors(group.column("embedding")) @ turn
             near = turned[:, spans[block]].astype(np.float32)
-            length = (near * near).sum(axis=1)
+            # |x - y|^2 <= b is x.y - |x|^2 / 2 - |y|^2 / 2 >= -b / 2: one matrix product decides.
+            half, one = (near * near).sum(axis=1, keepdims=True) / 2, np.ones((len(near), 1), dtype=np.float32)
+            ours, theirs = np.hstack([near, -half, one]), np.hstack([near, one, -half])
             right = np.arange(len(ids)) if alone else np.flatnonzero(second)
             left = np.arange(len(ids)) if alone else np.flatnonzero(~second)
             links, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
             step = max(1, (1 << 21) // max(1, len(right)))
             for begin in range(0, len(left), step):
-                rows = left[begin : begin + step]
-                apart = length[rows, None] + length[right] - 2 * (near[rows] @ near[right].T)
-                a, b = np.nonzero(apart <= budgets[block] + SLACK)
-                a, b = rows[a], right[b]
+                rows, others = left[begin : begin + step], right[begin:] if alone else right
+                close = ours[rows] @ theirs[others].T >= -(budgets[block] + SLACK) / 2
+                a, b = np.divmod(np.flatnonzero(close), max(1, len(others)))
+                a, b = rows[a], others[b]
                 fits = ~(guest[a] & guest[b])
                 if alone:
                     fits &= a < b
