@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liveviews.functions.numeric import EXACT_SUM_TYPE
@@ -19,6 +19,7 @@ from liveviews.operators.joins import asof_join
 from liveviews.operators.latest import latest_per_key
 from liveviews.plans.sensors import current_sensor_status
 from liveviews.sources.current import latest_versions, load_current_events, reading_is_valid
+from liveviews.sources.store import table_root, write_version
 from liveviews.sources.tables import read_table
 
 CHANGE_OPS = ["insert", "update", "delete"]
@@ -98,8 +99,35 @@ def readings_as_of(raw_readings: DataFrame, at: datetime | None = None) -> DataF
 # --- queries over a source folder ------------------------------------------------
 
 
+def store_table(df: DataFrame, name: str, target_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as the new version of a stored table and return it as stored."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_version(df, f"{table_root(spark, target_dir, 'tables')}/{name}"))
+
+
 def apply_product_changes_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return apply_product_changes(read_table(spark, source_dir, "products"), read_table(spark, source_dir, "product_changes"))
+    """The catalog after the change feed, stored as table ``product_catalog``."""
+    products, changes = read_table(spark, source_dir, "products"), read_table(spark, source_dir, "product_changes")
+    return store_table(apply_product_changes(products, changes), "product_catalog")
+
+
+def product_history(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every product with the time it was valid. The catalog row
+    held before every change (no ``valid_from``); a delete ends a version and
+    starts none. Of changes at one instant the last one counts."""
+    feed = latest_per_key(valid_changes(changes), ["product_id", "changed_at"], [F.col("change_seq").desc()])
+    columns = ["product_id", *IMAGE_COLUMNS]
+    versions = products.select(*columns, F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit("catalog").alias("op"))
+    versions = versions.unionByName(feed.select(*columns, F.col("changed_at").alias("valid_from"), "op"))
+    following = Window.partitionBy("product_id").orderBy(F.col("valid_from").asc_nulls_first())
+    versions = versions.withColumn("valid_to", F.lead("valid_from").over(following))
+    return versions.filter(F.col("op") != F.lit("delete")).drop("op")
+
+
+def product_history_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history, stored as table ``product_history``."""
+    products, changes = read_table(spark, source_dir, "products"), read_table(spark, source_dir, "product_changes")
+    return store_table(product_history(products, changes), "product_history")
 
 
 def product_changes_diff_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,13 +9,16 @@ current table because "latest arrival wins" does not depend on load order.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liveviews.operators.latest import latest_per_key
 from liveviews.plans.quality import DIMENSIONS, key_report
-from liveviews.schemas import KEYS, TABLES
+from liveviews.schemas import TABLES
+from liveviews.session import state_root
 from liveviews.sources.current import (
     event_is_valid,
     latest_versions,
@@ -110,28 +113,22 @@ def load_dimensions(spark: SparkSession, source_dir: str, target_dir: str | None
     return out
 
 
-def ingest_user_events_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whole-table ingest, stored as a new version below the session's state folder."""
-    return latest_current(spark, source_dir, "user_events")
+def landing_of(spark: SparkSession, source_dir: str) -> str:
+    """Where the tables fed from one source folder are kept; every load from that
+    folder upserts into them."""
+    return f"{state_root(spark)}/landed/{hashlib.sha1(source_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
-def latest_current(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    raw = read_table(spark, source_dir, name)
-    latest = latest_versions(raw, KEYS[name])
-    valid = event_is_valid(latest) if name == "user_events" else reading_is_valid(latest)
-    return _land(spark, name, latest, valid, None)
+def ingest_user_events_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest_user_events(spark, source_dir, landing_of(spark, source_dir))
 
 
 def ingest_sensor_readings_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest_current(spark, source_dir, "sensor_readings")
+    return ingest_sensor_readings(spark, source_dir, landing_of(spark, source_dir))
 
 
 def ingest_sentences_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = read_table(spark, source_dir, "sentence_source")
-    one_per_id = latest_per_key(raw, ["id"], [F.col("event_time").desc_nulls_last()])
-    return _land(spark, "sentence_source", one_per_id, F.col("event_time").isNotNull(), None).select(
-        "id", "content", "event_time"
-    )
+    return ingest_sentences(spark, source_dir, landing_of(spark, source_dir))
 
 
 def load_dimensions_query(spark: SparkSession, source_dir: str) -> DataFrame:

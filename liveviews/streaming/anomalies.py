@@ -52,8 +52,8 @@ def refresh_temperature_anomalies(store: BatchStore, table: str, changed: DataFr
     """Replace, in the day slots they touch, the anomaly rows of touched
     sensors from their earliest changed reading onward."""
     starts, recomputed = anomaly_revision(changed, readings)
-    starts = starts.persist()
-    recomputed = recomputed.persist()
+    starts = store.cached(starts)
+    recomputed = store.cached(recomputed)
     slot = day_slot("reading_time")
     stored = store.read(table)
     replaced = (

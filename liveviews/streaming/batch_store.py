@@ -47,6 +47,19 @@ class BatchStore:
         self._sub = 0
         self._pending: dict = {}
         self._token = uuid.uuid4().hex[:8]
+        self._cached: list[DataFrame] = []
+
+    # --- frames of one batch -------------------------------------------------
+    def cached(self, df: DataFrame) -> DataFrame:
+        """``df`` kept in executor storage until :meth:`release`."""
+        self._cached.append(df.persist())
+        return df
+
+    def release(self) -> None:
+        """Free the frames that the current batch kept."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached = []
 
     # --- reading -----------------------------------------------------------
     def _load(self) -> None:

@@ -63,7 +63,7 @@ def upsert_by_day(
     """Merge ``batch`` into the day-slotted latest-version table. Returns the
     new winning versions and the stored versions they replaced."""
     slot = day_slot(time_col)
-    incoming = latest_versions(batch, key).persist()
+    incoming = store.cached(latest_versions(batch, key))
     if store.read(table, schema) is None:
         store.replace_slots(table, incoming, slot, distinct_slots(incoming, slot), batch_id)
         return incoming, incoming.limit(0)
@@ -81,7 +81,7 @@ def upsert_by_day(
         winners = latest_versions(old.unionByName(incoming), key)
         changed_new = winners.join(old.select(key, "arrival_time"), [key, "arrival_time"], "left_anti")
         changed_old = old.join(changed_new.select(key), key, "left_semi")
-    changed_new, changed_old = changed_new.persist(), changed_old.persist()
+    changed_new, changed_old = store.cached(changed_new), store.cached(changed_old)
     touched = sorted(set(distinct_slots(changed_new, slot)) | set(distinct_slots(changed_old, slot)))
     if touched:
         content = store.read(table, schema, slots=touched)
@@ -231,7 +231,7 @@ def maintain_group_activity(
         F.col("day").cast("string"),
         batch_id,
     )
-    touched = added.select(*group_keys).union(removed.select(*group_keys)).distinct().persist()
+    touched = store.cached(added.select(*group_keys).union(removed.select(*group_keys)).distinct())
     for member in members:
         has = F.col(member).isNotNull()
         apply_count_deltas(
@@ -239,6 +239,11 @@ def maintain_group_activity(
             {"n": F.lit(True)}, batch_id, slot_keys=group_keys,
         )
     per_day = store.read(days_table)
+    if per_day is None:  # no group has had a row yet
+        never = F.lit(None).cast("timestamp_ntz")
+        counts = {"rows": F.lit(0).cast("long"), "first": never, "last": never}
+        counts.update({f"distinct_{member}": F.lit(0).cast("long") for member in members})
+        return touched.withColumns(counts)
     totals = per_day.join(touched, _same_keys(per_day, touched, group_keys), "left_semi").groupBy(*group_keys).agg(
         F.sum("rows").cast("long").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last")
     )
@@ -256,4 +261,4 @@ def maintain_group_activity(
             *[totals[c] for c in totals.columns if c not in group_keys],
             F.coalesce(counts[f"distinct_{member}"], F.lit(0)).cast("long").alias(f"distinct_{member}"),
         )
-    return totals.persist()
+    return store.cached(totals)

@@ -9,9 +9,9 @@
   table, kept in day slots (latest arrival wins, so redeliveries and
   corrections are idempotent and order-free). The versions a batch changed
   decide what is recomputed: time-keyed views for the touched days only,
-  other views for the touched pages, products, sessions or sensors only;
-  small per-group tables are then joined to the dimension tables as they are
-  at that batch. Temperature anomalies are revised from each touched
+  other views for the touched pages, products, sessions or sensors only.
+  Small per-group tables are joined to the dimension tables once per run, after
+  its last batch. Temperature anomalies are revised from each touched
   sensor's earliest changed reading onward.
 
 Every job returns one row per stored view with its row count.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from liveviews.operators.latest import latest_per_key
 from liveviews.plans import commerce, jobs, sensors, text
@@ -91,103 +92,96 @@ def text_views_stream(
 # --- commerce --------------------------------------------------------------------------
 
 
-def commerce_batch_processor(spark: SparkSession, products_dir: str):
-    """Upsert a batch of clickstream rows and revise the seven views."""
+def process_events(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
+    """Upsert a batch of clickstream rows and revise what the seven views are made of."""
+    added, removed = upsert_by_day(store, "latest_user_events", USER_EVENTS, "event_id", "event_time", batch, batch_id)
+    added = store.cached(added.filter(event_is_valid(added)))
+    removed = store.cached(removed.filter(event_is_valid(removed)))
+    changed = store.cached(added.unionByName(removed))
 
-    def process(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
-        added, removed = upsert_by_day(store, "latest_user_events", USER_EVENTS, "event_id", "event_time", batch, batch_id)
-        added = added.filter(event_is_valid(added)).persist()
-        removed = removed.filter(event_is_valid(removed)).persist()
-        changed = added.unionByName(removed).persist()
-
-        def current(days: list[str] | None = None) -> DataFrame:
-            rows = store.read("latest_user_events", USER_EVENTS, slots=days)
-            return rows.filter(event_is_valid(rows))
-
-        products = read_table(spark, products_dir, "products")
-        days = distinct_slots(changed, day_slot("event_time"))
-        refresh_days(
-            store, "user_events_watermarked", days,
-            lambda d: commerce.user_events_watermarked(current(d)), day_slot("event_time"), batch_id,
-        )
+    def current(days: list[str] | None = None) -> DataFrame:
+        rows = _or_empty(store.read("latest_user_events", USER_EVENTS, slots=days), USER_EVENTS)
+        return rows.filter(event_is_valid(rows))
 
-        # Page and product activity: per-day rows plus retractable member counts,
-        # so distinct visitors and sessions stay exact without a full scan.
-        page_keys = ["page_url", "device_type", "referrer_url"]
-        pageview = F.col("event_type") == F.lit("pageview")
-        page_days = distinct_slots(changed.filter(pageview), day_slot("event_time"))
-        pages = maintain_group_activity(
-            store, "page_activity", page_keys, ["user_id", "session_id"], "event_time",
-            added.filter(pageview), removed.filter(pageview), page_days,
-            lambda d: current(d).filter(pageview), batch_id,
-        )
-        page_rows = pages.select(
-            *page_keys,
-            F.col("rows").alias("view_count"),
-            F.col("distinct_user_id").alias("unique_visitors"),
-            F.col("distinct_session_id").alias("session_count"),
-            F.col("first").alias("first_view"),
-            F.col("last").alias("last_view"),
-        )
-        touched_pages = added.filter(pageview).select(*page_keys).union(removed.filter(pageview).select(*page_keys)).distinct()
-        refresh_groups(store, "pageview_metrics", touched_pages, page_keys, page_rows.filter(F.col("view_count") > 0), batch_id)
-
-        viewing = (F.col("event_type") == F.lit("product_view")) & F.col("product_id").isNotNull()
-        view_days = distinct_slots(changed.filter(viewing), day_slot("event_time"))
-        products_seen = maintain_group_activity(
-            store, "product_activity", ["product_id"], ["user_id", "session_id"], "event_time",
-            added.filter(viewing), removed.filter(viewing), view_days,
-            lambda d: current(d).filter(viewing), batch_id,
-        )
-        view_stats = products_seen.select(
-            "product_id",
-            F.col("rows").alias("view_count"),
-            F.col("distinct_user_id").alias("unique_viewers"),
-            F.col("distinct_session_id").alias("session_count"),
-        )
-        touched_viewed = added.filter(viewing).select("product_id").union(removed.filter(viewing).select("product_id")).distinct()
-        refresh_groups(store, "product_view_stats", touched_viewed, ["product_id"], view_stats.filter(F.col("view_count") > 0), batch_id)
-
-        # Plain counts retract: apply +1 for new versions and -1 for replaced ones.
-        with_product = F.col("product_id").isNotNull()
-        apply_count_deltas(
-            store, "product_event_counts", ["product_id"], added.filter(with_product), removed.filter(with_product),
-            {"n": F.lit(True), "v": _is("product_view"), "c": _is("add_to_cart"), "p": _is("purchase")}, batch_id,
-        )
-        stage_counts = {"events": F.lit(True)}
-        stage_counts.update({f"n_{name}": _is(event_type) for event_type, name in STAGES})
-        apply_count_deltas(store, "session_stage_counts", ["session_id"], added, removed, stage_counts, batch_id)
-
-        purchases = changed.filter(F.col("event_type") == F.lit("purchase"))
-        window_days = distinct_slots(commerce.revenue_tracker(purchases), day_slot("window_start"))
-        refresh_days(
-            store, "revenue_tracker", window_days,
-            lambda d: commerce.revenue_tracker(current(neighbour_days(d, 0, 1))), day_slot("window_start"), batch_id,
-        )
-        hour_days = distinct_slots(purchases, day_slot("event_time"))
-        refresh_days(
-            store, "hourly_purchases", hour_days,
-            lambda d: commerce.hourly_purchase_counts(current(d)), day_slot("hour"), batch_id,
-        )
-
-        # Views over the small per-group tables, joined to the dimension as it is now.
-        finish_commerce_views(store, products, batch_id)
+    days = distinct_slots(changed, day_slot("event_time"))
+    refresh_days(
+        store, "user_events_watermarked", days,
+        lambda d: commerce.user_events_watermarked(current(d)), day_slot("event_time"), batch_id,
+    )
 
-    return process
+    # Page and product activity: per-day rows plus retractable member counts,
+    # so distinct visitors and sessions stay exact without a full scan.
+    page_keys = ["page_url", "device_type", "referrer_url"]
+    pageview = F.col("event_type") == F.lit("pageview")
+    page_days = distinct_slots(changed.filter(pageview), day_slot("event_time"))
+    pages = maintain_group_activity(
+        store, "page_activity", page_keys, ["user_id", "session_id"], "event_time",
+        added.filter(pageview), removed.filter(pageview), page_days,
+        lambda d: current(d).filter(pageview), batch_id,
+    )
+    page_rows = pages.select(
+        *page_keys,
+        F.col("rows").alias("view_count"),
+        F.col("distinct_user_id").alias("unique_visitors"),
+        F.col("distinct_session_id").alias("session_count"),
+        F.col("first").alias("first_view"),
+        F.col("last").alias("last_view"),
+    )
+    touched_pages = added.filter(pageview).select(*page_keys).union(removed.filter(pageview).select(*page_keys)).distinct()
+    refresh_groups(store, "pageview_metrics", touched_pages, page_keys, page_rows.filter(F.col("view_count") > 0), batch_id)
+
+    viewing = (F.col("event_type") == F.lit("product_view")) & F.col("product_id").isNotNull()
+    view_days = distinct_slots(changed.filter(viewing), day_slot("event_time"))
+    products_seen = maintain_group_activity(
+        store, "product_activity", ["product_id"], ["user_id", "session_id"], "event_time",
+        added.filter(viewing), removed.filter(viewing), view_days,
+        lambda d: current(d).filter(viewing), batch_id,
+    )
+    view_stats = products_seen.select(
+        "product_id",
+        F.col("rows").alias("view_count"),
+        F.col("distinct_user_id").alias("unique_viewers"),
+        F.col("distinct_session_id").alias("session_count"),
+    )
+    touched_viewed = added.filter(viewing).select("product_id").union(removed.filter(viewing).select("product_id")).distinct()
+    refresh_groups(store, "product_view_stats", touched_viewed, ["product_id"], view_stats.filter(F.col("view_count") > 0), batch_id)
+
+    # Plain counts retract: apply +1 for new versions and -1 for replaced ones.
+    with_product = F.col("product_id").isNotNull()
+    apply_count_deltas(
+        store, "product_event_counts", ["product_id"], added.filter(with_product), removed.filter(with_product),
+        {"n": F.lit(True), "v": _is("product_view"), "c": _is("add_to_cart"), "p": _is("purchase")}, batch_id,
+    )
+    stage_counts = {"events": F.lit(True)}
+    stage_counts.update({f"n_{name}": _is(event_type) for event_type, name in STAGES})
+    apply_count_deltas(store, "session_stage_counts", ["session_id"], added, removed, stage_counts, batch_id)
+
+    purchases = changed.filter(F.col("event_type") == F.lit("purchase"))
+    window_days = distinct_slots(commerce.revenue_tracker(purchases), day_slot("window_start"))
+    refresh_days(
+        store, "revenue_tracker", window_days,
+        lambda d: commerce.revenue_tracker(current(neighbour_days(d, 0, 1))), day_slot("window_start"), batch_id,
+    )
+    hour_days = distinct_slots(purchases, day_slot("event_time"))
+    refresh_days(
+        store, "hourly_purchases", hour_days,
+        lambda d: commerce.hourly_purchase_counts(current(d)), day_slot("hour"), batch_id,
+    )
 
 
 def finish_commerce_views(store: BatchStore, products: DataFrame, batch_id: int) -> None:
+    """Views over the small per-group tables, joined to the products as they are now."""
     view_stats = _or_empty(store.read("product_view_stats"), "product_id string, view_count long, unique_viewers long, session_count long")
     counts = _or_empty(store.read("product_event_counts"), "product_id string, n long, v long, c long, p long")
-    stage_counts = store.read("session_stage_counts")
+    stages = ", ".join(f"n_{name} long" for _, name in STAGES)
+    stage_counts = _or_empty(store.read("session_stage_counts"), f"session_id string, {stages}")
     hourly = _or_empty(store.read("hourly_purchases"), "hour timestamp_ntz, event_count long")
     store.replace("product_view_metrics", commerce.product_view_metrics_from_stats(view_stats, products), batch_id)
     store.replace("product_performance", commerce.product_performance_from_counts(products, counts), batch_id)
-    if stage_counts is not None:
-        flags = stage_counts.select(
-            "session_id", *[(F.col(f"n_{name}") > 0).alias(f"reached_{name}") for _, name in STAGES]
-        )
-        store.replace("funnel_analysis", commerce.funnel_from_flags(flags), batch_id)
+    flags = stage_counts.select(
+        "session_id", *[(F.col(f"n_{name}") > 0).alias(f"reached_{name}") for _, name in STAGES]
+    )
+    store.replace("funnel_analysis", commerce.funnel_from_flags(flags), batch_id)
     store.replace("anomaly_detection", commerce.anomalies_from_hourly(hourly), batch_id)
 
 
@@ -195,7 +189,7 @@ def _is(event_type: str):
     return F.col("event_type") == F.lit(event_type)
 
 
-def _or_empty(df: DataFrame | None, schema: str) -> DataFrame:
+def _or_empty(df: DataFrame | None, schema: str | StructType) -> DataFrame:
     if df is not None:
         return df
     return SparkSession.getActiveSession().createDataFrame([], schema)
@@ -210,8 +204,11 @@ def commerce_views_stream(
 ) -> DataFrame:
     """Keep the seven commerce views current from a folder of clickstream files; one row per view with its row count."""
     root = job_root(spark, "commerce_views", input_path, target_dir)
-    process = commerce_batch_processor(spark, products_dir)
-    store = run_until_caught_up(spark, input_path, "user_events", root, process, max_files_per_trigger)
+    store = run_until_caught_up(spark, input_path, "user_events", root, process_events, max_files_per_trigger)
+    # Done once per run, with or without new events: the products may have changed.
+    if store.last_batch >= 0:
+        finish_commerce_views(store, read_table(spark, products_dir, "products"), store.last_batch)
+        store.commit(store.last_batch)
     return view_counts(spark, store, jobs.COMMERCE_VIEWS)
 
 
@@ -223,13 +220,12 @@ def sensor_batch_processor(spark: SparkSession, dimensions_dir: str):
 
     def process(store: BatchStore, batch: DataFrame, batch_id: int) -> None:
         added, removed = upsert_by_day(store, "latest_sensor_readings", SENSOR_READINGS, "reading_id", "reading_time", batch, batch_id)
-        added = added.filter(reading_is_valid(added)).persist()
-        removed = removed.filter(reading_is_valid(removed)).persist()
-        changed = added.unionByName(removed).persist()
+        added = store.cached(added.filter(reading_is_valid(added)))
+        removed = store.cached(removed.filter(reading_is_valid(removed)))
+        changed = store.cached(added.unionByName(removed))
 
         def current(days: list[str] | None = None) -> DataFrame:
-            rows = store.read("latest_sensor_readings", SENSOR_READINGS, slots=days)
-            return rows.filter(reading_is_valid(rows))
+            return _stored_readings(store, days)
 
         dims = read_table(spark, dimensions_dir, "sensors")
         days = distinct_slots(changed, day_slot("reading_time"))
@@ -241,10 +237,7 @@ def sensor_batch_processor(spark: SparkSession, dimensions_dir: str):
         for name, (view, time_col) in by_day.items():
             refresh_days(store, name, days, lambda d, view=view: view(current(d)), day_slot(time_col), batch_id)
 
-        geo_days = sorted(set(days) | set(_days_of_changed_sensors(store, dims, current, batch_id)))
-        refresh_days(
-            store, "geo_readings", geo_days, lambda d: sensors.geo_readings(current(d), dims), day_slot("reading_time"), batch_id
-        )
+        refresh_geo_readings(store, dims, days, batch_id)
 
         window_days = distinct_slots(sensors.battery_level_trends(changed), day_slot("window_start"))
         refresh_days(
@@ -253,17 +246,17 @@ def sensor_batch_processor(spark: SparkSession, dimensions_dir: str):
         )
 
         refresh_latest_per_sensor(store, added, removed, current, batch_id)
-        sums = store.read("sensor_hour_temperature_sums")
-        if sums is not None:
-            store.replace("regional_temperature", sensors.regional_from_sums(sums, dims), batch_id)
-        store.replace("current_sensor_status", sensors.status_from_latest(store.read("latest_reading_per_sensor"), dims), batch_id)
-        refresh_triage(spark, store, dimensions_dir, batch_id)
-
         refresh_temperature_anomalies(store, "temperature_anomalies", changed, current(), batch_id)
 
     return process
 
 
+def _stored_readings(store: BatchStore, days: list[str] | None = None) -> DataFrame:
+    """Current readings, of some days only if given."""
+    rows = _or_empty(store.read("latest_sensor_readings", SENSOR_READINGS, slots=days), SENSOR_READINGS)
+    return rows.filter(reading_is_valid(rows))
+
+
 def refresh_latest_per_sensor(store: BatchStore, added: DataFrame, removed: DataFrame, current, batch_id: int) -> None:
     """Keep each sensor's newest reading. New rows compete with the stored
     newest row; only a sensor whose stored newest reading was itself replaced
@@ -281,7 +274,17 @@ def refresh_latest_per_sensor(store: BatchStore, added: DataFrame, removed: Data
     refresh_groups(store, "latest_reading_per_sensor", touched, ["sensor_id"], latest, batch_id)
 
 
-def _days_of_changed_sensors(store: BatchStore, dims: DataFrame, current, batch_id: int) -> list[str]:
+def refresh_geo_readings(store: BatchStore, dims: DataFrame, days: list[str], batch_id: int) -> None:
+    """Recompute the readings with position of ``days`` and of days with readings
+    of sensors that moved."""
+    days = sorted(set(days) | set(_days_of_changed_sensors(store, dims, batch_id)))
+    refresh_days(
+        store, "geo_readings", days, lambda d: sensors.geo_readings(_stored_readings(store, d), dims),
+        day_slot("reading_time"), batch_id,
+    )
+
+
+def _days_of_changed_sensors(store: BatchStore, dims: DataFrame, batch_id: int) -> list[str]:
     """Days holding readings of sensors whose position or place changed since
     the last batch; keeps a snapshot of the sensor columns the views use."""
     cols = ["sensor_id", "latitude", "longitude", "location_name"]
@@ -291,18 +294,21 @@ def _days_of_changed_sensors(store: BatchStore, dims: DataFrame, current, batch_
     if before is None:
         return []
     moved = now.exceptAll(before).select("sensor_id").union(before.exceptAll(now).select("sensor_id")).distinct()
-    return distinct_slots(current().join(moved, "sensor_id", "left_semi"), day_slot("reading_time"))
-
-
-def refresh_triage(spark: SparkSession, store: BatchStore, dimensions_dir: str, batch_id: int) -> None:
-    """Recompute maintenance triage from the stored latest status and the
-    current sensors and maintenance tables."""
-    status = store.read("current_sensor_status")
-    if status is None:
-        return
-    triage = sensors.maintenance_needed(
-        read_table(spark, dimensions_dir, "sensors"), status, read_table(spark, dimensions_dir, "maintenance_events")
-    )
+    if moved.isEmpty():
+        return []
+    return distinct_slots(_stored_readings(store).join(moved, "sensor_id", "left_semi"), day_slot("reading_time"))
+
+
+def finish_sensor_views(store: BatchStore, dims: DataFrame, maintenance: DataFrame, batch_id: int) -> None:
+    """Views that join small per-sensor tables to the sensors and their
+    maintenance as they are now."""
+    refresh_geo_readings(store, dims, [], batch_id)
+    sums = store.read("sensor_hour_temperature_sums")
+    if sums is not None:
+        store.replace("regional_temperature", sensors.regional_from_sums(sums, dims), batch_id)
+    latest = _or_empty(store.read("latest_reading_per_sensor"), SENSOR_READINGS)
+    store.replace("current_sensor_status", sensors.status_from_latest(latest, dims), batch_id)
+    triage = sensors.maintenance_needed(dims, store.read("current_sensor_status"), maintenance)
     store.replace("maintenance_needed", triage, batch_id)
 
 
@@ -317,9 +323,10 @@ def sensor_views_stream(
     root = job_root(spark, "sensor_views", input_path, target_dir)
     process = sensor_batch_processor(spark, dimensions_dir)
     store = run_until_caught_up(spark, input_path, "sensor_readings", root, process, max_files_per_trigger)
-    # Maintenance or sensor changes alone trigger no micro-batch: refresh triage now.
+    # Done once per run, with or without new readings: sensors or maintenance may have changed.
     if store.last_batch >= 0:
-        refresh_triage(spark, store, dimensions_dir, store.last_batch)
+        dims, maintenance = (read_table(spark, dimensions_dir, name) for name in ("sensors", "maintenance_events"))
+        finish_sensor_views(store, dims, maintenance, store.last_batch)
         store.commit(store.last_batch)
     return view_counts(spark, store, jobs.SENSOR_VIEWS)
 
@@ -328,8 +335,7 @@ def process_anomaly_readings(store: BatchStore, batch: DataFrame, batch_id: int)
     added, removed = upsert_by_day(store, "latest_sensor_readings", SENSOR_READINGS, "reading_id", "reading_time", batch, batch_id)
     changed = added.unionByName(removed)
     changed = changed.filter(reading_is_valid(changed))
-    rows = store.read("latest_sensor_readings", SENSOR_READINGS)
-    refresh_temperature_anomalies(store, "temperature_anomalies", changed, rows.filter(reading_is_valid(rows)), batch_id)
+    refresh_temperature_anomalies(store, "temperature_anomalies", changed, _stored_readings(store), batch_id)
 
 
 def temperature_anomalies_stream(
@@ -338,7 +344,8 @@ def temperature_anomalies_stream(
     """Keep the temperature anomaly view current from a folder of reading files; returns the stored view."""
     root = job_root(spark, "temperature_anomalies", input_path, target_dir)
     store = run_until_caught_up(spark, input_path, "sensor_readings", root, process_anomaly_readings, max_files_per_trigger)
-    return store.read("temperature_anomalies")
+    nothing = sensors.temperature_anomalies(spark.createDataFrame([], SENSOR_READINGS))
+    return _or_empty(store.read("temperature_anomalies"), nothing.schema)
 
 
 # --- queries over a source folder ----------------------------------------------------

@@ -58,6 +58,7 @@ def run_until_caught_up(
             process(store, batch, batch_id)
             store.commit(batch_id)
         finally:
+            store.release()
             batch.unpersist()
 
     query = (

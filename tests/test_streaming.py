@@ -140,3 +140,55 @@ def test_finalized_counts_drop_words_later_than_the_watermark(spark, scratch):
     assert "gamma" not in words and {"alpha", "beta"} <= words
     keys = [(r.window_start, r.word) for r in out]
     assert len(keys) == len(set(keys))
+
+
+def _purchase(event_id, event_type="purchase", time=None):
+    """An event made up for the test."""
+    from datetime import datetime
+
+    at = datetime(2025, 3, 4, 10)
+    values = {"event_id": event_id, "event_type": event_type, "event_time": time or at, "arrival_time": at, "session_id": "s1"}
+    return values | {"user_id": "u1", "product_id": "p1", "event_data": "{}"}
+
+
+def _rows(spark, schema, rows):
+    return spark.createDataFrame([tuple(r.get(name) for name in schema.fieldNames()) for r in rows], schema)
+
+
+def test_commerce_stream_takes_any_first_batch_and_new_products(spark, scratch):
+    from liveviews.schemas import PRODUCTS, USER_EVENTS
+
+    landing = f"{scratch}/landing"
+    _rows(spark, PRODUCTS, [{"product_id": "p1"}]).write.parquet(f"{scratch}/dims/products.parquet")
+    _rows(spark, USER_EVENTS, [_purchase("e1")]).write.parquet(f"{landing}/a")
+    counts = pipelines.commerce_views_stream(spark, f"{landing}/*", f"{scratch}/dims", scratch)
+    found = {r.view_name: r.row_count for r in counts.collect()}
+    assert found["pageview_metrics"] == 0 and found["product_performance"] == 1 and found["funnel_analysis"] == 1
+    _rows(spark, USER_EVENTS, [_purchase("e2", "product_view")]).write.parquet(f"{landing}/b")
+    pipelines.commerce_views_stream(spark, f"{landing}/*", f"{scratch}/dims", scratch)
+    _rows(spark, PRODUCTS, [{"product_id": "p2"}]).write.mode("append").parquet(f"{scratch}/dims/products.parquet")
+    counts = pipelines.commerce_views_stream(spark, f"{landing}/*", f"{scratch}/dims", scratch)
+    found = {r.view_name: r.row_count for r in counts.collect()}
+    assert found["product_performance"] == 2 and found["product_view_metrics"] == 1
+
+
+def test_sensor_stream_takes_any_first_batch_and_moved_sensors(spark, scratch):
+    from datetime import datetime
+
+    from liveviews.schemas import MAINTENANCE_EVENTS, SENSOR_READINGS, SENSORS
+
+    at = datetime(2025, 3, 4, 10)
+    landing, dims = f"{scratch}/landing", f"{scratch}/dims"
+    reading = {"reading_id": "r1", "reading_type": "temperature", "reading_value": 20.0, "arrival_time": at, "reading_time": at}
+    _rows(spark, SENSORS, [{"sensor_id": "s1", "location_name": "Here"}]).write.parquet(f"{dims}/sensors.parquet")
+    _rows(spark, MAINTENANCE_EVENTS, []).write.parquet(f"{dims}/maintenance_events.parquet")
+    _rows(spark, SENSOR_READINGS, [reading]).write.parquet(f"{landing}/a")  # no sensor: quarantined
+    counts = pipelines.sensor_views_stream(spark, f"{landing}/*", dims, scratch)
+    assert {r.view_name: r.row_count for r in counts.collect()}["current_sensor_status"] == 0
+    assert pipelines.temperature_anomalies_stream(spark, f"{landing}/*", scratch).count() == 0
+    _rows(spark, SENSOR_READINGS, [reading | {"reading_id": "r2", "sensor_id": "s2"}]).write.parquet(f"{landing}/b")
+    pipelines.sensor_views_stream(spark, f"{landing}/*", dims, scratch)
+    _rows(spark, SENSORS, [{"sensor_id": "s2", "location_name": "There"}]).write.mode("append").parquet(f"{dims}/sensors.parquet")
+    counts = pipelines.sensor_views_stream(spark, f"{landing}/*", dims, scratch)
+    found = {r.view_name: r.row_count for r in counts.collect()}
+    assert found["current_sensor_status"] == found["geo_readings"] == found["regional_temperature"] == 1
