@@ -622,9 +622,10 @@ def append_to_alert_log(spark: SparkSession, new_alerts: DataFrame, alerts: Data
     the rules again adds nothing twice."""
     path = f"{table_root(spark, target_dir, 'tables')}/alert_log"
     log = read_latest(spark, path, ALERTS)
-    log = alerts if log is None else log.unionByName(alerts).dropDuplicates(["alert_id"])
-    fresh = new_alerts.join(log.select("alert_id"), "alert_id", "left_anti")
-    write_version(log.unionByName(fresh.select(*ALERTS.fieldNames())), path)
+    if log is not None:  # an alert may have been resolved since it was logged
+        alerts = alerts.unionByName(log.join(alerts.select("alert_id"), "alert_id", "left_anti"))
+    fresh = new_alerts.join(alerts.select("alert_id"), "alert_id", "left_anti")
+    write_version(alerts.unionByName(fresh.select(*ALERTS.fieldNames())), path)
 
 
 def raise_sensor_alerts_job(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -48,3 +48,14 @@ def test_load_dimensions_reports_and_stores_clean_tables(spark, data_root, scrat
         assert row.rows >= row.distinct_keys
     products = read_latest(spark, f"{table_root(spark, scratch, 'tables')}/products", PRODUCTS)
     assert products.count() == report["products"].rows
+
+
+def test_alert_log_takes_later_resolutions(spark, scratch):
+    def alerts(resolved):
+        rows = [tuple({"alert_id": "a1", "is_resolved": resolved}.get(name) for name in ALERTS.fieldNames())]
+        return spark.createDataFrame(rows, ALERTS)
+
+    for resolved in (False, True):
+        sensors.append_to_alert_log(spark, alerts(False).limit(0), alerts(resolved), scratch)
+    log = read_latest(spark, f"{table_root(spark, scratch, 'tables')}/alert_log", ALERTS)
+    assert [r.is_resolved for r in log.collect()] == [True]
