@@ -1,7 +1,7 @@
 """Page texts, URL verdicts and chat texts on small made-up tables."""
 
 from liveviews.llm.chat_format import chat_texts
-from liveviews.llm.html_text import extracted, shared_lines
+from liveviews.llm.html_text import extracted, read_page, shared_lines
 from liveviews.llm.url_filter import judged, likeliest_words
 
 
@@ -17,6 +17,20 @@ def test_article_text(spark):
     assert len(found) == 4 and texts == {1: ("A & B\nOne two three\nCafé", 24), 2: ("", 0), 3: ("", 0)}
 
 
+def test_unwanted_names_hide_no_article():
+    story = "<article class='post tag-search'><div class='entry-header'><h1>Title</h1></div><p>Text</p></article>"
+    pages = {
+        f"<div class='has-sidebar'>Menu {story}</div>": ["Title", "Text"],
+        f"<div class='widget'>Menu {story}</div><p>End</p>": ["Title", "Text"],
+        "<main class='search'><p>Text</p><section id='related-work'>More</section></main>": ["Text", "More"],
+        "<article class='related'>Text</article>": ["Text"],
+        f"{story}<div id='comments'><article>First!</article></div>": ["Title", "Text"],
+        "<main><p>Text</p><div class='comments'><article>First!</article></div></main>": ["Text"],
+        "<div class='big AD'>Buy</div><p>Text <span class='share'>Send</span> on</p>": ["Text on"],
+    }
+    assert {html: read_page("", "", html).lines for html in pages} == pages
+
+
 def test_pages_without_article_lose_the_lines_of_their_neighbour(spark):
     page = "<body><div>My site</div><p>{}</p><p>{}</p><div>All rights reserved</div>"
     rows = [(i, f"http://a.org/n/{i}", page.format(f"Story {i}", f"More {i}")) for i in range(5)]
