@@ -31,6 +31,16 @@ def test_unwanted_names_hide_no_article():
     assert {html: read_page("", "", html).lines for html in pages} == pages
 
 
+def test_unclosed_elements_end_at_the_next_of_their_kind():
+    pages = {
+        "<article><p class='ad'><b>Buy<br><p>Real text</p><p>More</article>": ["Real text", "More"],
+        "<ul><li class='ad'><p><i>Buy<li>One<ul><li>Two</ul></ul>": ["One", "Two"],
+        "<table><tr class='ad'><td><div>Buy<tr><td>One<td>Two</table>": ["One", "Two"],
+        "<div class='ad'><p>Buy<div><p>now</div></div><p>Text": ["Text"],
+    }
+    assert {html: read_page("", "", html).lines for html in pages} == pages
+
+
 def test_pages_without_article_lose_the_lines_of_their_neighbour(spark):
     page = "<body><div>My site</div><p>{}</p><p>{}</p><div>All rights reserved</div>"
     rows = [(i, f"http://a.org/n/{i}", page.format(f"Story {i}", f"More {i}")) for i in range(5)]
