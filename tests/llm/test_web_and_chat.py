@@ -28,7 +28,7 @@ def test_unwanted_names_hide_no_article():
         "<main><p>Text</p><div class='comments'><article>First!</article></div></main>": ["Text"],
         "<div class='big AD'>Buy</div><p>Text <span class='share'>Send</span> on</p>": ["Text on"],
     }
-    assert {html: read_page("", "", html).lines for html in pages} == pages
+    assert {html: read_page(html).lines for html in pages} == pages
 
 
 def test_unclosed_elements_end_at_the_next_of_their_kind():
@@ -38,7 +38,7 @@ def test_unclosed_elements_end_at_the_next_of_their_kind():
         "<table><tr class='ad'><td><div>Buy<tr><td>One<td>Two</table>": ["One", "Two"],
         "<div class='ad'><p>Buy<div><p>now</div></div><p>Text": ["Text"],
     }
-    assert {html: read_page("", "", html).lines for html in pages} == pages
+    assert {html: read_page(html).lines for html in pages} == pages
 
 
 def test_pages_without_article_lose_the_lines_of_their_neighbour(spark):
@@ -55,6 +55,29 @@ def test_pages_without_article_lose_the_lines_of_their_neighbour(spark):
     assert texts[9] == "My site\nAlone\nhere\nAll rights reserved"
 
 
+def test_template_lines_go_whatever_stands_beside_a_page(spark):
+    page = "<body><div>My site</div>{}<div>All rights reserved</div>"
+    story = "<p>Story {}</p>"
+    copies = [(i, f"http://a.org/a/{i}", page.format(story.format("A"))) for i in range(5)]
+    copies += [(i, f"http://a.org/b/{i}", page.format(story.format("B"))) for i in range(5, 9)]
+    marked = [(i, f"http://b.org/{i}", page.format(f"<article>{story.format(i)}</article>")) for i in (20, 22)]
+    beside_marked = (21, "http://b.org/21", page.format(story.format(21)))
+    beside_empty = [(30, "http://c.org/1", page.format("One")), (31, "http://c.org/2", ""), (32, "http://c.org/3", page.format("Two"))]
+    rows = [*copies, *marked, beside_marked, *beside_empty]
+    expected = {i: "Story A" if i < 5 else "Story B" for i in range(9)} | {i: f"Story {i}" for i in (20, 21, 22)}
+    expected |= {30: "One", 31: "", 32: "Two"}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for partitions in (1, 3, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+            found = extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+            assert len(found) == len(rows) and {r.page_id: r.text for r in found} == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_longest_common_lines():
     assert shared_lines(list("xaybzc"), list("abc")) == {1, 3, 5}
     assert shared_lines([], ["a"]) == shared_lines(["a"], []) == set()
