@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by a subspace pigeonhole join.
 
 On the unit sphere a cosine of at least c means a squared distance of at most
-2 - 2c. All vectors are turned by one fixed random rotation, which spreads their
-length evenly, and cut into ``BLOCKS`` low-dimensional blocks. If two vectors
+2 - 2c. All vectors of one length are turned by a fixed random rotation, which spreads
+them evenly, and cut into ``BLOCKS`` low-dimensional blocks. If two vectors
 are that close, they are in at least one block within the block's proportional
 share of the squared distance.
 
@@ -20,6 +20,7 @@ for unclustered vectors of many dimensions most bins do meet.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +35,23 @@ BLOCKS = 4
 SLACK = 1e-5  # for single-precision block distances; pairs are verified in double precision
 
 
+#: Longer vectors are compared as they are: a rotation only spares work, and its matrix grows with the square.
+LONGEST_TURNED = 4096
+
+
+@lru_cache(maxsize=4)
 def rotation(dimensions: int) -> np.ndarray:
     """A fixed random orthogonal matrix."""
     return np.linalg.qr(np.random.default_rng(17).normal(size=(dimensions, dimensions)))[0]
 
 
-def _unit_vectors(column: pa.Array) -> np.ndarray:
+def _turned(column: pa.Array) -> np.ndarray:
+    """Unit vectors of one length, turned."""
     vectors = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     largest = np.abs(vectors).max(axis=1, keepdims=True)  # lengths of tiny and huge vectors stay finite
     vectors = vectors / largest
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors @ rotation(vectors.shape[1]) if vectors.shape[1] <= LONGEST_TURNED else vectors
 
 
 def _spans(dimensions: int) -> list[slice]:
@@ -51,43 +59,50 @@ def _spans(dimensions: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
 
 
-def close_links(classes: DataFrame, dimensions: int, least_cosine: float, part_rows: int) -> DataFrame:
+def close_links(classes: DataFrame, least_cosine: float, part_rows: int) -> DataFrame:
     """``classes(id, size, embedding)`` to ``(id, links, other)``: vectors linked
-    to each class in one comparison, and one of the classes it is reachable from."""
-    spans, turn = _spans(dimensions), rotation(dimensions)
-    budgets = [(2 - 2 * least_cosine) * (s.stop - s.start) / dimensions for s in spans]
+    to each class in one comparison, and one of the classes it is reachable from.
+    Only vectors of the same length meet."""
+
+    def blocks(dimensions: int) -> tuple[list[slice], list[float]]:
+        spans = _spans(dimensions)
+        return spans, [(2 - 2 * least_cosine) * (s.stop - s.start) / dimensions for s in spans]
 
     def bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            turned = _unit_vectors(batch.column("embedding")) @ turn
-            places = [np.floor(turned[:, s.start] / np.sqrt(b + SLACK)) for s, b in zip(spans, budgets)]
-            lists = pa.array(np.stack(places, axis=1).astype(np.int32).tolist(), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "bins"])
+            lengths = batch.column("embedding").value_lengths().to_numpy()
+            for dimensions in np.unique(lengths).tolist():
+                alike = batch if (lengths == dimensions).all() else batch.filter(pa.array(lengths == dimensions))
+                turned = _turned(alike.column("embedding"))
+                places = [np.floor(turned[:, s.start] / np.sqrt(b + SLACK)) for s, b in zip(*blocks(dimensions))]
+                lists = pa.array(np.stack(places, axis=1).astype(np.int32).tolist(), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([*alike.columns, lists], names=[*batch.schema.names, "bins"])
 
     kind = classes.schema["embedding"].dataType.simpleString()
     placed = stored(classes.mapInArrow(bins, f"id long, size long, embedding {kind}, bins array<int>"))
-    homes = placed.select("id", F.posexplode("bins").alias("block", "bin"))
+    dimensions = F.size("embedding").alias("dimensions")
+    homes = placed.select("id", dimensions, F.posexplode("bins").alias("block", "bin"))
     visits = F.explode(
         F.array(*[F.struct((F.col("bin") - n).alias("bin"), F.lit(n == 1).alias("guest")) for n in (0, 1)])
     )
-    # At most BLOCKS * 2 / radius bins exist, whatever the number of vectors.
+    # At most BLOCKS * 2 / radius bins exist for one length, whatever the number of vectors.
     parts = (
-        homes.select("block", visits.alias("at"))
-        .groupBy("block", F.col("at.bin").alias("bin"))
+        homes.select("dimensions", "block", visits.alias("at"))
+        .groupBy("dimensions", "block", F.col("at.bin").alias("bin"))
         .agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"), F.min("at.guest").alias("only_guests"))
         .filter("not only_guests")
-        .select("block", "bin", "parts")
+        .select("dimensions", "block", "bin", "parts")
     )
     visiting = (
-        placed.select("id", "size", "embedding", F.posexplode("bins").alias("block", "bin"))
-        .select("id", "size", "embedding", "block", visits.alias("at"))
-        .select("id", "size", "embedding", "block", "at.bin", "at.guest")
-        .join(F.broadcast(parts), ["block", "bin"])
+        placed.select("id", "size", "embedding", dimensions, F.posexplode("bins").alias("block", "bin"))
+        .select("id", "size", "embedding", "dimensions", "block", visits.alias("at"))
+        .select("id", "size", "embedding", "dimensions", "block", "at.bin", "at.guest")
+        .join(F.broadcast(parts), ["dimensions", "block", "bin"])
         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("meeting", F.xxhash64("block", "bin", F.least("part", "other"), F.greatest("part", "other")))
+        .withColumn("meeting", F.xxhash64("dimensions", "block", "bin", F.least("part", "other"), F.greatest("part", "other")))
         .withColumn("second", F.col("part") > F.col("other"))
         .withColumn("alone", F.col("part") == F.col("other"))
         .select("meeting", "block", "guest", "second", "alone", "id", "size", "embedding")
@@ -99,7 +114,8 @@ def close_links(classes: DataFrame, dimensions: int, least_cosine: float, part_r
                 group.column(c).to_numpy(zero_copy_only=False) for c in ("id", "size", "guest", "second")
             )
             alone, block = group.column("alone")[0].as_py(), group.column("block")[0].as_py()
-            turned = _unit_vectors(group.column("embedding")) @ turn
+            turned = _turned(group.column("embedding"))
+            spans, budgets = blocks(turned.shape[1])
             near = turned[:, spans[block]].astype(np.float32)
             # |x - y|^2 <= b is x.y - |x|^2 / 2 - |y|^2 / 2 >= -b / 2: one matrix product decides.
             half, one = (near * near).sum(axis=1, keepdims=True) / 2, np.ones((len(near), 1), dtype=np.float32)
@@ -148,25 +164,20 @@ def linked_vectors(embeddings: DataFrame, least_cosine: float = 0.9, part_rows:
     Vectors are linked when their cosine is at least ``least_cosine``.
     ``component_id`` is the smallest vec_id reachable by links, itself included,
     and a vector is kept if that is its own. Null and zero vectors, vectors with
-    null or non-finite components and those of another length than the longest
-    link with nothing. One row per input row: repeated rows are linked copies, and
+    null or non-finite components link with nothing, others with vectors of their
+    own length. One row per input row: repeated rows are linked copies, and
     rows without vec_id link like others but name no component. Other columns are
     ignored."""
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    dimensions = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = (F.size("embedding") == dimensions) & finite & F.exists("embedding", lambda x: x != 0)
+    usable = finite & F.exists("embedding", lambda x: x != 0)
     rows = rows.withColumn("id", F.when(usable, F.xxhash64("embedding")))
-    if dimensions < 1:
-        return rows.select(
-            "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
-        )
     classes = stored(
         rows.filter("id is not null")
         .groupBy("id")
         .agg(F.count("*").alias("size"), F.first("embedding").alias("embedding"), F.min("vec_id").alias("first_id"))
     )
-    found = stored(close_links(classes.select("id", "size", "embedding"), dimensions, least_cosine, part_rows))
+    found = stored(close_links(classes.select("id", "size", "embedding"), least_cosine, part_rows))
     labels = component_labels(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     named = (

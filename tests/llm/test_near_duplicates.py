@@ -74,5 +74,15 @@ def test_embedding_links_equal_all_pairs(spark):
         assert all(found[i].n_links == 0 and found[i].kept for i in range(1000, 1000 + len(unusable)))
 
 
+def test_embeddings_link_within_their_length(spark):
+    # Vectors made up for the test; the longest are malformed.
+    rng = np.random.default_rng(2)
+    long, short = rng.normal(size=64).tolist(), rng.normal(size=3).tolist()
+    vectors = [long, [2 * x for x in long], short, [3 * x for x in short], [1.0], [float("nan")] * 65, [1.0] * 66, [1.0] * 5000]
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id int, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in linked_vectors(frame).collect()}
+    assert found == {0: (1, 0, True), 1: (1, 0, False), 2: (1, 2, True), 3: (1, 2, False)} | {i: (0, i, True) for i in range(4, 8)}
+
+
 def test_embeddings_of_an_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id int, embedding array<float>")).count() == 0
