@@ -27,8 +27,11 @@ UNWANTED = (
     "viagra warez xxx"
 ).split()
 LONGEST_WORD = 20
-#: Weight of each of the ``UNWANTED`` words in the unigram model, beside the counted words.
-SEED_COUNT = 5
+#: Least probability of each of the ``UNWANTED`` words in the unigram model. After an unknown stretch it
+#: sets words of four letters or more apart, not shorter ones, which end many harmless names.
+UNWANTED_SHARE = 5e-4
+#: Probability of an unknown stretch, divided by ten for each of its letters.
+UNKNOWN_SHARE = 1e-5
 SMOOTHING = 0.1
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -76,13 +79,16 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 def likeliest_words(name: str, counts: dict[str, int], total: int) -> list[str]:
     """``name`` split into the words of highest joint probability. An unknown
-    stretch counts as one word, the rarer the longer it is."""
+    stretch counts as one word, the rarer the longer it is. Its probability and the
+    least one of ``UNWANTED`` words do not depend on how many words were counted."""
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = []
         for begin in range(max(0, end - LONGEST_WORD), end):
-            count = counts.get(name[begin:end], 10.0 ** (begin - end))
-            options.append((best[begin][0] + math.log(count / total), begin))
+            word = name[begin:end]
+            least = UNWANTED_SHARE if word in UNWANTED else UNKNOWN_SHARE * 10.0 ** (begin - end)
+            share = max(counts[word] / total, least) if word in counts else least
+            options.append((best[begin][0] + math.log(share), begin))
         best.append(max(options))
     words, end = [], len(name)
     while end:
@@ -94,7 +100,7 @@ def likeliest_words(name: str, counts: dict[str, int], total: int) -> list[str]:
 
 def segmented_names(names: DataFrame, words: DataFrame) -> DataFrame:
     """``names(name)`` and ``words(word, n)`` to ``(name, words)``."""
-    total = (words.agg(F.sum("n")).first()[0] or 0) + SEED_COUNT * len(UNWANTED)
+    total = words.agg(F.sum("n")).first()[0] or 0
     begins = F.explode(F.sequence(F.lit(1), F.length("name"))).alias("begin")
     sizes = F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - F.col("begin") + 1))
     parts = (
@@ -110,8 +116,7 @@ def segmented_names(names: DataFrame, words: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for name, pairs in zip(batch.column("name").to_pylist(), batch.column("known").to_pylist()):
-                counts = {w: SEED_COUNT for w in UNWANTED} | {p["word"]: p["n"] for p in pairs or ()}
-                found.append(likeliest_words(name, counts, total))
+                found.append(likeliest_words(name, {p["word"]: p["n"] for p in pairs or ()}, total))
             lists = pa.array(found, pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([batch.column("name"), lists], names=["name", "words"])
 

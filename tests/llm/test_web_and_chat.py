@@ -109,6 +109,14 @@ def test_names_are_split_into_words():
     assert likeliest_words("therapist", counts, 100) == ["therapist"]
 
 
+def test_names_are_split_alike_whatever_the_number_of_words():
+    for total in (100, 10**10):
+        for counts in ({}, {"bets": 1, "casino": 1}):
+            assert likeliest_words("qzkvbets", counts, total) == ["qzkv", "bets"]
+            assert likeliest_words("qzkvcasino", counts, total) == ["qzkv", "casino"]
+        assert likeliest_words("sussex", {}, total) == ["sussex"]
+
+
 def test_snapshots_of_conversations_are_collapsed(spark):
     # Turns made up for the test.
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "hello"), (2, 1, "assistant", "hello")]
