@@ -37,11 +37,13 @@ def trailing_sums(
     lookback: str | int,
     include_end: bool = False,
     bucket: str | int = "1 hour",
+    kind: str = PREFIX_TYPE,
 ) -> DataFrame:
     """``df`` with, per row, ``<name>`` = exact sum of ``values[name]`` over the
     key's rows with time in ``[t - lookback, t)`` (or ``(t - lookback, t]`` with
     ``include_end``). A value that is NULL adds nothing; use a count value
-    (``F.lit(1)`` or ``F.when(x.isNotNull(), 1)``) to count rows."""
+    (``F.lit(1)`` or ``F.when(x.isNotNull(), 1)``) to count rows. ``kind`` is the
+    decimal type of values and sums; whole numbers may take ``decimal(38,0)``."""
     width = parse_duration(bucket)
     span = parse_duration(lookback)
     names = list(values)
@@ -50,7 +52,7 @@ def trailing_sums(
     data = df.select(
         F.col(key).alias("__k"),
         t.alias("__t"),
-        *[values[n].cast(PREFIX_TYPE).alias(n) for n in names],
+        *[values[n].cast(kind).alias(n) for n in names],
     )
     # Query points: P(t) and P(t - span); shifted by one microsecond when the
     # range ends at t inclusive (then P counts rows at or before the point).
@@ -63,30 +65,30 @@ def trailing_sums(
     # Offset of a bucket = exact sum of all earlier buckets of its key. The
     # window runs over one row per bucket (data or queried), not per data row.
     data_buckets = data.select("__k", floor_micros(F.col("__t"), width).alias("__b"), *names)
-    point_buckets = points.select("__k", floor_micros(F.col("__x"), width).alias("__b"), *[F.lit(0).cast(PREFIX_TYPE).alias(n) for n in names])
+    point_buckets = points.select("__k", floor_micros(F.col("__x"), width).alias("__b"), *[F.lit(0).cast(kind).alias(n) for n in names])
     totals = data_buckets.unionByName(point_buckets).groupBy("__k", "__b").agg(*[F.sum(n).alias(n) for n in names])
     earlier = Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offset_of = totals.select(
-        "__k", "__b", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).cast(PREFIX_TYPE).alias(f"__off_{n}") for n in names]
+        "__k", "__b", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).cast(kind).alias(f"__off_{n}") for n in names]
     )
 
     # Running sums inside each (key, bucket): points sort before rows at the same time.
     rows = data.select("__k", F.col("__t").alias("__x"), F.lit(1).alias("__kind"), F.lit(None).cast("string").alias("__id"),
                        F.lit(0).alias("__side"), *names)
     pts = points.select("__k", "__x", F.lit(0).alias("__kind"), F.col("__id").cast("string"), "__side",
-                        *[F.lit(None).cast(PREFIX_TYPE).alias(n) for n in names])
+                        *[F.lit(None).cast(kind).alias(n) for n in names])
     merged = rows.unionByName(pts).withColumn("__b", floor_micros(F.col("__x"), width))
     running = Window.partitionBy("__k", "__b").orderBy("__x", "__kind").rowsBetween(Window.unboundedPreceding, 0)
     at_points = merged.select(
-        "__k", "__b", "__id", "__side", "__kind", *[F.coalesce(F.sum(n).over(running), F.lit(0)).cast(PREFIX_TYPE).alias(f"__run_{n}") for n in names]
+        "__k", "__b", "__id", "__side", "__kind", *[F.coalesce(F.sum(n).over(running), F.lit(0)).cast(kind).alias(f"__run_{n}") for n in names]
     ).filter(F.col("__kind") == 0)
     valued = at_points.join(offset_of, ["__k", "__b"], "left").select(
-        "__id", "__side", *[(F.col(f"__off_{n}") + F.col(f"__run_{n}")).cast(PREFIX_TYPE).alias(f"__p_{n}") for n in names]
+        "__id", "__side", *[(F.col(f"__off_{n}") + F.col(f"__run_{n}")).cast(kind).alias(f"__p_{n}") for n in names]
     )
     at_end = F.col("__side") == F.lit(1)
     ends = valued.groupBy("__id").agg(
-        *[F.sum(F.when(at_end, F.col(f"__p_{n}"))).cast(PREFIX_TYPE).alias(f"__hi_{n}") for n in names],
-        *[F.sum(F.when(~at_end, F.col(f"__p_{n}"))).cast(PREFIX_TYPE).alias(f"__lo_{n}") for n in names],
+        *[F.sum(F.when(at_end, F.col(f"__p_{n}"))).cast(kind).alias(f"__hi_{n}") for n in names],
+        *[F.sum(F.when(~at_end, F.col(f"__p_{n}"))).cast(kind).alias(f"__lo_{n}") for n in names],
     )
     sums = ends.select("__id", *[(F.col(f"__hi_{n}") - F.col(f"__lo_{n}")).alias(n) for n in names])
     return df.join(sums.withColumnRenamed("__id", row_id), row_id, "left")

@@ -466,26 +466,47 @@ def temperature_rolling_zscore(readings: DataFrame, lookback: str = "24 hours")
 
     Count, sum and sum of squares over ``[t - lookback, t)`` come from exact
     prefix sums (:func:`liveviews.operators.prefix.trailing_sums`), so no task
-    holds more than an hour of one sensor."""
+    holds more than an hour of one sensor. Values keep 18 fraction digits: each is
+    the sum of two whole numbers, of billionths and of billionths of those, whose
+    squares and product are summed exactly."""
     temps = readings.filter(_is_temperature()).select("reading_id", "sensor_id", "reading_time", "reading_value")
     v = F.col("reading_value")
+    exact = v.cast("decimal(36,18)")
+    high = exact.cast("decimal(27,9)")
+    billion = F.lit(10**9).cast("decimal(10,0)")
+    split = temps.withColumn("__a", (high * billion).cast("decimal(28,0)")).withColumn(
+        "__b", ((exact - high).cast("decimal(18,18)") * (billion * billion).cast("decimal(19,0)")).cast("decimal(10,0)")
+    )
+    a, b = F.col("__a"), F.col("__b")
     sums = trailing_sums(
-        temps,
+        split,
         "sensor_id",
         "reading_time",
         "reading_id",
         {
             "__n": F.when(v.isNotNull(), F.lit(1)),
-            "__s1": v,
-            "__s2": v.cast("decimal(20,6)") * v.cast("decimal(20,6)"),
+            "__sa": a,
+            "__sb": b,
+            "__saa": a * a,
+            "__sab": a * b,
+            "__sbb": b * b,
         },
         lookback,
+        kind="decimal(38,0)",
     )
     n = F.col("__n").cast("long")
-    s1 = F.col("__s1").cast("double")
-    # n * sum(x^2) - sum(x)^2 in decimals: exactly 0 for a constant baseline.
-    total, squares = F.col("__s1").try_cast("decimal(16,6)"), F.col("__s2").try_cast("decimal(26,9)")
-    spread = (squares * n.cast("decimal(10,0)") - total * total).cast("double")
+    s1 = F.col("__sa").cast("double") / F.lit(1e9) + F.col("__sb").cast("double") / F.lit(1e18)
+
+    def spread_of(products: str, x: str, y: str) -> Column:
+        """n * sum(x * y) - sum(x) * sum(y) in whole numbers: exactly 0 for a constant baseline."""
+        scaled = F.try_multiply(F.col(products), n.cast("decimal(10,0)"))
+        return F.try_subtract(scaled, F.try_multiply(F.col(x), F.col(y))).cast("double")
+
+    spread = (
+        spread_of("__saa", "__sa", "__sa") / F.lit(1e18)
+        + spread_of("__sab", "__sa", "__sb") * F.lit(2e-27)
+        + spread_of("__sbb", "__sb", "__sb") / F.lit(1e36)
+    )
     var = spread / (n * (n - F.lit(1)))
     stats = sums.select(
         "reading_id", "sensor_id", "reading_time", "reading_value",

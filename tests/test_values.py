@@ -1,6 +1,8 @@
 """Payload reads, sums and means on values that are easy to get wrong."""
 
 import math
+import statistics
+from decimal import Decimal
 
 from liveviews.functions.numeric import exact_mean, exact_sum
 from liveviews.functions.payload import json_integer, json_number
@@ -45,7 +47,21 @@ def test_event_numbers_are_digits_only(spark):
 
 
 def test_a_constant_baseline_has_no_deviation(spark):
-    rows = [(f"r{i}", "s", "temperature", 20.1 if i < 12 else 35.0, f"2025-03-03 {i:02d}:00:00") for i in range(13)]
+    rows = [
+        (f"{stuck} {i}", f"{stuck}", "temperature", stuck if i < 12 else 35.0, f"2025-03-03 {i:02d}:00:00")
+        for stuck in (20.1, 20.1234567, -20.123456789012345)
+        for i in range(13)
+    ]
     frame = spark.createDataFrame(rows, "reading_id string, sensor_id string, reading_type string, reading_value double, t string")
     scored = temperature_rolling_zscore(frame.withColumn("reading_time", F.col("t").cast("timestamp_ntz"))).collect()
     assert all(r.baseline_stddev in (None, 0.0) and r.zscore is None for r in scored)
+
+
+def test_deviations_keep_small_digits(spark):
+    values = [20.1234567, 20.1234569, 20.12345670001, 1000.5, 3.0]
+    rows = [(f"r{i}", "s", "temperature", v, f"2025-03-03 {i:02d}:00:00") for i, v in enumerate(values)]
+    frame = spark.createDataFrame(rows, "reading_id string, sensor_id string, reading_type string, reading_value double, t string")
+    scored = temperature_rolling_zscore(frame.withColumn("reading_time", F.col("t").cast("timestamp_ntz"))).collect()
+    found = {r.reading_id: r.baseline_stddev for r in scored}
+    for i in range(2, 5):
+        assert math.isclose(found[f"r{i}"], statistics.stdev(map(Decimal, map(str, values[:i]))), rel_tol=1e-9)
