@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sums of money and measurements are taken in this exact decimal type, so the
-# result does not depend on row order or partitioning, then returned as double.
-EXACT_SUM_TYPE = "decimal(38,9)"
+# Sums of money and measurements are taken in two parts, so that the result
+# depends neither on row order nor on partitioning: the first nine fraction
+# digits of ordinary values in an exact decimal, and whatever that leaves (further
+# digits, NaN, infinities and values from EXACT_BELOW on) as doubles.
+EXACT_TYPE = "decimal(24,9)"
+EXACT_BELOW = 1e15
 
 
 def _col(c: Column | str) -> Column:
@@ -22,15 +25,40 @@ def safe_ratio(numerator: Column | str, denominator: Column | str, default: floa
     return ratio if default is None else F.coalesce(ratio, F.lit(float(default)))
 
 
-def exact_sum(value: Column | str) -> Column:
-    """Sum of a double column; NULL when every value is NULL. It is exact, and so
-    independent of row order, when the decimal type holds every value as it is.
-    A group with NaN, very large values or more fraction digits gets the sum of
-    its doubles."""
+def _parts(value: Column | str) -> tuple[Column, Column]:
     v = _col(value)
-    exact = v.try_cast(EXACT_SUM_TYPE)
-    lossy = F.max(v.isNotNull() & ~F.coalesce(exact.cast("double") == v, F.lit(False)))
-    return F.when(lossy, F.sum(v)).otherwise(F.try_sum(exact).cast("double"))
+    ordinary = F.abs(v) < F.lit(EXACT_BELOW)
+    whole = F.when(ordinary, v.cast(EXACT_TYPE)).when(v.isNotNull(), F.lit(0).cast(EXACT_TYPE))
+    return whole, v - whole.cast("double")
+
+
+def partial_sum(value: Column | str, name: str) -> list[Column]:
+    """Aggregates ``name`` and ``name_rest``, which :func:`total_sum` adds up over further groups."""
+    whole, rest = _parts(value)
+    return [F.sum(whole).alias(name), F.sum(rest).alias(f"{name}_rest")]
+
+
+def total_sum(name: str, where: Column | None = None) -> Column:
+    """Sum over groups of a :func:`partial_sum`, of those ``where`` holds if given."""
+    whole, rest = F.col(name), F.col(f"{name}_rest")
+    if where is not None:
+        whole, rest = F.when(where, whole), F.when(where, rest)
+    return F.sum(whole).cast("double") + F.sum(rest)
+
+
+def exact_sum(value: Column | str, window=None) -> Column:
+    """Sum of a double column, as an aggregate or over ``window``; NULL when every value is NULL."""
+    sums = [F.sum(part) for part in _parts(value)]
+    whole, rest = [s.over(window) for s in sums] if window is not None else sums
+    return whole.cast("double") + rest
+
+
+def exact_difference(a: Column, b: Column) -> Column:
+    """``a - b`` of two doubles, by their decimal digits where both are ordinary
+    values, so that it has no rounding error of the size of ``a``."""
+    ordinary = (F.abs(a) < F.lit(EXACT_BELOW)) & (F.abs(b) < F.lit(EXACT_BELOW))
+    digits = "decimal(33,18)"
+    return F.when(ordinary, (a.cast(digits) - b.cast(digits)).cast("double")).otherwise(a - b)
 
 
 def exact_mean(value: Column | str) -> Column:

@@ -1,17 +1,14 @@
-"""Trailing-frame statistics per key, split by time buckets.
+"""Frames over the rows before each row of a key, split by row number.
 
 A plain ``Window.partitionBy(key)`` sends all rows of a key to one task; a
-sensor holding a third of all readings would then serialize the job. Here the
-window partition is ``(key, bucket)`` and each bucket receives, as read-only
-context, exactly the earlier rows its first rows need:
-
-* a row frame of the ``n`` preceding rows needs the last ``n`` rows before the
-  bucket, which are always among the last ``n`` rows of earlier buckets
-  ("tails", at most ``n`` per key and bucket); buckets narrow for keys with
-  very many rows per day.
-
-Range frames (sums over a trailing span of time) use prefix sums instead; see
-:mod:`liveviews.operators.prefix`.
+sensor holding a third of all readings would then serialize the job. Here every
+row first gets its number within the key: its place in its hour plus the rows
+of earlier hours, of which there is one count per hour. The numbers cut a key
+into blocks of equal size, and each block also receives, as read-only context,
+the last rows of the block before it. However rows are spread over time, each is
+copied once at most.
+
+Frames over a span of time use :mod:`liveviews.operators.ranges`.
 """
 
 from __future__ import annotations
@@ -21,62 +18,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liveviews.functions.time import floor_micros, parse_duration, to_micros
+from liveviews.functions.time import hour_of
 
 BUCKET = "__bucket"
 CONTEXT = "__context"
-WIDTH = "__width"
-
-
-def with_row_context(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    n: int,
-    bucket: str | int = "1 day",
-    fine_bucket: str | int = "1 hour",
-    max_rows_per_bucket: int = 1_000_000,
-) -> DataFrame:
-    """Rows of ``df`` (``__context`` false) plus, for every non-empty
-    ``(key, bucket)``, copies of the ``n`` rows of the same key preceding the
-    bucket (``__context`` true). ``order[0]`` must be the time column.
-
-    Buckets are ``bucket`` wide, or ``fine_bucket`` wide for a key that has
-    more than ``max_rows_per_bucket`` rows in some ``bucket``, so even a key
-    holding a large share of all rows is spread over many tasks."""
-    coarse, fine = parse_duration(bucket), parse_duration(fine_bucket)
-    t = to_micros(order[0])
-    per_key = (
-        df.groupBy(key, floor_micros(t, coarse).alias("__b"))
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .groupBy(key)
-        .agg(F.max("__n").alias("__peak"))
-        .select(key, F.when(F.col("__peak") > F.lit(max_rows_per_bucket), F.lit(fine)).otherwise(F.lit(coarse)).alias(WIDTH))
-    )
-    own = (
-        df.join(per_key, key, "inner")
-        .withColumn(BUCKET, floor_micros(t, F.col(WIDTH)))
-        .withColumn(CONTEXT, F.lit(False))
-    )
 
-    newest_first = [F.col(c).desc() for c in order]
-    tail_rank = Window.partitionBy(key, BUCKET).orderBy(*newest_first)
-    tails = own.withColumn("__r", F.row_number().over(tail_rank)).filter(F.col("__r") <= n).drop("__r")
 
-    # A tail row is context for the later buckets up to the one holding the
-    # n-th tail row after it (or up to the key's last bucket).
-    later = Window.partitionBy(key).orderBy(*[F.col(c) for c in order])
-    last_bucket = own.groupBy(key).agg(F.max(BUCKET).alias("__last"))
-    reach = tails.withColumn("__reach", F.lead(BUCKET, n).over(later)).join(last_bucket, key)
-    reach_end = F.coalesce(F.col("__reach"), F.col("__last"))
-    first_target = F.col(BUCKET) + F.col(WIDTH)
-    targets = F.when(first_target <= reach_end, F.sequence(first_target, reach_end, F.col(WIDTH))).otherwise(
-        F.array().cast("array<bigint>")
+def numbered(df: DataFrame, key: str, order: Sequence[str], name: str = "__number") -> DataFrame:
+    """``df`` with each row's number within its key, from 0, in ``order``, whose
+    first column is a time. Rows without a key or time are dropped."""
+    rows = df.withColumn("__hour", hour_of(order[0])).filter(F.col(key).isNotNull() & F.col("__hour").isNotNull())
+    counts = rows.groupBy(key, "__hour").agg(F.count(F.lit(1)).alias("__rows"))
+    earlier = Window.partitionBy(key).orderBy("__hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(key, "__hour", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
+    place = F.row_number().over(Window.partitionBy(key, "__hour").orderBy(*order))
+    placed = rows.withColumn("__place", place).join(offsets, [key, "__hour"])
+    number = F.col("__before") + F.col("__place") - F.lit(1)
+    return placed.withColumn(name, number).drop("__hour", "__place", "__before")
+
+
+def with_row_context(df: DataFrame, key: str, order: Sequence[str], n: int, max_rows_per_bucket: int = 100_000) -> DataFrame:
+    """Rows of ``df`` (``__context`` false) in blocks of a key, plus, for every
+    block, copies of the ``n`` rows before it (``__context`` true)."""
+    if n > max_rows_per_bucket:
+        raise ValueError("a block must hold the whole context of the next one")
+    size = F.lit(max_rows_per_bucket)
+    block = F.floor(F.col("__number") / size)
+    into_next = F.pmod(F.col("__number"), size) >= size - F.lit(n)
+    copies = F.when(into_next, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    spread = numbered(df, key, order).withColumn("__copy", F.explode(copies))
+    return (
+        spread.withColumn(BUCKET, block + F.col("__copy"))
+        .withColumn(CONTEXT, F.col("__copy") == 1)
+        .drop("__number", "__copy")
     )
-    context = reach.withColumn(BUCKET, F.explode(targets)).drop("__reach", "__last")
-    buckets = own.select(key, BUCKET).distinct()
-    context = context.join(buckets, [key, BUCKET], "left_semi").withColumn(CONTEXT, F.lit(True))
-    return own.unionByName(context).drop(WIDTH)
 
 
 def bucket_window(key: str, order: Sequence[Column | str]) -> Window:

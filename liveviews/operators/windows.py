@@ -1,4 +1,4 @@
-"""Tumbling, hopping and cumulating windows on ``timestamp_ntz`` time.
+"""Tumbling and hopping windows on ``timestamp_ntz`` time.
 
 Windows are epoch-aligned and half-open, ``[start, start + size)``. Hopping
 windows are built from panes (one slide long): callers aggregate per pane
@@ -9,10 +9,10 @@ aggregates instead of raw events.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liveviews.functions.time import add_micros, floor_time, micros_between, parse_duration
+from liveviews.functions.time import add_micros, floor_time, parse_duration
 
 
 def tumble_start(ts: Column | str, size: str | int) -> Column:
@@ -45,21 +45,22 @@ def expand_to_windows(
     return out.drop("__k")
 
 
-def cumulative_windows(
-    df: DataFrame,
-    pane_col: str,
-    size: str | int,
-    step: str | int,
-    start_col: str = "window_start",
-    end_col: str = "window_end",
+def distinct_changes(
+    df: DataFrame, member: str, pane_col: str, size: str | int, slide: str | int, start_col: str = "window_start"
 ) -> DataFrame:
-    """Copy each row (keyed by its step-aligned pane start) into the growing
-    windows ``[day_start, day_start + k * step)`` that contain it, k = 1..size/step."""
-    size_us, step_us = parse_duration(size), parse_duration(step)
-    n = size_us // step_us
-    out = df.withColumn(start_col, floor_time(F.col(pane_col), size_us))
-    # Pane index within its period: the pane is inside every window whose end passes it.
-    first_k = micros_between(start_col, pane_col) / F.lit(step_us) + F.lit(1)
-    out = out.withColumn("__k", F.explode(F.sequence(first_k.cast("int"), F.lit(n))))
-    out = out.withColumn(end_col, add_micros(F.col(start_col), F.col("__k").cast("long") * F.lit(step_us)))
-    return out.drop("__k")
+    """How the number of distinct members changes from one hopping window to the
+    next: rows ``(start_col, change)`` whose running sum up to a window start is
+    the number of distinct members in that window.
+
+    A member seen in some panes lies in all windows that start from
+    ``size - slide`` before a pane up to the pane. Stretches of neighbouring panes
+    are united by letting each begin after the previous one ends, so a member adds
+    one row where it comes and one where it goes, and no row per window."""
+    size_us, slide_us = parse_duration(size), parse_duration(slide)
+    seen = df.filter(F.col(member).isNotNull()).select(member, F.col(pane_col).alias("__p")).distinct()
+    previous = F.lag("__p").over(Window.partitionBy(member).orderBy("__p"))
+    gone = add_micros("__p", F.lit(slide_us))
+    comes = F.greatest(add_micros("__p", F.lit(slide_us - size_us)), add_micros(previous, F.lit(slide_us)))
+    steps = seen.select(comes.alias("__comes"), gone.alias("__gone"))
+    changes = [F.struct(F.col(at).alias(start_col), F.lit(by).cast("long").alias("change")) for at, by in (("__comes", 1), ("__gone", -1))]
+    return steps.select(F.inline(F.array(*changes)))

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liveviews.functions.numeric import EXACT_SUM_TYPE
+from liveviews.functions.numeric import exact_sum
 from liveviews.functions.time import MICROS_PER_SECOND, floor_micros, from_micros, to_micros, wall_clock
 from liveviews.operators.joins import asof_join
 from liveviews.operators.latest import latest_per_key
@@ -191,7 +191,7 @@ def product_price_at_purchase(events: DataFrame, products: DataFrame, changes: D
     return priced.groupBy(F.to_date("event_time").alias("day"), "product_id").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.count("price_then").alias("priced_purchases"),
-        F.sum(F.col("price_then").cast(EXACT_SUM_TYPE)).cast("double").alias("revenue_at_purchase_price"),
+        exact_sum("price_then").alias("revenue_at_purchase_price"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liveviews.functions.numeric import EXACT_SUM_TYPE, safe_ratio
+from liveviews.functions.numeric import exact_sum, partial_sum, safe_ratio, total_sum
 from liveviews.functions.payload import json_integer, json_number, json_scalar_text
 from liveviews.functions.time import (
     MICROS_PER_HOUR,
@@ -29,7 +29,7 @@ from liveviews.operators.components import connected_components
 from liveviews.operators.funnel import STAGES, count_reached, stage_flags
 from liveviews.operators.joins import interval_join
 from liveviews.operators.latest import top_k_per_group
-from liveviews.operators.windows import expand_to_windows, tumble_start
+from liveviews.operators.windows import distinct_changes, expand_to_windows, pane_start, tumble_start
 from liveviews.sources.current import load_current_events
 from liveviews.sources.tables import read_table
 
@@ -135,26 +135,45 @@ def funnel_analysis(events: DataFrame) -> DataFrame:
 def _purchase_windows(
     events: DataFrame, delay_micros: int, size: str = "1 hour", slide: str = "5 minutes"
 ) -> DataFrame:
-    """Purchases copied into every hopping window of (shifted) event time."""
+    """Purchases, distinct buyers, revenue and items per hopping window of
+    (shifted) event time. Purchases are summed per slide before they are copied
+    into windows. Buyers are counted by where they come and go; the running sum
+    over window starts sees one row per slide of time (105,120 a year)."""
     purchases = events.filter(_type_is("purchase")).select(
-        "event_id",
         "user_id",
-        amount().cast(EXACT_SUM_TYPE).alias("amount"),
+        amount().alias("amount"),
         item_count().alias("items"),
-        floor_time(shift("event_time", -delay_micros), parse_duration(slide)).alias("pane"),
+        pane_start(shift("event_time", -delay_micros), slide).alias("pane"),
+    )
+    panes = purchases.groupBy("pane").agg(
+        F.count(F.lit(1)).alias("purchases"), *partial_sum("amount", "revenue"), F.sum("items").alias("items")
+    )
+    changes = distinct_changes(purchases, "user_id", "pane", size, slide)
+    copied = expand_to_windows(panes, "pane", size, slide).drop("pane", "window_end")
+    windows = copied.unionByName(changes, allowMissingColumns=True).groupBy("window_start").agg(
+        F.sum("purchases").alias("purchases"),
+        total_sum("revenue").alias("revenue"),
+        F.sum("items").cast("long").alias("items"),
+        F.sum("change").alias("change"),
+    )
+    buyers = F.coalesce(F.sum("change").over(Window.orderBy("window_start")), F.lit(0))
+    return (
+        windows.withColumn("buyers", buyers)
+        .filter(F.col("purchases").isNotNull())
+        .withColumn("window_end", add_micros("window_start", F.lit(parse_duration(size))))
     )
-    return expand_to_windows(purchases, "pane", size, slide)
 
 
 def revenue_tracker(events: DataFrame, delay_micros: int = COMMERCE_DELAY_MICROS) -> DataFrame:
     """Purchases, customers, revenue and items per 1-hour window sliding by
     5 minutes on the shifted time."""
-    windows = _purchase_windows(events, delay_micros)
-    return windows.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("purchase_count"),
-        F.count_distinct("user_id").alias("unique_customers"),
-        F.sum("amount").cast("double").alias("total_revenue"),
-        F.sum("items").cast("long").alias("items_sold"),
+    return _purchase_windows(events, delay_micros).select(
+        "window_start",
+        "window_end",
+        F.col("purchases").alias("purchase_count"),
+        F.col("buyers").alias("unique_customers"),
+        F.col("revenue").alias("total_revenue"),
+        F.col("items").alias("items_sold"),
     )
 
 
@@ -260,11 +279,12 @@ def hourly_funnel(events: DataFrame) -> DataFrame:
 
 def revenue_by_event_time(events: DataFrame) -> DataFrame:
     """Buyers, purchases and revenue per 1-hour window sliding by 5 minutes on raw time."""
-    windows = _purchase_windows(events, 0)
-    return windows.groupBy("window_start", "window_end").agg(
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count(F.lit(1)).alias("purchase_count"),
-        F.sum("amount").cast("double").alias("revenue"),
+    return _purchase_windows(events, 0).select(
+        "window_start",
+        "window_end",
+        F.col("buyers").alias("unique_users"),
+        F.col("purchases").alias("purchase_count"),
+        "revenue",
     )
 
 
@@ -299,13 +319,13 @@ def referrer_attribution(events: DataFrame) -> DataFrame:
         .agg(
             F.min_by("referrer_url", F.struct("event_time", "event_id")).alias("entry_referrer"),
             F.bool_or(_type_is("purchase")).alias("purchased"),
-            F.sum(F.when(_type_is("purchase"), amount().cast(EXACT_SUM_TYPE))).alias("revenue"),
+            *partial_sum(F.when(_type_is("purchase"), amount()), "revenue"),
         )
     )
     out = sessions.groupBy("entry_referrer").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("purchased").alias("purchasing_sessions"),
-        F.sum("revenue").cast("double").alias("revenue"),
+        total_sum("revenue").alias("revenue"),
     )
     return out.withColumn("conversion_rate", safe_ratio("purchasing_sessions", "sessions"))
 
@@ -316,7 +336,7 @@ def daily_commerce_kpis(events: DataFrame) -> DataFrame:
     per_session = dated.groupBy("day", "session_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(_type_is("purchase")).alias("purchases"),
-        F.sum(F.when(_type_is("purchase"), amount().cast(EXACT_SUM_TYPE))).alias("revenue"),
+        *partial_sum(F.when(_type_is("purchase"), amount()), "revenue"),
         F.bool_or(_type_is("purchase")).alias("bought"),
         F.bool_or(_type_is("pageview")).alias("viewed"),
     )
@@ -325,7 +345,7 @@ def daily_commerce_kpis(events: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("events"),
         F.count("session_id").alias("sessions"),
         F.sum("purchases").cast("long").alias("purchases"),
-        F.sum("revenue").cast("double").alias("revenue"),
+        total_sum("revenue").alias("revenue"),
         F.count_if(has_session & F.col("bought")).alias("buying_sessions"),
         F.count_if(has_session & F.col("viewed")).alias("viewing_sessions"),
     )
@@ -350,14 +370,14 @@ def category_daily_revenue(events: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy(F.to_date("event_time").alias("day"), "product_id")
         .agg(
             F.count(F.lit(1)).alias("purchases"),
-            F.sum(amount().cast(EXACT_SUM_TYPE)).alias("revenue"),
+            *partial_sum(amount(), "revenue"),
             F.sum(item_count()).alias("items"),
         )
     )
     joined = per_product.join(products.select("product_id", "category"), "product_id", "inner")
     return joined.groupBy("day", "category").agg(
         F.sum("purchases").cast("long").alias("purchases"),
-        F.sum("revenue").cast("double").alias("revenue"),
+        total_sum("revenue").alias("revenue"),
         F.sum("items").cast("long").alias("items"),
     )
 
@@ -450,18 +470,18 @@ def cumulative_daily_revenue(events: DataFrame) -> DataFrame:
     hourly = (
         events.filter(_type_is("purchase"))
         .groupBy(hour_of("event_time").alias("pane"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(amount().cast(EXACT_SUM_TYPE)).alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("n"), *partial_sum(amount(), "revenue"))
     )
     day_start = floor_time("pane", 24 * MICROS_PER_HOUR)
     pane_index = (micros_between(day_start, "pane") / F.lit(MICROS_PER_HOUR) + F.lit(1)).cast("int")
     expanded = hourly.select(
-        day_start.alias("window_start"), pane_index.alias("first_k"), "n", "revenue",
+        day_start.alias("window_start"), pane_index.alias("first_k"), "n", "revenue", "revenue_rest",
         F.explode(F.sequence(F.lit(1), F.lit(24))).alias("k"),
     )
     inside = F.col("k") >= F.col("first_k")
     out = expanded.groupBy("window_start", "k").agg(
         F.sum(F.when(inside, F.col("n")).otherwise(F.lit(0))).cast("long").alias("purchase_count"),
-        F.sum(F.when(inside, F.col("revenue"))).cast("double").alias("revenue"),
+        total_sum("revenue", inside).alias("revenue"),
     )
     return out.select(
         "window_start",
@@ -590,13 +610,13 @@ def user_features(events: DataFrame, users: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("event_count"),
             F.count_distinct("session_id").alias("session_count"),
             F.count_if(is_purchase).alias("purchase_count"),
-            F.sum(paid.cast(EXACT_SUM_TYPE)).alias("spent"),
+            exact_sum(paid).alias("spent"),
             F.count(paid).alias("paid_orders"),
             F.max("event_time").alias("last_event_time"),
         )
     )
     joined = users.select("user_id", "country", "device_type").join(stats, "user_id", "left")
-    spent = F.col("spent").cast("double")
+    spent = F.col("spent")
     return joined.select(
         "user_id",
         "country",
@@ -647,7 +667,7 @@ def product_daily_revenue(events: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_id", F.to_date("event_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("purchases"),
-            F.sum(amount().cast(EXACT_SUM_TYPE)).cast("double").alias("revenue"),
+            exact_sum(amount()).alias("revenue"),
             F.sum(item_count()).cast("long").alias("items"),
         )
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liveviews.functions.numeric import EXACT_SUM_TYPE, exact_mean, one_decimal
+from liveviews.functions.numeric import exact_mean, exact_sum, one_decimal, partial_sum, total_sum
 from liveviews.functions.payload import json_number
 from liveviews.functions.time import (
     MICROS_PER_DAY,
@@ -27,7 +27,7 @@ from liveviews.functions.time import (
 )
 from liveviews.operators.joins import asof_join
 from liveviews.operators.latest import latest_per_key
-from liveviews.operators.prefix import trailing_sums
+from liveviews.operators.ranges import trailing_statistics
 from liveviews.operators.trailing import bucket_window, own_rows, with_row_context
 from liveviews.operators.windows import expand_to_windows, pane_start
 from liveviews.schemas import ALERTS
@@ -126,15 +126,13 @@ def sensor_hour_temperature_sums(readings: DataFrame) -> DataFrame:
     return (
         readings.filter(_is_temperature())
         .groupBy("sensor_id", hour_of("reading_time").alias("hour"))
-        .agg(F.sum(v.cast(EXACT_SUM_TYPE)).alias("s"), F.count(v).alias("n"))
+        .agg(*partial_sum(v, "s"), F.count(v).alias("n"))
     )
 
 
 def regional_from_sums(sums: DataFrame, sensors: DataFrame) -> DataFrame:
     placed = sums.join(sensors.select("sensor_id", "location_name"), "sensor_id", "inner")
-    return placed.groupBy("location_name", "hour").agg(
-        (F.sum("s").cast("double") / F.sum("n")).alias("avg_temp")
-    )
+    return placed.groupBy("location_name", "hour").agg((total_sum("s") / F.sum("n")).alias("avg_temp"))
 
 
 def regional_temperature(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -159,10 +157,10 @@ def battery_level_trends(
     b = F.col("battery_level")
     panes = readings.groupBy(
         "sensor_id", pane_start(shift("reading_time", -delay_micros), slide).alias("pane")
-    ).agg(F.sum(b.cast(EXACT_SUM_TYPE)).alias("s"), F.count(b).alias("n"), F.min(b).alias("lo"), F.max(b).alias("hi"))
+    ).agg(*partial_sum(b, "s"), F.count(b).alias("n"), F.min(b).alias("lo"), F.max(b).alias("hi"))
     windows = expand_to_windows(panes, "pane", size, slide)
     out = windows.groupBy("window_start", "window_end", "sensor_id").agg(
-        (F.sum("s").cast("double") / F.sum("n")).alias("avg_battery"),
+        (total_sum("s") / F.sum("n")).alias("avg_battery"),
         F.min("lo").alias("min_battery"),
         F.max("hi").alias("max_battery"),
     )
@@ -178,7 +176,7 @@ def temperature_anomalies(readings: DataFrame, lookback_rows: int = 24, threshol
     v = F.col("reading_value")
     stats = framed.select(
         "*",
-        (F.sum(v.cast(EXACT_SUM_TYPE)).over(w).cast("double") / F.count(v).over(w)).alias("avg_temp"),
+        (exact_sum(v, w) / F.count(v).over(w)).alias("avg_temp"),
         F.min(v).over(w).alias("min_temp"),
         F.max(v).over(w).alias("max_temp"),
     )
@@ -407,7 +405,7 @@ def air_quality_hourly_by_location(readings: DataFrame, sensors: DataFrame) -> D
         .groupBy("sensor_id", hour_of("reading_time").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(v.cast(EXACT_SUM_TYPE)).alias("s"),
+            *partial_sum(v, "s"),
             F.count(v).alias("nv"),
             F.max(v).alias("hi"),
         )
@@ -416,7 +414,7 @@ def air_quality_hourly_by_location(readings: DataFrame, sensors: DataFrame) -> D
     return placed.groupBy("location_name", "hour").agg(
         F.sum("n").cast("long").alias("readings"),
         F.count(F.lit(1)).alias("sensors"),
-        (F.sum("s").cast("double") / F.sum("nv")).alias("avg_aqi"),
+        (total_sum("s") / F.sum("nv")).alias("avg_aqi"),
         F.max("hi").alias("max_aqi"),
     )
 
@@ -462,60 +460,31 @@ def silent_sensors(readings: DataFrame, sensors: DataFrame, as_of=None, horizon:
 
 def temperature_rolling_zscore(readings: DataFrame, lookback: str = "24 hours") -> DataFrame:
     """Each temperature reading against the same sensor's readings of the
-    previous ``lookback`` (clock time, the reading's own instant excluded).
-
-    Count, sum and sum of squares over ``[t - lookback, t)`` come from exact
-    prefix sums (:func:`liveviews.operators.prefix.trailing_sums`), so no task
-    holds more than an hour of one sensor. Values keep 18 fraction digits: each is
-    the sum of two whole numbers, of billionths and of billionths of those, whose
-    squares and product are summed exactly."""
+    previous ``lookback`` (clock time, the reading's own instant excluded)."""
     temps = readings.filter(_is_temperature()).select("reading_id", "sensor_id", "reading_time", "reading_value")
     v = F.col("reading_value")
-    exact = v.cast("decimal(36,18)")
-    high = exact.cast("decimal(27,9)")
-    billion = F.lit(10**9).cast("decimal(10,0)")
-    split = temps.withColumn("__a", (high * billion).cast("decimal(28,0)")).withColumn(
-        "__b", ((exact - high).cast("decimal(18,18)") * (billion * billion).cast("decimal(19,0)")).cast("decimal(10,0)")
-    )
-    a, b = F.col("__a"), F.col("__b")
-    sums = trailing_sums(
-        split,
-        "sensor_id",
-        "reading_time",
-        "reading_id",
-        {
-            "__n": F.when(v.isNotNull(), F.lit(1)),
-            "__sa": a,
-            "__sb": b,
-            "__saa": a * a,
-            "__sab": a * b,
-            "__sbb": b * b,
-        },
-        lookback,
-        kind="decimal(38,0)",
-    )
-    n = F.col("__n").cast("long")
-    s1 = F.col("__sa").cast("double") / F.lit(1e9) + F.col("__sb").cast("double") / F.lit(1e18)
-
-    def spread_of(products: str, x: str, y: str) -> Column:
-        """n * sum(x * y) - sum(x) * sum(y) in whole numbers: exactly 0 for a constant baseline."""
-        scaled = F.try_multiply(F.col(products), n.cast("decimal(10,0)"))
-        return F.try_subtract(scaled, F.try_multiply(F.col(x), F.col(y))).cast("double")
-
-    spread = (
-        spread_of("__saa", "__sa", "__sa") / F.lit(1e18)
-        + spread_of("__sab", "__sa", "__sb") * F.lit(2e-27)
-        + spread_of("__sbb", "__sb", "__sb") / F.lit(1e36)
-    )
-    var = spread / (n * (n - F.lit(1)))
-    stats = sums.select(
+    stats = trailing_statistics(temps, "sensor_id", "reading_time", v, lookback, name="baseline")
+    deviation = F.col("baseline.stddev")
+    return stats.select(
         "reading_id", "sensor_id", "reading_time", "reading_value",
-        n.alias("baseline_count"),
-        F.when(n > 0, s1 / n).alias("baseline_mean"),
-        F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("baseline_stddev"),
+        F.col("baseline.n").alias("baseline_count"),
+        F.col("baseline.mean").alias("baseline_mean"),
+        deviation.alias("baseline_stddev"),
+        F.when(deviation != F.lit(0.0), (v - F.col("baseline.mean")) / deviation).alias("zscore"),
+    )
+
+
+def temperature_day_range(readings: DataFrame, lookback: str = "24 hours") -> DataFrame:
+    """Each temperature reading with the lowest and highest one of its sensor in
+    the ``lookback`` before it, and whether it lies outside them: a record of the day."""
+    temps = readings.filter(_is_temperature()).select("reading_id", "sensor_id", "reading_time", "reading_value")
+    v, low, high = F.col("reading_value"), F.col("day.low"), F.col("day.high")
+    stats = trailing_statistics(temps, "sensor_id", "reading_time", v, lookback, name="day")
+    return stats.select(
+        "reading_id", "sensor_id", "reading_time", "reading_value",
+        low.alias("lowest_before"), high.alias("highest_before"),
+        F.coalesce((v < low) | (v > high), F.lit(False)).alias("is_record"),
     )
-    z = F.when(F.col("baseline_stddev") != F.lit(0.0), (v - F.col("baseline_mean")) / F.col("baseline_stddev"))
-    return stats.withColumn("zscore", z)
 
 
 def sensor_hourly_coverage(readings: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -574,8 +543,8 @@ def alert_storms(alerts: DataFrame, min_alerts: int = 3, span: str = "1 hour") -
     rows = alerts.filter(F.col("sensor_id").isNotNull() & F.col("alert_time").isNotNull()).select(
         "alert_id", "sensor_id", "alert_time"
     )
-    counted = trailing_sums(rows, "sensor_id", "alert_time", "alert_id", {"__n": F.lit(1)}, span, include_end=True)
-    return counted.select("sensor_id", "alert_id", "alert_time", F.col("__n").cast("long").alias("alerts_in_span")).filter(
+    counted = trailing_statistics(rows, "sensor_id", "alert_time", F.lit(1.0), span, include_end=True)
+    return counted.select("sensor_id", "alert_id", "alert_time", F.col("trailing.n").alias("alerts_in_span")).filter(
         F.col("alerts_in_span") >= F.lit(min_alerts)
     )
 
@@ -714,6 +683,10 @@ def silent_sensors_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return silent_sensors(_readings(spark, source_dir), _sensors(spark, source_dir))
 
 
+def temperature_day_range_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temperature_day_range(_readings(spark, source_dir))
+
+
 def temperature_rolling_zscore_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return temperature_rolling_zscore(_readings(spark, source_dir))
 

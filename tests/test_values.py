@@ -4,8 +4,10 @@ import math
 import statistics
 from decimal import Decimal
 
+import pytest
 from liveviews.functions.numeric import exact_mean, exact_sum
 from liveviews.functions.payload import json_integer, json_number
+from liveviews.plans import commerce, sensors
 from liveviews.plans.commerce import max_event_number
 from liveviews.plans.sensors import temperature_rolling_zscore
 from pyspark.sql import functions as F
@@ -41,6 +43,59 @@ def test_sums_keep_every_digit_and_kind_of_value(spark):
     assert found["fine"][0] == 0.223456789012 and found["plain"] == (0.3, 0.15)
 
 
+ODD_VALUES = {
+    "nan": ([20.0, math.nan], math.nan),
+    "huge": ([1e30, 1.0], 1e30),
+    "large": ([9e28, 9e28], 1.8e29),
+    "digits": ([0.123456789012], 0.123456789012),
+}
+
+
+def alike(a, b):
+    return math.isclose(a, b, rel_tol=1e-15) or (math.isnan(a) and math.isnan(b))
+
+
+@pytest.mark.parametrize("kind", ODD_VALUES)
+def test_odd_amounts_stop_no_revenue_view(spark, kind):
+    values, total = ODD_VALUES[kind]
+    # Payloads made up for the test; JSON has no NaN, so that amount does not count.
+    values = [v for v in values if not math.isnan(v)]
+    total = math.fsum(values)
+    rows = [(f"E{i}", f"U{i}", "S", "purchase", "P", "x", f'{{"total_amount": {v!r}}}') for i, v in enumerate(values)]
+    events = spark.createDataFrame(
+        rows, "event_id string, user_id string, session_id string, event_type string, product_id string, referrer_url string, event_data string"
+    ).withColumn("event_time", F.lit("2025-03-03 10:02:00").cast("timestamp_ntz"))
+    users = spark.createDataFrame([("U0", "x", "y")], "user_id string, country string, device_type string")
+    products = spark.createDataFrame([("P", "n", "c", 1.0)], "product_id string, name string, category string, price double")
+    assert all(alike(r.total_revenue, total) for r in commerce.revenue_tracker(events).collect())
+    assert alike(commerce.revenue_by_event_time(events).first().revenue, total)
+    assert alike(commerce.daily_commerce_kpis(events).first().revenue, total)
+    assert alike(commerce.referrer_attribution(events).first().revenue, total)
+    assert alike(commerce.category_daily_revenue(events, products).first().revenue, total)
+    assert alike(commerce.product_daily_revenue(events, products).first().revenue, total)
+    last = commerce.cumulative_daily_revenue(events).orderBy(F.desc("window_end")).first()
+    assert alike(last.revenue, total)
+    assert alike(commerce.user_features(events, users).first().total_spent, values[0])
+
+
+@pytest.mark.parametrize("kind", ODD_VALUES)
+def test_odd_readings_stop_no_sensor_view(spark, kind):
+    values, total = ODD_VALUES[kind]
+    rows = [(f"R{i}", "S", "temperature", v, v, f"2025-03-03 10:1{i}:00") for i, v in enumerate([*values, 5.0])]
+    readings = spark.createDataFrame(
+        rows, "reading_id string, sensor_id string, reading_type string, reading_value double, battery_level double, t string"
+    ).withColumn("reading_time", F.col("t").cast("timestamp_ntz"))
+    places = spark.createDataFrame([("S", "x")], "sensor_id string, location_name string")
+    mean = total / len(values)
+    with_five = (total + 5.0) / (len(values) + 1)
+    assert alike(sensors.regional_temperature(readings, places).first().avg_temp, with_five)
+    assert alike(sensors.battery_level_trends(readings).orderBy("window_start").first().avg_battery, with_five)
+    anomaly = {r.current_temp: r for r in sensors.temperature_anomalies(readings).collect()}[5.0]
+    assert alike(anomaly.avg_temp, mean)
+    scored = {r.reading_id: r for r in sensors.temperature_rolling_zscore(readings).collect()}[f"R{len(values)}"]
+    assert scored.baseline_count == len(values) and alike(scored.baseline_mean, mean)
+
+
 def test_event_numbers_are_digits_only(spark):
     frame = spark.createDataFrame([("E12",), ("E99\n",), ("Ex",), (None,)], "event_id string")
     assert max_event_number(frame).first()[0] == 12
