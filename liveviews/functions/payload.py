@@ -43,16 +43,40 @@ def json_integer(doc: Column | str, key: str, dtype: str = "int") -> Column:
     return F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast(dtype))
 
 
+def _kind(value: Column) -> Column:
+    """What the parser took a JSON value for: text, number, boolean, nested or null."""
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull() | (kind == "VOID"), F.lit("null"))
+        .when(kind == "STRING", F.lit("text"))
+        .when(kind == "BOOLEAN", F.lit("boolean"))
+        .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit("nested"))
+        .otherwise(F.lit("number"))
+    )
+
+
+def payload_entries(doc: Column | str) -> Column:
+    """The top-level keys of a payload with their kind and text, as an array of
+    ``(key, kind, text)``; a repeated key counts once, with its first value. NULL
+    unless the text is exactly one well-formed JSON object."""
+    listed = F.concat(F.lit("["), _col(doc), F.lit("]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    typed, texts = (F.from_json(listed, f"array<map<string,{kind}>>", strict) for kind in ("variant", "string"))
+    text_entries = F.map_entries(F.get(texts, F.lit(0)))
+    entries = F.transform(
+        F.map_entries(F.get(typed, F.lit(0))),
+        lambda e, i: F.struct(e.key.alias("key"), _kind(e.value).alias("kind"), F.get(text_entries, i).value.alias("text")),
+    )
+    keys = F.map_keys(F.get(texts, F.lit(0)))
+    return F.when(F.size(typed) == 1, F.filter(entries, lambda e, i: F.array_position(keys, e.key) == i + F.lit(1)))
+
+
 def json_scalar_text(doc: Column | str, key: str) -> Column:
     """A top-level string's value or a number's text; NULL for objects, arrays,
-    booleans and JSON null."""
-    doc = _col(doc)
-    raw = json_text(doc, key)
-    # get_json_object unquotes strings, so look at the document to tell a
-    # string "true" or "[x]" from the literal true or an array.
-    opens_container = doc.rlike(r'"' + key + r'"\s*:\s*[\[{]') & (raw.startswith("{") | raw.startswith("["))
-    bare_literal = raw.isin("true", "false") & ~doc.rlike(r'"' + key + r'"\s*:\s*"(true|false)"')
-    return F.when(opens_container | bare_literal, F.lit(None).cast("string")).otherwise(raw)
+    booleans and JSON null. The parser tells a string ``"true"`` or ``"[x]"``
+    from the literal true and from an array."""
+    found = F.filter(payload_entries(doc), lambda e: (e.key == key) & e.kind.isin("text", "number"))
+    return F.get(found, F.lit(0)).text
 
 
 def build_payload(**fields: Column) -> Column:
@@ -62,6 +86,6 @@ def build_payload(**fields: Column) -> Column:
 
 
 def is_json_object(doc: Column | str) -> Column:
-    """True when the text parses as a JSON object, False otherwise (NULL text
-    gives False)."""
-    return F.coalesce(F.json_object_keys(_col(doc)).isNotNull(), F.lit(False))
+    """True when the text is exactly one JSON object, False otherwise (NULL text
+    and text after the object give False)."""
+    return payload_entries(doc).isNotNull()

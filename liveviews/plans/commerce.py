@@ -382,6 +382,40 @@ def category_daily_revenue(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+#: Time zones of the shop's countries; customers elsewhere count by UTC.
+COUNTRY_ZONES = {
+    "Germany": "Europe/Berlin",
+    "France": "Europe/Paris",
+    "Spain": "Europe/Madrid",
+    "Poland": "Europe/Warsaw",
+    "Canada": "America/Toronto",
+    "Mexico": "America/Mexico_City",
+    "Brazil": "America/Sao_Paulo",
+    "India": "Asia/Kolkata",
+    "Japan": "Asia/Tokyo",
+    "Kenya": "Africa/Nairobi",
+}
+
+
+def revenue_by_local_day(events: DataFrame, users: DataFrame, zones: dict[str, str] = COUNTRY_ZONES) -> DataFrame:
+    """Purchases and revenue per country and day by the customers' own clocks.
+    Event times are UTC. ``day_hours`` is the day's true length: 23 or 25 where
+    clocks change. Purchases of unknown users have no country."""
+    purchases = events.filter(_type_is("purchase")).select("user_id", "event_time", amount().alias("amount"))
+    placed = purchases.join(users.select("user_id", "country"), "user_id", "left")
+    utc = F.lit("UTC")
+    zone_of = F.create_map(*[F.lit(text) for pair in zones.items() for text in pair])
+    zone = F.coalesce(F.try_element_at(zone_of, "country"), utc)
+    local = placed.withColumn("zone", zone).withColumn("local_day", F.to_date(F.convert_timezone(utc, F.col("zone"), F.col("event_time"))))
+    days = local.groupBy("country", "zone", "local_day").agg(F.count(F.lit(1)).alias("purchases"), exact_sum("amount").alias("revenue"))
+
+    def midnight(day: Column) -> Column:
+        return F.convert_timezone(F.col("zone"), utc, day.cast("timestamp_ntz"))
+
+    length = micros_between(midnight(F.col("local_day")), midnight(F.date_add("local_day", 1)))
+    return days.select("country", "local_day", (length / F.lit(float(MICROS_PER_HOUR))).alias("day_hours"), "purchases", "revenue")
+
+
 def top_pages_per_day(events: DataFrame, k: int = 10) -> DataFrame:
     """The ten most viewed pages of each day (ties by URL), ranked 1 to 10."""
     views = (
@@ -831,3 +865,7 @@ def product_daily_revenue_query(spark: SparkSession, source_dir: str) -> DataFra
 
 def funnel_cohorts_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return funnel_cohorts(_events(spark, source_dir))
+
+
+def revenue_by_local_day_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_by_local_day(load_current_events(spark, source_dir), read_table(spark, source_dir, "users"))

@@ -12,10 +12,13 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from liveviews.sources.store import committed_versions, table_root
+from liveviews.schemas import TABLES
+from liveviews.sources.store import committed_versions, read_latest, table_root, write_version
 from liveviews.sources.tables import read_table_stream
 from liveviews.streaming.batch_store import BatchStore
 
@@ -46,11 +49,20 @@ def run_until_caught_up(
     root: str,
     process: BatchFn,
     max_files_per_trigger: int | None = None,
+    history: bool = False,
 ) -> BatchStore:
-    """Process every file now under ``input_path``; returns the job's store."""
+    """Process every file now under ``input_path``; returns the job's store.
+
+    With ``history``, the files of the first run are read as one table instead,
+    and the stream carries on with the others. The list of these files is stored
+    before any is read, and the stream skips exactly them, so a file that lands
+    meanwhile is neither lost nor read twice, also if the first run dies."""
     store = BatchStore(spark, f"{root}/state")
+    stream = read_table_stream(spark, input_path, table, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if history:  # the table was batch 0
+            batch_id += 1
         if batch_id <= store.last_batch:
             return
         batch = batch.persist()
@@ -61,9 +73,15 @@ def run_until_caught_up(
             store.release()
             batch.unpersist()
 
+    if history:
+        files = recorded_files(spark, input_path, table, f"{root}/history")
+        if files:
+            stream = stream.filter(~F.col("_metadata.file_path").isin(files))
+        if store.last_batch < 0:
+            handle(spark.read.schema(TABLES[table]).parquet(*files) if files else spark.createDataFrame([], TABLES[table]), -1)
+
     query = (
-        read_table_stream(spark, input_path, table, max_files_per_trigger)
-        .writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -72,6 +90,22 @@ def run_until_caught_up(
     return store
 
 
+def recorded_files(spark: SparkSession, input_path: str, table: str, list_path: str) -> list[str]:
+    """The files under ``input_path`` at the time of the first call, which stores
+    their list at ``list_path``."""
+    known = read_latest(spark, list_path, "file string")
+    if known is None:
+        try:
+            found = spark.read.schema(TABLES[table]).parquet(input_path).select(F.col("_metadata.file_path").alias("file")).distinct()
+            write_version(found, list_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            write_version(spark.createDataFrame([], "file string"), list_path)
+        known = read_latest(spark, list_path, "file string")
+    return [row.file for row in known.collect()]
+
+
 def view_counts(spark: SparkSession, store: BatchStore, views: list[str]) -> DataFrame:
     counts = []
     for name in views:
