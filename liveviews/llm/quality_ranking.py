@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from liveviews.llm.tables import read, stored
 from liveviews.llm.words import small_batches, split_words, text_chunks
@@ -84,7 +85,7 @@ def text_measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(words.counts[:, None] > 0, np.stack(columns, axis=1), 0.0)
 
 
-def measured(documents: DataFrame) -> DataFrame:
+def measured(documents: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """``documents(doc_id, text)`` to ``(doc_id, measures)``, whole texts."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,12 +94,12 @@ def measured(documents: DataFrame) -> DataFrame:
                 values = text_measures(data, offsets)
                 bounds = pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1])
                 lists = pa.ListArray.from_arrays(bounds, pa.array(values.ravel()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, stop - row), lists], names=["doc_id", "measures"]
-                )
+                columns = [batch.column(c).slice(row, stop - row) for c in ("doc_id", *also)]
+                yield pa.RecordBatch.from_arrays([*columns, lists], names=["doc_id", *also, "measures"])
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, measures array<double>")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), *also)
+    schema = T.StructType([f for f in texts.schema if f.name != "text"]).add("measures", T.ArrayType(T.DoubleType()))
+    return texts.mapInArrow(run, schema)
 
 
 @dataclass
@@ -164,19 +165,22 @@ def held_out(parts: int, part: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
-def ranked(documents: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> DataFrame:
-    """``documents(doc_id, text)`` to ``(doc_id, held_out, score, predicted)``.
+def ranked(
+    documents: DataFrame, labels: DataFrame, most_labelled: int = 20_000, also: tuple[str, ...] = ()
+) -> DataFrame:
+    """``documents(doc_id, text)`` to ``(doc_id, held_out, score, predicted)`` and the
+    columns named in ``also``.
 
     Labels are learned from at most ``most_labelled`` rows outside the held-out
     fifth. One row per input row; null and empty texts are scored like any
     other (all measures 0); a row without doc_id is scored and not held out."""
-    features = stored(measured(documents))
+    features = stored(measured(documents, also))
     rows = labelled_rows(features, labels, "quality", ~held_out(5, 0), most_labelled).select("measures", "label")
     table = rows.toPandas()
     measures = np.array(table["measures"].tolist(), dtype=float).reshape(-1, len(MEASURES))
     ranking = fit_ranking(measures, table["label"].to_numpy() == 1)
     scored = features.select(
-        "doc_id", F.coalesce(held_out(5, 0), F.lit(False)).alias("held_out"), ranking.score().alias("score")
+        "doc_id", F.coalesce(held_out(5, 0), F.lit(False)).alias("held_out"), ranking.score().alias("score"), *also
     )
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 

@@ -27,6 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from liveviews.llm.groups import linked_labels, sorted_groups
 from liveviews.llm.tables import read, stored
@@ -55,7 +56,7 @@ def fingerprint(text: bytes, shingle_words: int = 3, seed: int = 42) -> int:
     return int(np.packbits(2 * ones > total).view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
+def fingerprints(documents: DataFrame, shingle_words: int = 3, seed: int = 42, also: tuple[str, ...] = ()) -> DataFrame:
     """``documents(doc_id, text)`` to ``(doc_id, bits)``, ``bits`` being the
     fingerprint as a signed long. A null text has the fingerprint 0."""
 
@@ -63,10 +64,12 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3, seed: int = 42) -
         for batch in small_batches(batches):
             bits = [fingerprint(t or b"", shingle_words, seed) for t in batch.column("text").to_pylist()]
             column = pa.array(np.array(bits, dtype=np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column], names=["doc_id", "bits"])
+            columns = [batch.column(c) for c in ("doc_id", *also)]
+            yield pa.RecordBatch.from_arrays([*columns, column], names=["doc_id", *also, "bits"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(run, "doc_id long, bits long")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), *also)
+    schema = T.StructType([f for f in texts.schema if f.name != "text"]).add("bits", T.LongType())
+    return texts.mapInArrow(run, schema)
 
 
 def _quarter_counts() -> list:
@@ -139,16 +142,18 @@ def near_edges(classes: DataFrame, max_bits: int = 2, part_rows: int = 8192) ->
 
 
 def simhash_components(
-    documents: DataFrame, shingle_words: int = 3, max_bits: int = 2, seed: int = 42, part_rows: int = 8192
+    documents: DataFrame, shingle_words: int = 3, max_bits: int = 2, seed: int = 42, part_rows: int = 8192,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``documents(doc_id, text, ...)`` to ``(doc_id, fingerprint, component_id)``.
+    """``documents(doc_id, text, ...)`` to ``(doc_id, fingerprint, component_id)``
+    and the columns named in ``also``.
 
     One row per input row, repeated rows included. ``fingerprint`` has 16
     lower-case hex digits; ``component_id`` is the smallest doc_id reachable by
     links, itself included. Null and empty texts share the fingerprint 0. A row
     without doc_id gets the component of its fingerprint. An empty table gives
-    no rows; other columns are ignored."""
-    prints = stored(fingerprints(documents, shingle_words, seed))
+    no rows; columns not named are ignored."""
+    prints = stored(fingerprints(documents, shingle_words, seed, also))
     classes = stored(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
     labels = component_labels(near_edges(classes, max_bits, part_rows))
     named = classes.join(labels, classes.bits == labels.node, "left").select(
@@ -157,7 +162,7 @@ def simhash_components(
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     members = named.join(smallest, "component").select("bits", "component_id")
     return prints.join(members, "bits").select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id", *also
     )
 
 
