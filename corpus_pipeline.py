@@ -18,34 +18,65 @@ from liveviews.llm import decontamination, pieces, quality_ranking, simhash_dedu
 from liveviews.llm.tables import read
 from liveviews.session import state_root
 
+#: Column that names a row while a stage decides about it.
+ROW = "__row"
+
+
+def _with_row_id(docs: DataFrame) -> DataFrame:
+    """Rows named by their doc_id and text together, so that a decision about one
+    text never falls on another one with the same doc_id, or none."""
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the quality ranking keeps."""
-    rejected = quality_ranking.ranked(docs, read(spark, source_dir, "labels")).filter("predicted = 0")
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
+    """Documents that the quality ranking keeps.
+
+    Null and empty texts are scored like any other. Each text under a repeated
+    doc_id is judged on its own, and so are rows without doc_id."""
+    named = _with_row_id(docs)
+    scored = quality_ranking.ranked(named, read(spark, source_dir, "labels"), also=(ROW,))
+    return named.join(scored.filter("predicted = 0").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates."""
-    repeated = simhash_dedup.simhash_components(docs, shingle_words=3, max_bits=2).filter("doc_id > component_id")
-    return docs.join(repeated.select("doc_id"), "doc_id", "left_anti")
+    """The document with the smallest doc_id of each group of near-duplicates.
+
+    Rows that repeat another one exactly go. Of several near-duplicates under the
+    smallest doc_id one stays; a different text under the same doc_id is in another
+    group and stays too. Null and empty texts are near-duplicates of each other. A
+    row without doc_id stays only if no row of its group has one."""
+    named = _with_row_id(docs)
+    groups = simhash_dedup.simhash_components(named, shingle_words=3, max_bits=2, also=(ROW,))
+    without_ids = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    firsts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = firsts.groupBy("component_id", without_ids.alias("alone")).agg(F.min(ROW).alias(ROW))
+    return named.join(kept.select(ROW), ROW, "left_semi").dropDuplicates([ROW]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without passages of 50 words or more that an earlier one has."""
+    """Documents without passages of 50 words or more that an earlier one has.
+
+    Every row stays, if with fewer words; null texts stay null, and rows without
+    doc_id keep all words. ``n_chars`` follows the text where the table has it."""
     kept = substring_dedup.without_repeats(docs, window=50)
-    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", length).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+        kept = kept.withColumn("n_chars", length)
+    return kept.select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.leaks(docs, read(spark, source_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    """Documents that hold no benchmark item. Null and empty texts hold none; each
+    text under a repeated doc_id is judged on its own, and so are rows without doc_id."""
+    named = _with_row_id(docs)
+    texts = named.select(F.col(ROW).alias("doc_id"), "text")
+    leaks = decontamination.leaks(texts, read(spark, source_dir, "benchmark"))
+    return named.join(leaks.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The remaining documents as SentencePiece ids."""
+    """The remaining documents as SentencePiece ids, one row per document; null and
+    empty texts have none."""
     return pieces.encoded(docs, pieces.default_model()).select("doc_id", "pieces", "n_pieces")
 
 
