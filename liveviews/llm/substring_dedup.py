@@ -33,6 +33,8 @@ from liveviews.llm.tables import read, stored
 from liveviews.llm.words import WORD_BASES, Words, mixed, small_batches, span_hashes, split_words, text_chunks
 
 ROUNDS = 7
+#: Rows that the table of very frequent windows has at most.
+MOST_FREQUENT = 100_000
 ROUND_SALT = 0x9E3779B97F4A7C15
 
 
@@ -178,6 +180,23 @@ def _kept_words(window: int, untouched=None):
     return run
 
 
+def _with_first(windows: DataFrame) -> DataFrame:
+    """``windows`` whose words several documents have, with ``first_id``, the smallest
+    doc_id among these. Very frequent windows would all meet in one task of a join,
+    so they are looked up in a broadcast table instead: at most ``MOST_FREQUENT`` rows,
+    since each of them stands for more than that share of all windows."""
+    repeated = stored(
+        windows.groupBy("w1", "w2")
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("times"))
+        .filter("first_id < last_id")
+        .drop("last_id")
+    )
+    often = F.col("times") > max(windows.count() // MOST_FREQUENT, 1000)
+    frequent = F.broadcast(repeated.filter(often).drop("times"))
+    others = windows.join(frequent, ["w1", "w2"], "left_anti").join(repeated.filter(~often).drop("times"), ["w1", "w2"])
+    return windows.join(frequent, ["w1", "w2"]).unionByName(others)
+
+
 def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     """``documents(doc_id, text, ...)`` with every column kept, ``text`` cut
     down where words were removed, and ``n_words`` and ``n_removed`` added (input
@@ -210,9 +229,8 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     windows = stored(
         texts.mapInArrow(_open_windows(window, marked), "w1 long, w2 long, doc_id long, row_id long, start int")
     )
-    earliest = windows.groupBy("w1", "w2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     starts = (
-        windows.join(earliest.filter("first_id < last_id"), ["w1", "w2"])
+        _with_first(windows)
         .filter("doc_id > first_id")
         .groupBy("row_id")
         .agg(F.collect_set("start").alias("starts"))
