@@ -25,7 +25,8 @@ def safe_ratio(numerator: Column | str, denominator: Column | str, default: floa
     return ratio if default is None else F.coalesce(ratio, F.lit(float(default)))
 
 
-def _parts(value: Column | str) -> tuple[Column, Column]:
+def exact_parts(value: Column | str) -> tuple[Column, Column]:
+    """The exact decimal part of a double and the rest as a double; both NULL for NULL."""
     v = _col(value)
     ordinary = F.abs(v) < F.lit(EXACT_BELOW)
     whole = F.when(ordinary, v.cast(EXACT_TYPE)).when(v.isNotNull(), F.lit(0).cast(EXACT_TYPE))
@@ -34,7 +35,7 @@ def _parts(value: Column | str) -> tuple[Column, Column]:
 
 def partial_sum(value: Column | str, name: str) -> list[Column]:
     """Aggregates ``name`` and ``name_rest``, which :func:`total_sum` adds up over further groups."""
-    whole, rest = _parts(value)
+    whole, rest = exact_parts(value)
     return [F.sum(whole).alias(name), F.sum(rest).alias(f"{name}_rest")]
 
 
@@ -48,7 +49,7 @@ def total_sum(name: str, where: Column | None = None) -> Column:
 
 def exact_sum(value: Column | str, window=None) -> Column:
     """Sum of a double column, as an aggregate or over ``window``; NULL when every value is NULL."""
-    sums = [F.sum(part) for part in _parts(value)]
+    sums = [F.sum(part) for part in exact_parts(value)]
     whole, rest = [s.over(window) for s in sums] if window is not None else sums
     return whole.cast("double") + rest
 

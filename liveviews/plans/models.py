@@ -15,15 +15,17 @@ score, so tests can measure held-out accuracy on the same features.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liveviews.functions.time import MICROS_PER_HOUR, micros_between, shift
+from liveviews.functions.time import MICROS_PER_HOUR, micros_between, parse_duration, shift
 from liveviews.operators.scoring import engagement_score, reading_deviation, score
 from liveviews.plans import commerce, sensors
 from liveviews.sources.current import load_current_events, load_current_readings
@@ -36,9 +38,11 @@ def _t(event_type: str):
     return F.col("event_type") == F.lit(event_type)
 
 
-def session_model_data(events: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Labelled sessions and open sessions, with features from the events
-    before the session's first purchase (so the label does not leak)."""
+def session_model_data(events: DataFrame, users: DataFrame, idle: str = "30 minutes") -> tuple[DataFrame, DataFrame]:
+    """Finished sessions, labelled, and open sessions, with features from the events
+    before the session's first purchase (so the label does not leak). A session is
+    open while its last event is at most ``idle`` older than the newest event and
+    it has no purchase; how it ends is unknown, so nothing is learned from it."""
     s = events.filter(F.col("session_id").isNotNull())
     first_buy = s.filter(_t("purchase")).groupBy("session_id").agg(F.min("event_time").alias("bought_at"))
     before = s.join(first_buy, "session_id", "left").filter(
@@ -55,13 +59,16 @@ def session_model_data(events: DataFrame, users: DataFrame) -> tuple[DataFrame,
         F.count_distinct("product_id").cast("double").alias("products"),
         F.max_by("user_id", "event_time").alias("user_id"),
         F.max_by("device_type", "event_time").alias("device"),
+        F.max("event_time").alias("last_event_time"),
     )
     labelled = feats.join(first_buy.select("session_id", F.lit(1.0).alias("label")), "session_id", "left").fillna(
         {"label": 0.0}
     )
     profile = users.select("user_id", F.coalesce("country", F.lit("unknown")).alias("country"))
     labelled = labelled.join(profile, "user_id", "left").fillna({"country": "unknown", "device": "unknown"})
-    return labelled, labelled.filter(F.col("label") == F.lit(0.0))
+    recent = F.col("last_event_time") >= shift(events.agg(F.max("event_time")).scalar(), -parse_duration(idle))
+    is_open = (F.col("label") == F.lit(0.0)) & recent
+    return labelled.filter(~is_open), labelled.filter(is_open)
 
 
 def _classifier(features: list[str], categorical: list[str]) -> Pipeline:
@@ -141,7 +148,19 @@ def sensor_failure_prediction(readings: DataFrame, maintenance: DataFrame, horiz
     )
 
 
-FORECAST_FEATURES = ["lag1", "lag2", "lag24", "sensor_mean"]
+FORECAST_FEATURES = ["lag1", "lag2", "lag24", "sensor_mean", "day_sin", "day_cos"]
+
+
+def _time_of_day(hour: str) -> dict[str, Column]:
+    """The hour as a point on the day's circle, for the daily course of temperatures."""
+    angle = F.hour(hour) * F.lit(math.pi / 12)
+    return {"day_sin": F.sin(angle), "day_cos": F.cos(angle)}
+
+
+def hourly_means(readings: DataFrame) -> DataFrame:
+    """Mean temperature ``y`` of every sensor and hour that has one."""
+    hourly = sensors.hourly_temperature_stats(readings).select("sensor_id", "hour", F.col("avg_temp").alias("y"))
+    return hourly.filter(F.col("y").isNotNull())
 
 
 def hourly_forecast_data(readings: DataFrame) -> DataFrame:
@@ -151,10 +170,10 @@ def hourly_forecast_data(readings: DataFrame) -> DataFrame:
     to the sensor's mean), through equi-joins on (sensor, hour) rather than a
     per-sensor window, so a very busy sensor is spread over many tasks.
     """
-    hourly = sensors.hourly_temperature_stats(readings).select("sensor_id", "hour", F.col("avg_temp").alias("y"))
-    hourly = hourly.filter(F.col("y").isNotNull())
-    means = hourly.groupBy("sensor_id").agg(F.avg("y").alias("sensor_mean"))
-    out = hourly.join(means, "sensor_id")
+    hourly = hourly_means(readings)
+    # The mean so far: an hour may not know itself or what follows. One row per hour of a sensor.
+    earlier = Window.partitionBy("sensor_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    out = hourly.withColumn("sensor_mean", F.avg("y").over(earlier)).filter(F.col("sensor_mean").isNotNull())
     for lag in (1, 2, 24):
         shifted = hourly.select(
             "sensor_id", shift("hour", lag * MICROS_PER_HOUR).alias("hour"), F.col("y").alias(f"lag{lag}")
@@ -162,7 +181,7 @@ def hourly_forecast_data(readings: DataFrame) -> DataFrame:
         out = out.join(shifted, ["sensor_id", "hour"], "left")
     for lag in (1, 2, 24):
         out = out.withColumn(f"lag{lag}", F.coalesce(f"lag{lag}", "sensor_mean"))
-    return out
+    return out.withColumns(_time_of_day("hour"))
 
 
 def temperature_forecast(readings: DataFrame) -> DataFrame:
@@ -171,15 +190,16 @@ def temperature_forecast(readings: DataFrame) -> DataFrame:
     data = hourly_forecast_data(readings)
     assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
     model = Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="y", regParam=0.01)]).fit(data)
-    hourly = data.select("sensor_id", "hour", "y", "sensor_mean")
-    last = hourly.groupBy("sensor_id").agg(F.max("hour").alias("last_hour"))
-    target = last.select("sensor_id", shift("last_hour", MICROS_PER_HOUR).alias("forecast_hour"))
-    feats = target.join(data.select("sensor_id", "sensor_mean").distinct(), "sensor_id")
+    hourly = hourly_means(readings)
+    feats = hourly.groupBy("sensor_id").agg(
+        shift(F.max("hour"), MICROS_PER_HOUR).alias("forecast_hour"), F.avg("y").alias("sensor_mean")
+    )
     for lag in (1, 2, 24):
         prev = hourly.select("sensor_id", shift("hour", lag * MICROS_PER_HOUR).alias("forecast_hour"), F.col("y").alias(f"lag{lag}"))
         feats = feats.join(prev, ["sensor_id", "forecast_hour"], "left").withColumn(
             f"lag{lag}", F.coalesce(f"lag{lag}", "sensor_mean")
         )
+    feats = feats.withColumns(_time_of_day("forecast_hour"))
     return model.transform(feats).select("sensor_id", "forecast_hour", F.col("prediction").alias("forecast_temp"))
 
 

@@ -1,6 +1,8 @@
 """Learned scores: held-out accuracy on the model features."""
 
 import math
+import random
+from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from liveviews.functions.time import to_micros
 from liveviews.operators.scoring import engagement_score, score
 from liveviews.plans import commerce, models, sensors
+from liveviews.plans.recommendations import product_recommendations
 from liveviews.sources.tables import read_table
 
 
@@ -64,7 +67,55 @@ def test_forecast_beats_last_value_on_held_out_hours(spark, data_root):
     scored = model.transform(test)
     mae = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("y")))).first()[0]
     naive = scored.agg(F.avg(F.abs(F.col("lag1") - F.col("y")))).first()[0]
-    assert mae <= naive * 1.05, (mae, naive)
+    assert mae < naive * 0.95, (mae, naive)
+
+
+def test_open_sessions_are_recent_and_teach_nothing(spark, data_root):
+    src = str(data_root / "sf0.01")
+    events = commerce._events(spark, src)
+    finished, open_ = models.session_model_data(events, read_table(spark, src, "users"), idle="6 hours")
+    assert open_.count() > 0 and finished.join(open_, "session_id", "left_semi").count() == 0
+    newest = events.agg(F.max("event_time")).first()[0]
+    assert all((newest - r.last_event_time).total_seconds() <= 6 * 3600 for r in open_.collect())
+
+
+def test_recommendations_find_later_purchases(spark):
+    # Made-up shoppers of two tastes; each looks at most products of one taste and buys another of it later.
+    rows, later = [], {}
+    rnd = random.Random(1)
+    for user in range(120):
+        liked = [f"{'AB'[user % 2]}{i}" for i in range(15)]
+        rnd.shuffle(liked)
+        later[f"U{user}"] = liked[0]
+        for i, product in enumerate(liked[1:8]):
+            time = datetime(2025, 3, 3, 10, i)
+            rows.append((f"E{user}-{i}", f"U{user}", f"S{user}", "purchase" if i == 0 else "product_view", product, time))
+    columns = "event_id string, user_id string, session_id string, event_type string, product_id string, event_time timestamp_ntz"
+    events = spark.createDataFrame(rows, columns)
+    goods = spark.createDataFrame([(f"{t}{i}", i != 14) for t in "AB" for i in range(15)], "product_id string, is_active boolean")
+    found = {}
+    for r in product_recommendations(events, goods, k=13).collect():
+        found.setdefault(r.user_id, []).append(r.product_id)
+    bought = {(r[1], r[4]) for r in rows if r[3] == "purchase"}
+    assert not any((u, p) in bought or p.endswith("14") for u, ps in found.items() for p in ps)
+    hits = [later[u] in found[u] for u in later if not later[u].endswith("14")]
+    assert sum(hits) / len(hits) > 0.95  # by chance it would be about half
+
+
+def test_recommendations_find_what_best_sellers_find(spark, data_root):
+    """Purchases in these tables hardly depend on what a user did before, so best
+    sellers are the mark to reach; the blend must notice that by itself."""
+    src = str(data_root / "sf0.1")
+    events, goods = commerce._events(spark, src).cache(), read_table(spark, src, "products")
+    past, future = (events.filter(f"event_time {op} timestamp_ntz'2025-03-22 12:00:00'") for op in ("<", ">="))
+    offered = goods.filter("coalesce(is_active, true)").select("product_id")
+    sold = past.filter("event_type = 'purchase' and product_id is not null").join(offered, "product_id")
+    shoppers = past.filter("product_id is not null").select("user_id").distinct()
+    later = future.filter("event_type = 'purchase'").select("user_id", "product_id").distinct().join(offered, "product_id")
+    later = later.join(shoppers, "user_id").join(sold, ["user_id", "product_id"], "left_anti").cache()
+    found = later.join(product_recommendations(past, goods, k=10), ["user_id", "product_id"]).count()
+    best = sold.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(10)
+    assert found >= 0.9 * later.join(best, "product_id").count() > 0
 
 
 def test_custom_scoring_matches_python(spark):
