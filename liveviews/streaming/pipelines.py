@@ -246,7 +246,9 @@ def sensor_batch_processor(spark: SparkSession, dimensions_dir: str):
         )
 
         refresh_latest_per_sensor(store, added, removed, current, batch_id)
-        refresh_temperature_anomalies(store, "temperature_anomalies", changed, current(), batch_id)
+        refresh_temperature_anomalies(
+            store, "temperature_anomalies", changed, current, store.slots("latest_sensor_readings"), batch_id
+        )
 
     return process
 
@@ -335,7 +337,14 @@ def process_anomaly_readings(store: BatchStore, batch: DataFrame, batch_id: int)
     added, removed = upsert_by_day(store, "latest_sensor_readings", SENSOR_READINGS, "reading_id", "reading_time", batch, batch_id)
     changed = added.unionByName(removed)
     changed = changed.filter(reading_is_valid(changed))
-    refresh_temperature_anomalies(store, "temperature_anomalies", changed, _stored_readings(store), batch_id)
+    refresh_temperature_anomalies(
+        store,
+        "temperature_anomalies",
+        changed,
+        lambda days: _stored_readings(store, days),
+        store.slots("latest_sensor_readings"),
+        batch_id,
+    )
 
 
 def temperature_anomalies_stream(

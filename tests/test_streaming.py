@@ -192,3 +192,30 @@ def test_sensor_stream_takes_any_first_batch_and_moved_sensors(spark, scratch):
     counts = pipelines.sensor_views_stream(spark, f"{landing}/*", dims, scratch)
     found = {r.view_name: r.row_count for r in counts.collect()}
     assert found["current_sensor_status"] == found["geo_readings"] == found["regional_temperature"] == 1
+
+
+def test_late_reading_rewrites_only_the_days_it_affects(spark, scratch):
+    from datetime import datetime, timedelta
+
+    from liveviews.schemas import SENSOR_READINGS
+
+    def reading(name, time, value, arrival=0):
+        at = datetime(2025, 3, 1) + timedelta(hours=time)
+        kind = {"reading_id": name, "sensor_id": name[:2], "reading_type": "temperature", "reading_value": value}
+        return kind | {"reading_time": at, "arrival_time": datetime(2025, 6, 1) + timedelta(seconds=arrival)}
+
+    # One sensor measures every two hours, the other once in five days.
+    rows = [reading(f"s1-{i}", 2 * i, 20.0 + i % 7) for i in range(480)] + [reading(f"s2-{i}", 120 * i, float(i)) for i in range(8)]
+    store = BatchStore(spark, f"{scratch}/state")
+    batches = [rows, [reading("s1-late", 241, 90.0)], [reading("s1-100", 500, 50.0, 1), reading("s2-late", 1, 9.0)]]
+    folders, seen = [], []
+    for number, batch in enumerate(batches):
+        pipelines.process_anomaly_readings(store, _rows(spark, SENSOR_READINGS, batch), number)
+        store.commit(number)
+        store.release()
+        seen += batch
+        want = sensors.temperature_anomalies(current_readings(_rows(spark, SENSOR_READINGS, seen)))
+        assert _same(store.read("temperature_anomalies").select(*want.columns), want), number
+        folders.append(dict(zip(store.slots("temperature_anomalies"), store.paths("temperature_anomalies"))))
+    rewritten = {day for day in folders[1] if folders[1][day] != folders[0].get(day)}
+    assert rewritten == {"2025-03-11", "2025-03-12", "2025-03-13"}
