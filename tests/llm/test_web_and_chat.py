@@ -1,5 +1,9 @@
 """Page texts, URL verdicts and chat texts on small made-up tables."""
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from liveviews.llm.chat_format import chat_texts
 from liveviews.llm.html_text import extracted, read_page, shared_lines
 from liveviews.llm.url_filter import judged, likeliest_words
@@ -78,6 +82,19 @@ def test_template_lines_go_whatever_stands_beside_a_page(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_differencing_finds_the_article_without_its_marks(spark, data_root):
+    """The given pages once with their article marked and once with plain ``div`` elements everywhere."""
+    pages = spark.read.parquet(str(data_root / "sf0.01" / "pages.parquet")).select("page_id", "url", "html")
+    plain = F.regexp_replace("html", r"<(/?)(article|nav|footer|header|aside|main)\b[^>]*>", "<$1div>")
+    plain = F.regexp_replace(plain, r"<div [^>]*>", "<div>")
+    marked = {r.page_id: Counter(r.text.split()) for r in extracted(pages).collect()}
+    found = {r.page_id: Counter(r.text.split()) for r in extracted(pages.withColumn("html", plain)).collect()}
+    words = sum(text.total() for text in marked.values())
+    assert sum((marked[i] & found[i]).total() for i in marked) > 0.9 * words
+    assert sum((found[i] - marked[i]).total() for i in marked) < 0.01 * words
+    assert sum(found[i] == marked[i] for i in marked) > 0.9 * len(marked)
+
+
 def test_longest_common_lines():
     assert shared_lines(list("xaybzc"), list("abc")) == {1, 3, 5}
     assert shared_lines([], ["a"]) == shared_lines(["a"], []) == set()
