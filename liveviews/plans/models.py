@@ -89,14 +89,16 @@ def purchase_propensity(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-FAILURE_FEATURES = ["readings", "min_battery", "avg_battery", "avg_signal", "min_signal", "value_spread", "days_since_service"]
+FAILURE_FEATURES = ["readings", "min_battery", "avg_battery", "avg_signal", "min_signal", "value_spread", "days_since_service", "days_installed"]
+FAILURE_KINDS = ["sensor_type", "battery_type"]
 
 
 def sensor_day_model_data(
-    readings: DataFrame, maintenance: DataFrame, horizon_days: int = 7
+    readings: DataFrame, devices: DataFrame, maintenance: DataFrame, horizon_days: int = 7
 ) -> tuple[DataFrame, DataFrame]:
     """Sensor-days labelled 1 when a repair follows within ``horizon_days``;
-    the second frame holds each sensor's last day, to score."""
+    the second frame holds each sensor's last day, to score. ``devices`` tells how
+    old a sensor is and of which kind; one that it does not list counts as new and unknown."""
     days = readings.groupBy("sensor_id", F.to_date("reading_time").alias("day")).agg(
         F.count(F.lit(1)).cast("double").alias("readings"),
         F.min("battery_level").alias("min_battery"),
@@ -125,7 +127,9 @@ def sensor_day_model_data(
     soon = F.col("next_repair").isNotNull() & (F.col("next_repair") <= F.date_add("day", horizon_days))
     out = out.withColumn("label", F.when(soon, F.lit(1.0)).otherwise(F.lit(0.0)))
     out = out.withColumn("days_since_service", F.coalesce(F.datediff("day", "last_visit").cast("double"), F.lit(365.0)))
-    out = out.fillna(0.0, subset=FAILURE_FEATURES)
+    described = devices.groupBy("sensor_id").agg(F.min("installation_date").alias("installed"), *[F.max(c).alias(c) for c in FAILURE_KINDS])
+    out = out.join(described, "sensor_id", "left").withColumn("days_installed", F.datediff("day", "installed").cast("double"))
+    out = out.drop("installed").fillna(0.0, subset=FAILURE_FEATURES).fillna("unknown", subset=FAILURE_KINDS)
     newest = out.agg(F.max("day")).scalar()
     horizon_start = F.date_sub(newest, horizon_days)
     train = out.filter(F.col("day") <= horizon_start)
@@ -134,14 +138,13 @@ def sensor_day_model_data(
     return train, current
 
 
-def sensor_failure_prediction(readings: DataFrame, maintenance: DataFrame, horizon_days: int = 7) -> DataFrame:
+def sensor_failure_prediction(
+    readings: DataFrame, devices: DataFrame, maintenance: DataFrame, horizon_days: int = 7
+) -> DataFrame:
     """Each sensor's probability of needing a repair within ``horizon_days``
     after its newest day of readings."""
-    train, current = sensor_day_model_data(readings, maintenance, horizon_days)
-    assembler = VectorAssembler(inputCols=FAILURE_FEATURES, outputCol="features")
-    model = Pipeline(
-        stages=[assembler, LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)]
-    ).fit(train)
+    train, current = sensor_day_model_data(readings, devices, maintenance, horizon_days)
+    model = _classifier(FAILURE_FEATURES, FAILURE_KINDS).fit(train)
     return model.transform(current).select(
         "sensor_id", F.col("day").alias("as_of_day"), "min_battery", "days_since_service",
         vector_to_array("probability")[1].alias("repair_probability"),
@@ -212,7 +215,9 @@ def purchase_propensity_query(spark: SparkSession, source_dir: str) -> DataFrame
 
 def sensor_failure_prediction_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return sensor_failure_prediction(
-        load_current_readings(spark, source_dir), read_table(spark, source_dir, "maintenance_events")
+        load_current_readings(spark, source_dir),
+        read_table(spark, source_dir, "sensors"),
+        read_table(spark, source_dir, "maintenance_events"),
     )
 
 

@@ -5,7 +5,6 @@ import random
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -44,17 +43,36 @@ def test_failure_model_trains_and_scores_every_sensor(spark, data_root):
     src = str(data_root / "sf0.01")
     readings = sensors._readings(spark, src)
     maint = read_table(spark, src, "maintenance_events")
-    train, current = models.sensor_day_model_data(readings, maint)
+    devices = read_table(spark, src, "sensors")
+    train, current = models.sensor_day_model_data(readings, devices, maint)
     assert train.filter("label = 1").count() > 0
-    out = models.sensor_failure_prediction(readings, maint)
+    out = models.sensor_failure_prediction(readings, devices, maint)
     assert out.count() == readings.select("sensor_id").distinct().count()
     fit_train, held = _split(train, "sensor_id")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[VectorAssembler(inputCols=models.FAILURE_FEATURES, outputCol="features"), lr]).fit(fit_train)
+    model = models._classifier(models.FAILURE_FEATURES, models.FAILURE_KINDS).fit(fit_train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held))
     assert auc >= 0.5, auc
 
 
+def test_failure_model_learns_what_ages_and_weak_batteries_foretell(spark):
+    # Made-up sensors: old ones with a weak battery are repaired every five days, the others never.
+    readings, devices, repairs, frail = [], [], [], set()
+    for i in range(60):
+        name, old, weak = f"s{i}", i % 2 == 0, i % 3 == 0
+        devices.append((name, datetime(2018 if old else 2025, 1, 1), "probe", None))
+        readings += [(name, datetime(2025, 3, day), 20.0, 12.0 if weak else 80.0, 50) for day in range(1, 29)]
+        if old and weak:
+            frail.add(name)
+            repairs += [(name, datetime(2025, 3, day), " Repair") for day in range(4, 29, 5)]
+    found = models.sensor_failure_prediction(
+        spark.createDataFrame(readings, "sensor_id string, reading_time timestamp_ntz, reading_value double, battery_level double, signal_strength int"),
+        spark.createDataFrame(devices * 2, "sensor_id string, installation_date timestamp_ntz, sensor_type string, battery_type string"),
+        spark.createDataFrame(repairs, "sensor_id string, event_time timestamp_ntz, event_type string"),
+    ).collect()
+    ranked = [r.sensor_id for r in sorted(found, key=lambda r: -r.repair_probability)]
+    assert len(ranked) == 60 and set(ranked[: len(frail)]) == frail
+
+
 def test_forecast_beats_last_value_on_held_out_hours(spark, data_root):
     src = str(data_root / "sf0.01")
     data = models.hourly_forecast_data(sensors._readings(spark, src)).cache()
