@@ -1,5 +1,5 @@
 """Monitoring of the sensor network: gaps in coverage, battery incidents, fast
-changes, measurements that move together, and routes between urgent sensors.
+changes, measurements that move together, and neighbours of urgent sensors.
 
 All views read the *current* readings (see :mod:`liveviews.sources.current`).
 Orders within a sensor are decided per sensor and hour; only one or two rows
@@ -155,6 +155,37 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     return F.asin(F.least(F.lit(1.0), F.sqrt(half))) * F.lit(2 * EARTH_RADIUS_KM)
 
 
+def on_unit_sphere(places: DataFrame) -> DataFrame:
+    """``places(latitude, longitude, ...)`` with their points ``x``, ``y``, ``z`` on the unit sphere."""
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    return places.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
+
+
+def cell_of(side: float) -> list[Column]:
+    """The cube with edges of ``side`` that holds a point: ``cx``, ``cy``, ``cz``."""
+    return [F.floor(F.col(axis) / F.lit(side)).alias(f"c{axis}") for axis in "xyz"]
+
+
+def reach_km(side: float) -> float:
+    """Distance up to which a cube and those touching it hold every place around a point."""
+    return math.inf if side >= 2 else 2 * EARTH_RADIUS_KM * math.asin(side / 2) * (1 - 1e-9)
+
+
+def nearby_pairs(asking: DataFrame, points: DataFrame, name: str, side: float) -> DataFrame:
+    """Each row of ``asking`` with every other position of ``points`` in its own and the
+    touching cubes: ``lat_b``, ``lon_b``, ``other`` (its ``name``) and ``distance_km``."""
+    homes = points.select(
+        F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"), F.col(name).alias("other"), *cell_of(side)
+    )
+    cells = [f"c{axis}" for axis in "xyz"]
+    asking = asking.select("*", *cell_of(side))
+    for cell in cells:
+        asking = asking.withColumn("step", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).withColumn(cell, F.col(cell) + F.col("step"))
+        asking = asking.drop("step")
+    km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b"))
+    return asking.join(homes, cells).filter("latitude != lat_b or longitude != lon_b").withColumn("distance_km", km)
+
+
 def nearest_places(places: DataFrame, first_cell: float = 2.0**-12, growth: int = 4) -> DataFrame:
     """``places(latitude, longitude, least_id)``, each position once, to the
     nearest other place: ``(latitude, longitude, nearest_id, distance_km)``.
@@ -162,50 +193,39 @@ def nearest_places(places: DataFrame, first_cell: float = 2.0**-12, growth: int
     Positions are points on the unit sphere in a grid of cubes. A point whose best
     match within its own and the touching cubes is no further than a cube's side
     is done; the others go on with larger cubes, until one cube holds the sphere."""
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    points = cut_lineage(places.select("*", *[v.alias(k) for k, v in axes.items()]))
-    near = F.array(*[F.lit(step) for step in (-1, 0, 1)])
+    points = cut_lineage(on_unit_sphere(places))
     waiting, done, side = points, None, first_cell
     while True:
-        cells = [F.floor(F.col(axis) / F.lit(side)) for axis in axes]
-        homes = points.select(
-            F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"), F.col("least_id").alias("other"),
-            *[c.alias(f"c{k}") for c, k in zip(cells, axes)],
-        )
-        asking = waiting.select("*", *[c.alias(f"h{k}") for c, k in zip(cells, axes)])
-        for k in axes:
-            asking = asking.withColumn("step", F.explode(near)).withColumn(f"c{k}", F.col(f"h{k}") + F.col("step")).drop("step")
-        km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b"))
         best = (
-            asking.join(homes, [f"c{k}" for k in axes])
-            .filter("latitude != lat_b or longitude != lon_b")
+            nearby_pairs(waiting, points, "least_id", side)
             .groupBy("latitude", "longitude")
-            .agg(F.min(F.struct(km.alias("distance_km"), F.col("other").alias("nearest_id"))).alias("best"))
+            .agg(F.min(F.struct("distance_km", F.col("other").alias("nearest_id"))).alias("best"))
             .select("latitude", "longitude", "best.nearest_id", "best.distance_km")
         )
-        whole = side >= 2
-        reach = math.inf if whole else 2 * EARTH_RADIUS_KM * math.asin(side / 2) * (1 - 1e-9)
-        found = cut_lineage(best.filter(F.col("distance_km") <= F.lit(reach)))
+        found = cut_lineage(best.filter(F.col("distance_km") <= F.lit(reach_km(side))))
         done = found if done is None else done.unionByName(found)
         waiting = cut_lineage(waiting.join(found.select("latitude", "longitude"), ["latitude", "longitude"], "left_anti"))
-        if whole or waiting.isEmpty():
+        if side >= 2 or waiting.isEmpty():
             return done
         side *= growth
 
 
-def urgent_sensor_neighbours(urgent: DataFrame) -> DataFrame:
-    """The nearest other sensor in urgent need of maintenance for each of them;
-    ties go to the smallest sensor_id. Sensors without a valid position are left out."""
+def valid_positions(urgent: DataFrame) -> DataFrame:
+    """Sensors whose latitude and longitude are on the globe, each position under one name."""
     lat, lon = F.col("latitude"), F.col("longitude")
-    at = urgent.filter(lat.between(-90, 90) & lon.between(-180, 180)).select(
+    return urgent.filter(lat.between(-90, 90) & lon.between(-180, 180)).select(
         "sensor_id",
         "maintenance_priority",
         (lat + F.lit(0.0)).alias("latitude"),
-        # One name for each position: -180 is 180, and a pole has no longitude.
+        # -180 is 180, and a pole has no longitude.
         F.when(F.abs(lat) == 90, 0.0).when(lon == -180, 180.0).otherwise(lon + F.lit(0.0)).alias("longitude"),
     )
-    at = cut_lineage(at)
+
+
+def urgent_sensor_neighbours(urgent: DataFrame) -> DataFrame:
+    """The nearest other sensor in urgent need of maintenance for each of them;
+    ties go to the smallest sensor_id. Sensors without a valid position are left out."""
+    at = cut_lineage(valid_positions(urgent))
     places = cut_lineage(
         at.groupBy("latitude", "longitude").agg(
             F.min("sensor_id").alias("least_id"), F.count(F.lit(1)).alias("here")
