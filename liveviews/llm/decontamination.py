@@ -2,7 +2,8 @@
 
 A leak is a document that holds most words of a benchmark item in passages of
 five words or more, in whatever order the passages stand. Seeds are hashes of
-five consecutive words, lower-cased and without punctuation. Documents and
+five consecutive words, lower-cased and without punctuation; a character of a
+script without spaces counts as a word. Documents and
 items that share seeds are joined; each such pair is then tiled: the longest
 match is marked in both texts, over and over, with matches that overlap marked
 words cut down to what is still free. The share of the item's words under tiles
@@ -15,7 +16,6 @@ one; the seed join then finds the pairs exactly.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +27,9 @@ from liveviews.llm.marks import broadcast_marks, is_marked
 from liveviews.llm.tables import read, stored
 from liveviews.llm.words import LETTERS_ONLY, small_batches, span_hashes, split_words, text_chunks
 
+#: Scripts that write words without spaces between them.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+
 
 def seed_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every ``size`` consecutive words."""
@@ -34,35 +37,52 @@ def seed_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return span_hashes(words, start, start + size)
 
 
+def _free_windows(words: np.ndarray, marked: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the windows of ``size`` words without a marked one."""
+    before = np.concatenate([[0], np.cumsum(marked)])
+    start = np.flatnonzero(before[size:] == before[: len(before) - size])
+    return start, span_hashes(words, start, start + size)
+
+
 def covered_words(item: np.ndarray, text: np.ndarray, shortest: int = 5) -> int:
-    """Words of ``item`` under greedy tiles shared with ``text``, both given as word hashes."""
-    ours, theirs = seed_hashes(item, shortest), seed_hashes(text, shortest)
-    order = np.argsort(theirs, kind="stable")
-    low = np.searchsorted(theirs[order], ours, side="left")
-    found = np.searchsorted(theirs[order], ours, side="right") - low
-    if not found.sum():
-        return 0
-    at = np.repeat(np.arange(len(ours)), found)
-    nth = np.arange(len(at)) - np.repeat(np.cumsum(found) - found, found)
-    there = order[np.repeat(low, found) + nth]
-    by_diagonal = np.lexsort((at, there - at))
-    at, there = at[by_diagonal], there[by_diagonal]
-    goes_on = (at[1:] == at[:-1] + 1) & (there[1:] == there[:-1] + 1)
-    head = np.flatnonzero(np.concatenate([[True], ~goes_on]))
-    length = np.diff(np.append(head, len(at))) + shortest - 1
-    matches = list(zip((-length).tolist(), at[head].tolist(), there[head].tolist()))
-    heapq.heapify(matches)
+    """Words of ``item`` under greedy tiles shared with ``text``, both given as word hashes.
+
+    Each run of Karp-Rabin hashing looks for shared windows of one length among the
+    words still free; halving finds the longest one. All its matches that do not
+    overlap are marked before shorter ones are tried. Memory follows the sum of both
+    lengths, however often words repeat."""
     item_marked, text_marked = np.zeros(len(item), dtype=bool), np.zeros(len(text), dtype=bool)
-    while matches:
-        size, i, j = heapq.heappop(matches)
-        free = ~(item_marked[i : i - size] | text_marked[j : j - size])
-        if free.all():
-            item_marked[i : i - size] = text_marked[j : j - size] = True
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]]).astype(np.int8)))
-        for begin, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
-            if end - begin >= shortest:
-                heapq.heappush(matches, (begin - end, i + begin, j + begin))
+
+    def shared(size: int) -> bool:
+        ours, theirs = _free_windows(item, item_marked, size)[1], _free_windows(text, text_marked, size)[1]
+        return bool(np.isin(ours, theirs).any())
+
+    longest = min(len(item), len(text))
+    while longest >= shortest and shared(shortest):
+        low, high = shortest, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if shared(middle) else (low, middle - 1)
+        at, ours = _free_windows(item, item_marked, low)
+        there, theirs = _free_windows(text, text_marked, low)
+        order = np.argsort(theirs, kind="stable")
+        there, theirs = there[order], theirs[order]
+        first, last = np.searchsorted(theirs, ours, side="left"), np.searchsorted(theirs, ours, side="right")
+        # Windows that were once taken stay so: each hash goes on where it stopped.
+        untried: dict[int, int] = {}
+        free_from = 0
+        for k in np.flatnonzero(first < last).tolist():
+            i, group = int(at[k]), int(first[k])
+            if i < free_from:
+                continue
+            n = untried.get(group, group)
+            while n < last[k] and (text_marked[there[n]] or text_marked[there[n] + low - 1]):
+                n += 1
+            untried[group] = n
+            if n < last[k]:
+                item_marked[i : i + low] = text_marked[there[n] : there[n] + low] = True
+                free_from = i + low
+        longest = low - 1
     return int(item_marked.sum())
 
 
@@ -98,8 +118,13 @@ def _seeded(key: str, shortest: int, table=None):
 
 
 def _texts(table: DataFrame, key: str) -> DataFrame:
+    """Lower-cased texts as bytes. Punctuation of any script separates words, and in
+    scripts that write no spaces every character is a word."""
+    text = F.lower("text")
+    apart = F.regexp_replace(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "), f"([{UNSPACED}])", " $1 ")
+    text = F.when(text.rlike(r"[^\x00-\x7F]"), apart).otherwise(text)
     return table.filter(F.col(key).isNotNull() & F.col("text").isNotNull()).select(
-        F.col(key).cast("long").alias(key), F.lower("text").cast("binary").alias("text")
+        F.col(key).cast("long").alias(key), text.cast("binary").alias("text")
     )
 
 
@@ -109,8 +134,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float = 0.
 
     ``item_ids`` lists the items found, in order, and ``coverage`` is the highest
     share. Items with the same words count as the one with the smallest id.
-    Texts and items of fewer than ``shortest`` words, null texts and rows without
-    id match nothing; several texts under one doc_id are reported together."""
+    Texts and items of fewer than ``shortest`` words match nothing, since any text may
+    hold them by chance; nor do null texts and rows without id; several texts under one doc_id are reported together."""
     schema = "long, words array<long>, seeds array<long>"
     items = stored(
         _texts(benchmark, "item_id")

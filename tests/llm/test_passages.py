@@ -74,6 +74,44 @@ def test_tiles_do_not_overlap():
     assert covered_words(np.zeros(12, dtype=np.uint64), np.zeros(6, dtype=np.uint64)) == 6
 
 
+def covered_plainly(item, text, shortest):
+    """The longest free match, the first one among equals, is marked until none is left."""
+    item, text, covered = list(item), list(text), 0
+    while True:
+        best = (shortest - 1, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] is not None:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        size, i, j = best[0], -best[1], -best[2]
+        if size < shortest:
+            return covered
+        item[i : i + size] = text[j : j + size] = [None] * size
+        covered += size
+
+
+def test_tiles_equal_a_plain_search():
+    rnd = random.Random(4)
+    for _ in range(150):
+        letters = rnd.randint(1, 3)
+        item, text = ([rnd.randrange(letters) for _ in range(rnd.randint(0, 25))] for _ in range(2))
+        found = covered_words(np.array(item, dtype=np.uint64), np.array(text, dtype=np.uint64), 3)
+        assert found == covered_plainly(item, text, 3), (item, text)
+
+
+def test_long_texts_of_one_word_are_tiled():
+    assert covered_words(np.zeros(20_000, dtype=np.uint64), np.zeros(300_000, dtype=np.uint64)) == 20_000
+
+
+def test_leaks_in_any_script(spark):
+    items = [(1, "the “quick” brown fox—jumps over…lazy dogs"), (2, "我们今天去公园散步吧"), (3, "วันนี้อากาศดีมาก")]
+    texts = [(1, 'So: the "quick" brown fox, jumps over lazy dogs'), (2, "他说：我们今天，去公园散步吧。好"), (3, "x วันนี้อากาศดีมากครับ"), (4, "公园今天散步")]
+    documents, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert {r.doc_id: r.item_ids for r in leaks(documents, benchmark).collect()} == {1: [1], 2: [2], 3: [3]}
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     import sentencepiece
 
