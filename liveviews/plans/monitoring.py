@@ -142,7 +142,9 @@ def reading_type_correlation(readings: DataFrame, sensor_table: DataFrame) -> Da
                 F.col("a.mean").alias("x"), F.col("b.mean").alias("y"))
     )
     varies = (F.max("x") - F.min("x") >= 1e-6) & (F.max("y") - F.min("y") >= 1e-6)
-    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y")))
+    # By its definition, since corr() fails where all means of one side are equal.
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))
     return pairs.groupBy("location_name", "type_a", "type_b").agg(
         F.count(F.lit(1)).alias("hours"), F.when(varies, bounded).alias("correlation")
     )
