@@ -2,7 +2,8 @@
 
 Features are built with DataFrame aggregates; models are Spark ML estimators
 whose training passes are distributed aggregations, so neither the features
-nor the training data pass through the driver.
+nor the training data pass through the driver. Training reads its examples many
+times, so they are stored once, and no pass works them out from the events again.
 
 * purchase propensity: will an open session end in a purchase?
 * sensor failure: will a sensor need a repair within the next days?
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from liveviews.functions.time import MICROS_PER_HOUR, micros_between, parse_duration, shift
 from liveviews.operators.scoring import engagement_score, reading_deviation, score
 from liveviews.plans import commerce, sensors
+from liveviews.session import cut_lineage
 from liveviews.sources.current import load_current_events, load_current_readings
 from liveviews.sources.tables import read_table
 
@@ -43,6 +45,7 @@ def session_model_data(events: DataFrame, users: DataFrame, idle: str = "30 minu
     before the session's first purchase (so the label does not leak). A session is
     open while its last event is at most ``idle`` older than the newest event and
     it has no purchase; how it ends is unknown, so nothing is learned from it."""
+    events = cut_lineage(events.select("session_id", "user_id", "event_type", "event_time", "product_id", "device_type"))
     s = events.filter(F.col("session_id").isNotNull())
     first_buy = s.filter(_t("purchase")).groupBy("session_id").agg(F.min("event_time").alias("bought_at"))
     before = s.join(first_buy, "session_id", "left").filter(
@@ -67,8 +70,8 @@ def session_model_data(events: DataFrame, users: DataFrame, idle: str = "30 minu
     profile = users.select("user_id", F.coalesce("country", F.lit("unknown")).alias("country"))
     labelled = labelled.join(profile, "user_id", "left").fillna({"country": "unknown", "device": "unknown"})
     recent = F.col("last_event_time") >= shift(events.agg(F.max("event_time")).scalar(), -parse_duration(idle))
-    is_open = (F.col("label") == F.lit(0.0)) & recent
-    return labelled.filter(~is_open), labelled.filter(is_open)
+    sessions = cut_lineage(labelled.withColumn("is_open", (F.col("label") == F.lit(0.0)) & recent))
+    return sessions.filter("not is_open").drop("is_open"), sessions.filter("is_open").drop("is_open")
 
 
 def _classifier(features: list[str], categorical: list[str]) -> Pipeline:
@@ -129,7 +132,7 @@ def sensor_day_model_data(
     out = out.withColumn("days_since_service", F.coalesce(F.datediff("day", "last_visit").cast("double"), F.lit(365.0)))
     described = devices.groupBy("sensor_id").agg(F.min("installation_date").alias("installed"), *[F.max(c).alias(c) for c in FAILURE_KINDS])
     out = out.join(described, "sensor_id", "left").withColumn("days_installed", F.datediff("day", "installed").cast("double"))
-    out = out.drop("installed").fillna(0.0, subset=FAILURE_FEATURES).fillna("unknown", subset=FAILURE_KINDS)
+    out = cut_lineage(out.drop("installed").fillna(0.0, subset=FAILURE_FEATURES).fillna("unknown", subset=FAILURE_KINDS))
     newest = out.agg(F.max("day")).scalar()
     horizon_start = F.date_sub(newest, horizon_days)
     train = out.filter(F.col("day") <= horizon_start)
@@ -167,13 +170,17 @@ def hourly_means(readings: DataFrame) -> DataFrame:
 
 
 def hourly_forecast_data(readings: DataFrame) -> DataFrame:
+    """Examples to learn a sensor's next hourly mean temperature from."""
+    return with_lags(cut_lineage(hourly_means(readings)))
+
+
+def with_lags(hourly: DataFrame) -> DataFrame:
     """Hourly mean temperature per sensor with lagged features.
 
     Lags are looked up by clock hour (a missing hour gives NULL and falls back
     to the sensor's mean), through equi-joins on (sensor, hour) rather than a
     per-sensor window, so a very busy sensor is spread over many tasks.
     """
-    hourly = hourly_means(readings)
     # The mean so far: an hour may not know itself or what follows. One row per hour of a sensor.
     earlier = Window.partitionBy("sensor_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     out = hourly.withColumn("sensor_mean", F.avg("y").over(earlier)).filter(F.col("sensor_mean").isNotNull())
@@ -190,10 +197,10 @@ def hourly_forecast_data(readings: DataFrame) -> DataFrame:
 def temperature_forecast(readings: DataFrame) -> DataFrame:
     """Next-hour mean temperature of each sensor from a linear model on its
     recent hourly means, same hour yesterday and long-run mean."""
-    data = hourly_forecast_data(readings)
+    hourly = cut_lineage(hourly_means(readings))
+    data = cut_lineage(with_lags(hourly))
     assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
     model = Pipeline(stages=[assembler, LinearRegression(featuresCol="features", labelCol="y", regParam=0.01)]).fit(data)
-    hourly = hourly_means(readings)
     feats = hourly.groupBy("sensor_id").agg(
         shift(F.max("hour"), MICROS_PER_HOUR).alias("forecast_hour"), F.avg("y").alias("sensor_mean")
     )

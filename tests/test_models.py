@@ -97,6 +97,16 @@ def test_open_sessions_are_recent_and_teach_nothing(spark, data_root):
     assert all((newest - r.last_event_time).total_seconds() <= 6 * 3600 for r in open_.collect())
 
 
+def test_training_reads_stored_examples(spark, data_root):
+    src = str(data_root / "sf0.001")
+    readings = sensors._readings(spark, src)
+    people, devices, visits = (read_table(spark, src, t) for t in ("users", "sensors", "maintenance_events"))
+    sessions = models.session_model_data(commerce._events(spark, src), people)
+    days = models.sensor_day_model_data(readings, devices, visits)
+    for examples in (*sessions, days[0]):
+        assert examples.count() >= 0 and not any(src in file for file in examples.inputFiles())
+
+
 def test_recommendations_find_later_purchases(spark):
     # Made-up shoppers of two tastes; each looks at most products of one taste and buys another of it later.
     rows, later = [], {}
