@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liveviews.functions.time import hour_of, to_micros
@@ -23,6 +23,8 @@ PATIENCE = 20
 BLENDS = [(0.5, 0.4, 0.1), (0.7, 0.25, 0.05), (0.9, 0.08, 0.02)]
 #: Share of the time span whose purchases decide between them.
 JUDGED = 0.25
+#: Products weighed by one task, at most. Each product of a user brings up to :data:`RELATED` more.
+WEIGHED_AT_ONCE = 1_000_000
 
 
 def user_interest(events: DataFrame) -> DataFrame:
@@ -54,11 +56,17 @@ def related_products(events: DataFrame, most: int = RELATED) -> DataFrame:
 
 def chances(events: DataFrame, offered: DataFrame, k: int) -> DataFrame:
     """``(user_id, product_id, popular, related, own)``: for products that a user did
-    not buy yet, the chance that they buy it next, estimated in three ways."""
+    not buy yet, the chance that they buy it next, estimated in three ways.
+
+    A user's products are weighed in one task, and the number of tasks follows the
+    number of products, so that none needs more memory as the shop grows."""
     interest = user_interest(events)
     all_of_user = interest.groupBy("user_id").agg(F.sum("interest").alias("all"))
-    own = interest.join(all_of_user, "user_id").select("user_id", "product_id", (F.col("interest") / F.col("all")).alias("own"))
-    related = own.join(related_products(events), F.col("product_id") == F.col("a")).select(
+    own = cut_lineage(
+        interest.join(all_of_user, "user_id").select("user_id", "product_id", (F.col("interest") / F.col("all")).alias("own"), "bought")
+    )
+    on_offer = related_products(events).join(offered, F.col("b") == offered["product_id"], "left_semi")
+    related = own.join(on_offer, F.col("product_id") == F.col("a")).select(
         "user_id", F.col("b").alias("product_id"), (F.col("own") * F.col("likeness")).alias("related")
     )
     # More best sellers than asked for, since a user may have bought some.
@@ -66,18 +74,26 @@ def chances(events: DataFrame, offered: DataFrame, k: int) -> DataFrame:
     total = sales.agg(F.sum("sold")).scalar()
     seller = F.struct("product_id", (F.col("sold") / total).alias("popular"))
     best = sales.join(offered, "product_id").orderBy(F.desc("sold"), "product_id").limit(2 * k).agg(F.collect_list(seller)).scalar()
-    popular = all_of_user.select("user_id", F.inline(best))
-    ways = popular.unionByName(related, allowMissingColumns=True).unionByName(own, allowMissingColumns=True)
-    together = ways.groupBy("user_id", "product_id").agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("popular", "related", "own")])
-    bought = interest.filter("bought").select("user_id", "product_id")
-    return together.join(bought, ["user_id", "product_id"], "left_anti").join(offered, "product_id")
+    popular = own.select("user_id").distinct().select("user_id", F.inline(best))
+    ways = popular.unionByName(related, allowMissingColumns=True).unionByName(
+        own.join(offered, "product_id", "left_semi"), allowMissingColumns=True
+    )
+    tasks = 1 + own.count() * (RELATED + 2 * k) // WEIGHED_AT_ONCE
+    together = ways.repartition(tasks, "user_id").groupBy("user_id", "product_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("popular", "related", "own")], F.bool_or("bought").alias("bought")
+    )
+    return together.filter(~F.coalesce("bought", F.lit(False))).drop("bought")
+
+
+def blended(blend: tuple[float, float, float]) -> Column:
+    """One score from the three chances."""
+    popular, related, own = blend
+    return F.col("popular") * popular + F.col("related") * related + F.col("own") * own
 
 
 def best_of(rated: DataFrame, blend: tuple[float, float, float], k: int) -> DataFrame:
     """The ``k`` best products of each user by one blend of the chances."""
-    popular, related, own = blend
-    score = F.col("popular") * popular + F.col("related") * related + F.col("own") * own
-    scored = rated.select("user_id", "product_id", score.alias("score"))
+    scored = rated.select("user_id", "product_id", blended(blend).alias("score"))
     return top_k_per_group(scored, ["user_id"], [F.desc("score"), F.asc("product_id")], k).select("user_id", "rank", "product_id", "score")
 
 
@@ -89,8 +105,13 @@ def fitting_blend(events: DataFrame, offered: DataFrame, k: int) -> tuple[float,
         return BLENDS[0]
     cut = int(span.high - (span.high - span.low) * JUDGED)
     bought = events.filter((t >= cut) & (F.col("event_type") == "purchase")).select("user_id", "product_id").distinct()
-    rated = cut_lineage(chances(events.filter(t < cut), offered, k))
-    hits = [best_of(rated, blend, k).join(bought, ["user_id", "product_id"]).count() for blend in BLENDS]
+    rated = chances(events.filter(t < cut), offered, k)
+    # All blends rank the products where they were weighed.
+    of_user = Window.partitionBy("user_id")
+    among_best = [F.row_number().over(of_user.orderBy(F.desc(blended(blend)), "product_id")) <= k for blend in BLENDS]
+    chosen = rated.select("user_id", "product_id", F.array(*among_best).alias("chosen")).filter(F.array_contains("chosen", True))
+    found = chosen.join(bought, ["user_id", "product_id"])
+    hits = list(found.agg(*[F.count_if(F.col("chosen")[i]) for i in range(len(BLENDS))]).first())
     return BLENDS[hits.index(max(hits))]
 
 
@@ -98,6 +119,7 @@ def product_recommendations(events: DataFrame, products: DataFrame, k: int = 10)
     """The ``k`` products that each user who looked at any is most likely to buy
     next. Products they bought and products that are gone or inactive are left out."""
     offered = products.filter(F.coalesce("is_active", F.lit(True))).select("product_id")
+    events = cut_lineage(events.select("event_id", "user_id", "session_id", "product_id", "event_type", "event_time"))
     return best_of(chances(events, offered, k), fitting_blend(events, offered, k), k)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from liveviews.functions.time import to_micros
 from liveviews.operators.scoring import engagement_score, score
-from liveviews.plans import commerce, models, sensors
+from liveviews.plans import commerce, models, recommendations, sensors
 from liveviews.plans.recommendations import product_recommendations
 from liveviews.sources.tables import read_table
 
@@ -107,6 +107,17 @@ def test_training_reads_stored_examples(spark, data_root):
         assert examples.count() >= 0 and not any(src in file for file in examples.inputFiles())
 
 
+def test_more_products_are_weighed_in_more_tasks(spark, data_root, monkeypatch):
+    src = str(data_root / "sf0.001")
+    events, offered = commerce._events(spark, src), read_table(spark, src, "products").select("product_id")
+    whole = recommendations.chances(events, offered, 10)
+    monkeypatch.setattr(recommendations, "WEIGHED_AT_ONCE", 1000)
+    split = recommendations.chances(events, offered, 10)
+    assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 8
+    keys = ["user_id", "product_id"]
+    assert whole.select(keys).exceptAll(split.select(keys)).count() == 0 < whole.count() == split.count()
+
+
 def test_recommendations_find_later_purchases(spark):
     # Made-up shoppers of two tastes; each looks at most products of one taste and buys another of it later.
     rows, later = [], {}
