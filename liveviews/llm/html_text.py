@@ -2,20 +2,24 @@
 
 A page is read as blocks of text. Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts and reader comments are recognised by their elements and
-class names. Where a page marks its article (or its main part), that is the text.
-
-Other pages are cleaned by differencing. The distinct pages of a host stand in order
-of their paths, so the page nearest by URL stands beside each page. The lines of
-both are aligned by their longest common subsequence, and the shared lines, which
-belong to the site's template, are deleted. Menus and adverts that change from page to
-page are short; the article is where the running text differs. So only the innermost
-part of the page that holds most of this text is kept. A marked article needs no such
-cuts, and gets none: pages of one site do repeat sentences in their articles.
+class names.
+
+Every page is compared with another one of its site. The distinct pages of a host
+stand in order of their paths, so the page nearest by URL stands beside each page. The
+lines of both are aligned by their longest common subsequence, and the shared lines,
+which belong to the site's template, are deleted.
+
+Where a page marks its article (or its main part), the differing lines tell which of
+the marked elements is the page's own. That one is kept whole, since pages of one site do
+repeat sentences in their articles; one that the other page has too, such as a
+teaser or a standing notice, goes. On other pages, menus and adverts that change from
+page to page are short, and the article is where the running text differs. So only the
+innermost part of the page that holds most of this text is kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
 from typing import NamedTuple
@@ -68,9 +72,10 @@ MOST_TEXT = 0.8
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, place, part)`` for each block; place is 2 inside an article,
+    """Collects ``(text, place, part, element)`` for each block; place is 2 inside an article,
     1 inside the main part and 0 elsewhere. ``part`` numbers the innermost of
-    :data:`PARTS` around it, and ``outer`` has the part around each part.
+    :data:`PARTS` around it, and ``outer`` has the part around each part. ``element`` is the
+    part that the outermost article, or else main part, around the block makes.
 
     Text under an unwanted name waits for the end of the page, since an element
     that turns out to hold the article or the main part is not hidden. One that
@@ -79,14 +84,15 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
+        self.blocks: list[tuple[str, int, int, int]] = []
         self.open: list[tuple[str, bool, int, int]] = []
         self.outer = [0]
         self.part = 0
         self.hidden = 0
         self.articles = self.mains = 0
+        self.article = self.main = 0
         self.words: list[tuple[str, tuple[int, ...]]] = []
-        self.waiting: list[tuple[list[tuple[str, tuple[int, ...]]], int, int]] = []
+        self.waiting: list[tuple[list[tuple[str, tuple[int, ...]]], int, int, int]] = []
         # Elements with unwanted names are numbered: the open ones, those that may hold other
         # articles, those that hold the page's own, and those that hold any.
         self.names = 0
@@ -97,12 +103,13 @@ class _Blocks(HTMLParser):
 
     def _end_block(self) -> None:
         if self.words:
-            self.waiting.append((self.words, 2 if self.articles else 1 if self.mains else 0, self.part))
+            place, element = (2, self.article) if self.articles else (1, self.main) if self.mains else (0, 0)
+            self.waiting.append((self.words, place, self.part, element))
             self.words = []
 
-    def _shown(self, holders: set[int]) -> list[tuple[str, int, int]]:
+    def _shown(self, holders: set[int]) -> list[tuple[str, int, int, int]]:
         joined = (("".join(w for w, named in words if holders.issuperset(named)), *where) for words, *where in self.waiting)
-        return [(text, place, part) for raw, place, part in joined if (text := " ".join(raw.split()))]
+        return [(text, *where) for raw, *where in joined if (text := " ".join(raw.split()))]
 
     def _leave(self, upto: int) -> None:
         if upto < len(self.open):
@@ -152,6 +159,10 @@ class _Blocks(HTMLParser):
         if tag in PARTS:
             self.outer.append(self.part)
             self.part = len(self.outer) - 1
+        if tag == "article" and not self.articles:
+            self.article = self.part
+        if tag == "main" and not self.mains:
+            self.main = self.part
         self.hidden += hides
         self.articles += tag == "article"
         self.mains += tag == "main"
@@ -175,19 +186,21 @@ class _Blocks(HTMLParser):
         super().close()
         self._end_block()
         self.blocks = self._shown(self.holders)
-        if not any(place for _, place, _ in self.blocks):
+        if not any(place for _, place, _, _ in self.blocks):
             self.blocks = self._shown(self.last_resort)
 
 
 class Page(NamedTuple):
     """The text lines of one page, which of them are its main text, whether its markup says so,
-    the part of the page that holds each line, and the part around each part."""
+    the part of the page that holds each line, the part around each part, and the marked element
+    that holds each line."""
 
     all_lines: list[str]
     chosen: list[bool]
     marked: bool
     parts: list[int]
     outer: list[int]
+    elements: list[int]
 
     @property
     def lines(self) -> list[str]:
@@ -200,15 +213,15 @@ def read_page(html: str) -> Page:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    place = max((p for _, p, _ in parser.blocks), default=0)
-    chosen = [p == place for _, p, _ in parser.blocks]
-    return Page([text for text, _, _ in parser.blocks], chosen, place > 0, [part for _, _, part in parser.blocks], parser.outer)
+    lines, places, parts, elements = (list(c) for c in zip(*parser.blocks)) if parser.blocks else ([], [], [], [])
+    place = max(places, default=0)
+    return Page(lines, [p == place for p in places], place > 0, parts, parser.outer, elements)
 
 
-def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
+def shared_lines(ours: list[Hashable], theirs: list[Hashable]) -> set[int]:
     """Indexes in ``ours`` of a longest common subsequence of lines. Each row of
     the table is one integer with a bit per line of ``theirs``."""
-    places: dict[str, int] = {}
+    places: dict[Hashable, int] = {}
     for i, line in enumerate(theirs):
         places[line] = places.get(line, 0) | 1 << i
     full = (1 << len(theirs)) - 1
@@ -228,10 +241,9 @@ def shared_lines(ours: list[str], theirs: list[str]) -> set[int]:
     return found
 
 
-def differing_text(lines: list[str], parts: list[int], outer: list[int], theirs: list[str]) -> list[str]:
+def differing_text(lines: list[str], parts: list[int], outer: list[int], shared: set[int]) -> list[str]:
     """The lines that another page does not share, from the innermost part of the
     page that holds most of their running text. A page without running text is one part."""
-    shared = shared_lines(lines, theirs)
     running = [0] * len(outer)
     for i, (line, part) in enumerate(zip(lines, parts)):
         if i not in shared:
@@ -245,21 +257,37 @@ def differing_text(lines: list[str], parts: list[int], outer: list[int], theirs:
     return [line for i, (line, part) in enumerate(zip(lines, parts)) if i not in shared and inside[part]]
 
 
+def own_elements(page: Page, shared: set[int]) -> list[str]:
+    """The chosen lines of the marked elements that differ from another page, each
+    element whole; of all of them if none differs, as when one article has two addresses."""
+    own = {e for i, (e, chosen) in enumerate(zip(page.elements, page.chosen)) if chosen and i not in shared}
+    return [line for line, e, chosen in zip(page.all_lines, page.elements, page.chosen) if chosen and (e in own or not own)]
+
+
+def main_text(page: Page, shared: set[int]) -> str:
+    """The main text of a page, given which of its lines the nearest page has too."""
+    return "\n".join(own_elements(page, shared) if page.marked else differing_text(page.all_lines, page.parts, page.outer, shared))
+
+
+#: How a :class:`Page` is handed on, besides the columns of its row.
+PAGE_FIELDS = {
+    "all_lines": pa.list_(pa.string()),
+    "chosen": pa.list_(pa.bool_()),
+    "marked": pa.bool_(),
+    "parts": pa.list_(pa.int32()),
+    "outer": pa.list_(pa.int32()),
+    "elements": pa.list_(pa.int32()),
+}
+
+
 def _read_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kept = ["page_id", "url", "host", "path"]
     for whole in batches:
         for start in range(0, whole.num_rows, 512):
             batch = whole.slice(start, 512)
             pages = [read_page(html or "") for html in batch.column("html").to_pylist()]
-            columns = [
-                *(batch.column(c) for c in kept),
-                pa.array([p.all_lines for p in pages], pa.list_(pa.string())),
-                pa.array([p.chosen for p in pages], pa.list_(pa.bool_())),
-                pa.array([p.marked for p in pages], pa.bool_()),
-                pa.array([p.parts for p in pages], pa.list_(pa.int32())),
-                pa.array([p.outer for p in pages], pa.list_(pa.int32())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "lines", "chosen", "marked", "parts", "outer"])
+            columns = [*(batch.column(c) for c in kept), *(pa.array([getattr(p, f) for p in pages], t) for f, t in PAGE_FIELDS.items())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, *PAGE_FIELDS])
 
 
 def _choose_nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,17 +301,25 @@ def _choose_nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays(columns, names=["host", "digest", "row", "other"])
 
 
-def _delete_shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pages = zip(*(batch.column(c) for c in ("lines", "parts", "outer", "other_lines")))
-        texts = ["\n".join(differing_text(*(value.as_py() or [] for value in page))) for page in pages]
-        columns = [batch.column("host"), batch.column("digest"), pa.array(texts, pa.string())]
-        yield pa.RecordBatch.from_arrays(columns, names=["host", "digest", "text"])
+        pairs = zip(batch.column("lines").to_pylist(), batch.column("other_lines").to_pylist())
+        shared = pa.array([sorted(shared_lines(ours, theirs)) for ours, theirs in pairs], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("digest"), shared], names=["host", "digest", "shared"])
+
+
+def _main_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for start in range(0, whole.num_rows, 512):
+            batch = whole.slice(start, 512)
+            pages = map(Page, *(batch.column(f).to_pylist() for f in PAGE_FIELDS))
+            texts = [main_text(page, set(shared or ())) for page, shared in zip(pages, batch.column("shared").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
 def nearest_pages(parsed: DataFrame) -> DataFrame:
-    """``(host, digest, row, other)`` for each distinct page without marked text:
-    its first row, and that of the nearest different page of the host or, without one, its own.
+    """``(host, digest, row, other)`` for each distinct page with text: its first
+    row, and that of the nearest different page of the host or, without one, its own.
 
     Pages are put in order over all partitions. A partition's first and last page
     find their neighbours in a table of the other partitions' ends, so neither a
@@ -292,8 +328,8 @@ def nearest_pages(parsed: DataFrame) -> DataFrame:
     distinct = (
         parsed.filter(F.size("lines") > 0)
         .groupBy("host", "digest")
-        .agg(F.min(F.struct("path", "row")).alias("first"), F.max(~F.col("marked")).alias("unmarked"))
-        .select("host", "digest", "first.path", "first.row", "unmarked")
+        .agg(F.min(F.struct("path", "row")).alias("first"))
+        .select("host", "digest", "first.path", "first.row")
     )
     ordered = stored(distinct.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     page = F.struct(*order)
@@ -308,7 +344,6 @@ def nearest_pages(parsed: DataFrame) -> DataFrame:
     return (
         ordered.withColumn("before", F.lag(page).over(within))
         .withColumn("after", F.lead(page).over(within))
-        .filter("unmarked")
         .join(F.broadcast(beyond), "part")
         .select(
             *order,
@@ -325,8 +360,8 @@ def extracted(pages: DataFrame) -> DataFrame:
 
     White space inside a block is one space; blocks are joined by a line break.
     A null or empty page has an empty text. One row per input row; rows without
-    url count as one host. A page without marked text whose host has no different
-    page loses no shared lines. Other columns are ignored."""
+    url count as one host. A page whose host has no different page loses no shared
+    lines. Other columns are ignored."""
     placed = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         "url",
@@ -335,36 +370,29 @@ def extracted(pages: DataFrame) -> DataFrame:
         "html",
     )
     schema = (
-        "page_id long, url string, host string, path string, lines array<string>, chosen array<boolean>, marked boolean, "
-        "parts array<int>, outer array<int>"
+        "page_id long, url string, host string, path string, all_lines array<string>, chosen array<boolean>, marked boolean, "
+        "parts array<int>, outer array<int>, elements array<int>"
     )
-    parsed = stored(
-        placed.mapInArrow(_read_pages, schema)
-        .withColumn("digest", F.xxhash64("lines"))
+    parsed = placed.mapInArrow(_read_pages, schema).withColumn("digest", F.xxhash64("all_lines"))
+    # Pages are compared by hashes of their lines and read again for the text. That takes less disk than to store all lines.
+    hashed = stored(
+        parsed.select("host", "path", "digest", F.transform("all_lines", lambda line: F.xxhash64(line)).alias("lines"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    pairs = stored(nearest_pages(parsed))
-    # Each side meets the pairs first, so only the lines of compared pages are moved.
-    theirs = pairs.select("row", "other").join(
-        parsed.select(F.col("row").alias("other"), F.col("lines").alias("other_lines")), "other"
-    )
-    cleaned = (
-        pairs.select("host", "digest", "row")
-        .join(parsed.select("row", "lines", "parts", "outer"), "row")
-        .join(theirs, "row")
-        .withColumn("other_lines", F.when(F.col("other") != F.col("row"), F.col("other_lines")))
-        .select("host", "digest", "lines", "parts", "outer", "other_lines")
-        .mapInArrow(_delete_shared, "host string, digest long, text string")
+    pairs = stored(nearest_pages(hashed)).filter("other != row")
+    theirs = hashed.select(F.col("row").alias("other"), F.col("lines").alias("other_lines"))
+    shared = (
+        pairs.join(theirs, "other")
+        .join(hashed.select("row", "lines"), "row")
+        .select("host", "digest", "lines", "other_lines")
+        .mapInArrow(_compare, "host string, digest long, shared array<int>")
     )
-    main_text = F.array_join(F.filter("lines", lambda _, i: F.get("chosen", i)), "\n")
-    marked = parsed.filter("marked").select("page_id", "url", main_text.alias("text"))
-    unmarked = (
-        parsed.filter("not marked")
-        .select("page_id", "url", "host", "digest")
-        .join(cleaned, ["host", "digest"], "left")
-        .select("page_id", "url", F.coalesce("text", F.lit("")).alias("text"))
+    texts = (
+        parsed.join(shared, ["host", "digest"], "left")
+        .select("page_id", "url", *PAGE_FIELDS, "shared")
+        .mapInArrow(_main_texts, "page_id long, url string, text string")
     )
-    return marked.unionByName(unmarked).withColumn("n_chars", F.length("text").cast("long"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

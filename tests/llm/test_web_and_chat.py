@@ -82,6 +82,17 @@ def test_template_lines_go_whatever_stands_beside_a_page(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_marked_elements_that_the_next_page_has_too_are_no_article(spark):
+    notice = "<article><h2>Join our club</h2><p>Members read more.</p></article>"
+    page = "<body>" + notice + "<article><h1>Story {}</h1><p>Our reporter was there.</p></article></body>"
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(3)]
+    # One article under two addresses, with a menu that differs, stays whole.
+    rows += [(i, f"http://b.org/{i}", f"<div>Menu {i}</div><article><p>Same story</p></article>") for i in (5, 6)]
+    found = {r.page_id: r.text for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    expected = {i: f"Story {i}\nOur reporter was there." for i in range(3)}
+    assert found == expected | {5: "Same story", 6: "Same story"}
+
+
 def test_differencing_finds_the_article_without_its_marks(spark, data_root):
     """The given pages once with their article marked and once with plain ``div`` elements everywhere."""
     pages = spark.read.parquet(str(data_root / "sf0.01" / "pages.parquet")).select("page_id", "url", "html")
