@@ -1,6 +1,7 @@
 """Removal of byte strings that occur more than once, against a plain search."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -69,3 +70,17 @@ def test_odd_rows(spark):
     n = len(text)
     assert found == [(0, n, 0), (1, n, 0), (1, n, 0), (2, 5, 5), (2, 5, 5), (3, 0, 0), (4, 300_000, 0)]
     assert without_repeated_bytes(frame.limit(0)).count() == 0
+
+
+def test_an_index_holds_few_bytes_for_each_byte_of_text():
+    # Random letters, made up for the test; every text stands there twice with another end.
+    rnd = np.random.default_rng(1)
+    texts = rnd.integers(97, 123, (400, 600), dtype=np.uint8)
+    data = np.concatenate([texts, np.roll(texts, 1, axis=1)]).ravel()
+    offsets = np.arange(0, len(data) + 1, 600)
+    tracemalloc.start()
+    try:
+        longest_reach(data, offsets, np.zeros(len(offsets) - 1, dtype=bool))
+        assert tracemalloc.get_traced_memory()[1] < 110 * len(data)
+    finally:
+        tracemalloc.stop()
